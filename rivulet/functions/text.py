@@ -34,7 +34,7 @@ def is_strict_int32(c: Column | str) -> Column:
     (Spark's own cast would trim spaces).  Never null: a null input is invalid.
     """
     text = _col(c)
-    as_long = F.try_cast(text, "bigint")
+    as_long = text.try_cast("bigint")
     ok = (text.rlike(STRICT_INTEGER_PATTERN)
           & as_long.isNotNull()
           & as_long.between(F.lit(INT32_MIN), F.lit(INT32_MAX)))
@@ -44,7 +44,7 @@ def is_strict_int32(c: Column | str) -> Column:
 def strict_int32(c: Column | str) -> Column:
     """The text as an INT when :func:`is_strict_int32` holds, else null."""
     text = _col(c)
-    return F.when(is_strict_int32(text), F.try_cast(text, "bigint").cast("int"))
+    return F.when(is_strict_int32(text), text.try_cast("bigint").cast("int"))
 
 
 def fields(c: Column | str, sep: str = ",") -> Column:

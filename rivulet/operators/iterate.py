@@ -1,12 +1,13 @@
 """Iterate until done: step every row, emit finished rows, feed the rest back.
 
 Spark plans are acyclic, so the feedback loop becomes rounds.  Each round
-applies up to ``steps_per_round`` guarded steps as chained projections (all
-inside one whole-stage-codegen stage), then writes the round's rows to the
-session's reliable checkpoint folder.  That cuts the lineage, so a lost
-executor recomputes one round from the checkpoint, not the whole history.
-Finished rows leave; the rest form the next round.  Only the loop over rounds
-runs on the driver; no row does.
+applies up to ``steps_per_round`` guarded steps to every row as one fold
+expression (``aggregate`` over ``sequence(1, k)`` with the row as a struct),
+so the plan stays one projection however many steps a round takes.  It then
+writes the round's rows to the session's reliable checkpoint folder.  That
+cuts the lineage, so a lost executor recomputes one round from the
+checkpoint, not the whole history.  Finished rows leave; the rest form the
+next round.  Only the loop over rounds runs on the driver; no row does.
 """
 
 from __future__ import annotations
@@ -28,6 +29,17 @@ class IterationLimitExceeded(RuntimeError):
     """Raised when rows are still unfinished after the step limit."""
 
 
+def _guarded_step(acc: Column, names: list[str], step: Callable[[Columns], Columns],
+                  done: Callable[[Columns], Column]) -> Column:
+    """One step of a row held as a struct; a finished row passes through unchanged."""
+    cols = {n: acc[n] for n in names}
+    nxt = dict(cols)
+    nxt.update(step(cols))
+    is_done = acc[_DONE]
+    return F.struct(*[F.when(is_done, cols[n]).otherwise(nxt[n]).alias(n) for n in names],
+                    (is_done | F.coalesce(done(nxt), F.lit(False))).alias(_DONE))
+
+
 def iterate_until(df: DataFrame, step: Callable[[Columns], Columns],
                   done: Callable[[Columns], Column], max_steps: int = 10_000,
                   steps_per_round: int = 64) -> DataFrame:
@@ -48,14 +60,10 @@ def iterate_until(df: DataFrame, step: Callable[[Columns], Columns],
     taken = 0
     while True:
         k = min(steps_per_round, max_steps - taken)
-        x = current.withColumn(_DONE, F.lit(False))
-        for _ in range(k):
-            cols = {n: F.col(n) for n in names}
-            nxt = dict(cols)
-            nxt.update(step(cols))
-            is_done = F.col(_DONE)
-            x = x.select(*[F.when(is_done, F.col(n)).otherwise(nxt[n]).alias(n) for n in names],
-                         (is_done | F.coalesce(done(nxt), F.lit(False))).alias(_DONE))
+        start = F.struct(*[F.col(n).alias(n) for n in names], F.lit(False).alias(_DONE))
+        folded = F.aggregate(F.sequence(F.lit(1), F.lit(k)), start,
+                             lambda acc, _i: _guarded_step(acc, names, step, done))
+        x = current.select(folded.alias("__s")).select("__s.*")
         x = x.checkpoint(eager=True)
         taken += k
         finished.append(x.filter(F.col(_DONE)).drop(_DONE))
