@@ -18,8 +18,10 @@ the table.  :func:`running` therefore runs a *blocked scan* instead:
    before the shuffle) and a window over that small table gives, per block,
    the aggregate of all earlier blocks of the key (an exclusive prefix).
 4. The prefix is joined back on ``(key, block)`` and merged with the value
-   inside the block.  The summary has at most ``keys x blocks`` rows, so
-   adaptive execution turns this join into a broadcast of a measured size.
+   inside the block.  Only blocks that follow another block of the same key
+   carry a prefix, so the joined table has at most ``keys x blocks`` rows and
+   usually far fewer (keys that fit in one block drop out); adaptive
+   execution turns the join into a broadcast when its measured size allows.
 
 This works for every aggregate that can be merged: sums, counts, minima,
 maxima, and minima or maxima of structs (lowest row so far, first row).
@@ -153,17 +155,15 @@ def block_column(order: str, bounds: DataFrame, rows_per_block: int) -> Column:
 
     ``bounds`` is the DataFrame whose ``order`` column fixes the ranges (the
     input itself, or a cheaper source with the same order values).  Min, max
-    and count are scalar subqueries that Spark merges into one aggregate job.
+    and count come from one scalar subquery (a single small aggregate job).
     """
-    o = F.col(order)
-    lo = bounds.select(F.min(order)).scalar()
-    hi = bounds.select(F.max(order)).scalar()
-    n = bounds.select(F.count(F.lit(1))).scalar()
+    lo, hi, n = F.min(order), F.max(order), F.count(F.lit(1))
     blocks = F.greatest(F.lit(1).cast("long"),
                         F.ceil(n.cast("double") / F.lit(float(rows_per_block))).cast("long"))
     span = (hi - lo + F.lit(1)).cast("long")
     width = F.greatest(F.lit(1).cast("long"), F.ceil(span.cast("double") / blocks).cast("long"))
-    return F.call_function("div", o - lo, width)
+    cut = bounds.select(F.struct(lo.alias("lo"), width.alias("width")).alias("cut")).scalar()
+    return F.call_function("div", F.col(order) - cut.getField("lo"), cut.getField("width"))
 
 
 def _frame(order: str, tiebreak: Sequence[str], frame: str):
@@ -222,6 +222,14 @@ def running(df: DataFrame, keys: Sequence[str], order: str, aggs: Sequence[Runni
         *[a.prefix_value(F.col(f"__blk_{a.name}"), w_before).alias(f"__pre_{a.name}")
           for a in aggs])
 
+    # A key's first block has nothing before it; an all-null prefix merges like
+    # a missing one, so only blocks with earlier blocks of the same key stay.
+    # For many small keys (one block each) the prefix shrinks to the hot keys.
+    has_prefix = F.lit(False)
+    for a in aggs:
+        has_prefix = has_prefix | F.col(f"__pre_{a.name}").isNotNull()
+    prefix = prefix.filter(has_prefix)
+
     cond = [inside[k].eqNullSafe(prefix[f"__pk_{i}"]) for i, k in enumerate(keys)]
     cond.append(inside[_BLOCK] == prefix["__pk_blk"])
     joined = inside.join(prefix, on=cond, how="left")

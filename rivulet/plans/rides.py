@@ -42,10 +42,14 @@ def classify(lines: DataFrame) -> DataFrame:
 
 
 def typed_rides(lines: DataFrame) -> DataFrame:
-    """``(line_id, driver, pickup, destination, passengers)`` for every good line."""
-    c = classify(lines.filter(~F.col("value").contains(NULL_MARKER)))
-    good = c.filter(F.col("reason").isNull())
+    """``(line_id, driver, pickup, destination, passengers)`` for every good line.
+
+    The marker test is a plain substring filter, pushed to the Parquet scan.
+    """
     p = F.col("parts")
+    good = (lines.filter(~F.col("value").contains(NULL_MARKER))
+            .select("line_id", fields("value").alias("parts"))
+            .filter((F.size(p) >= MIN_FIELDS) & is_strict_int32(field(p, PASSENGERS_FIELD))))
     return good.select(
         "line_id",
         field(p, DRIVER_FIELD).alias("driver"),
@@ -78,18 +82,25 @@ def mean_passengers(rides: DataFrame, key: str) -> DataFrame:
 def mean_passengers_by_field(lines: DataFrame, field_index: int = DESTINATION_FIELD,
                              name: str = "destination") -> DataFrame:
     """Mean passengers per value of any chosen field of the good lines (default field 6)."""
-    c = classify(lines.filter(~F.col("value").contains(NULL_MARKER)))
-    good = c.filter(F.col("reason").isNull()).select(
-        field(F.col("parts"), field_index).alias(name),
-        strict_int32(field(F.col("parts"), PASSENGERS_FIELD)).alias("passengers"))
+    p = F.col("parts")
+    good = (lines.filter(~F.col("value").contains(NULL_MARKER))
+            .select(fields("value").alias("parts"))
+            .filter((F.size(p) >= MIN_FIELDS) & is_strict_int32(field(p, PASSENGERS_FIELD)))
+            .select(field(p, field_index).alias(name),
+                    strict_int32(field(p, PASSENGERS_FIELD)).alias("passengers")))
     return mean_passengers(good, name)
 
 
 def ride_report(rides: DataFrame) -> DataFrame:
     """``(report, name, total, mean)``: top destination, mean per pickup, mean per driver.
 
-    All three come from one grouping-sets aggregate, so the rides are scanned
-    and shuffled once; the top destination is a top-1 over that result.
+    One grouping-sets aggregate computes all three groupings in a single scan
+    and shuffle.  Its rows are then tagged and reduced by a second, small
+    aggregate: every pickup and driver row is a group of its own, while all
+    destination rows form one group whose minimum of (bit-inverted total,
+    name) is the destination with most passengers, smallest name on ties.
+    No branch filters the grouping-sets result, so the optimizer cannot split
+    it back into three scans.
     """
     g = (rides.groupingSets([["destination"], ["pickup"], ["driver"]],
                             "destination", "pickup", "driver")
@@ -97,17 +108,21 @@ def ride_report(rides: DataFrame) -> DataFrame:
               F.count(F.lit(1)).alias("rides"),
               F.grouping_id().alias("gid")))
     # grouping_id bits follow (destination, pickup, driver); a set's own column is 0.
-    dest = g.filter(F.col("gid") == 3).select(F.col("destination").alias("name"), "total")
-    pickup = g.filter(F.col("gid") == 5).select(
-        F.lit("pickup_mean").alias("report"), F.col("pickup").alias("name"), "total",
-        (F.col("total").cast("double") / F.col("rides")).alias("mean"))
-    driver = g.filter(F.col("gid") == 6).select(
-        F.lit("driver_mean").alias("report"), F.col("driver").alias("name"), "total",
-        (F.col("total").cast("double") / F.col("rides")).alias("mean"))
-    top = top_one(dest, "total", ["name"]).select(
-        F.lit("top_destination").alias("report"), "name", "total",
-        F.lit(None).cast("double").alias("mean"))
-    return top.unionByName(pickup).unionByName(driver)
+    gid = F.col("gid")
+    report = (F.when(gid == 3, F.lit("top_destination"))
+              .when(gid == 5, F.lit("pickup_mean")).otherwise(F.lit("driver_mean")))
+    name = (F.when(gid == 3, F.col("destination"))
+            .when(gid == 5, F.col("pickup")).otherwise(F.col("driver")))
+    tagged = g.select(report.alias("report"), name.alias("name"), "total",
+                      (F.col("total").cast("double") / F.col("rides")).alias("mean"))
+    group = F.when(F.col("report") == "top_destination", F.lit(None)).otherwise(F.col("name"))
+    best = (tagged.groupBy("report", group.alias("member"))
+            .agg(F.min(F.struct(F.bitwise_not(F.col("total")).alias("rank"), "name", "total",
+                                "mean")).alias("b")))
+    return best.select(
+        "report", F.col("b.name").alias("name"), F.col("b.total").alias("total"),
+        F.when(F.col("report") == "top_destination", F.lit(None).cast("double"))
+        .otherwise(F.col("b.mean")).alias("mean"))
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
