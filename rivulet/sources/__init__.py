@@ -1,6 +1,6 @@
 """Batch and stream sources with fixed schemas."""
 
 from rivulet.sources.tables import (SCHEMAS, read_lines, read_table, read_typed_csv,
-                                    table_path)
+                                    sequence, table_path)
 
-__all__ = ["SCHEMAS", "read_lines", "read_table", "read_typed_csv", "table_path"]
+__all__ = ["SCHEMAS", "read_lines", "read_table", "read_typed_csv", "sequence", "table_path"]

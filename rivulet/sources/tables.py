@@ -7,6 +7,7 @@ the same columns and a file that does not fit fails instead of drifting.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NAME_LINES = T.StructType([
@@ -103,6 +104,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("value STRING").text(path)
 
 
+def sequence(spark: SparkSession, first: int, last: int, name: str = "value",
+             partitions: int | None = None) -> DataFrame:
+    """The integers ``first`` to ``last``, both ends included, as one BIGINT column.
+
+    Generated in parallel by ``spark.range`` (no data passes through the driver).
+    """
+    return spark.range(first, last + 1, 1, partitions).select(F.col("id").alias(name))
+
+
 def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Header-less comma-separated file with a fixed schema; a row that does not fit fails the read."""
     return (spark.read.schema(schema)

@@ -258,3 +258,32 @@ def test_steady_feed(spark):
     assert [(r[2], r[3]) for r in out] == [(0, 100), (5000, 100), (10000, 50)]
     total = rows(ticks.running_total(t, rows_per_block=16))
     assert total[-1] == (249, 250)
+
+
+def test_sequence_source(spark):
+    from rivulet.sources import sequence
+
+    seeds_df = sequence(spark, 0, 5).select(F.monotonically_increasing_id().alias("seed_id"),
+                                            "value")
+    out = sorted(r[2] for r in seeds.count_to_ten(seeds_df).collect())
+    assert out == [5, 6, 7, 8, 9, 10]
+
+
+def test_parse_fields_strict_and_lenient(spark):
+    from rivulet.functions import parse_fields
+
+    # Made-up two-key feed lines: "key,value" for i in 0..49, as in a socket feed.
+    lines = spark.createDataFrame([(f"{i % 2 + 1},{i}",) for i in range(50)], "value string")
+    typed = parse_fields(lines, [("key", 0, "int"), ("value", 1, "int")])
+    sums = dict(rows(typed.groupBy("key").agg(F.sum("value"))))
+    assert sums == {1: 600, 2: 625}
+    # Read as (ms, value) ticks, every key is a time in the first window.
+    ticks_df = parse_fields(lines, [("ms", 0, "bigint"), ("value", 1, "bigint")]) \
+        .select(F.monotonically_increasing_id().alias("seq"), "ms", "value")
+    out = rows(ticks.on_time_window_sums(ticks_df, 5000))
+    assert [(r[2], r[3]) for r in out] == [(1, 1225)]
+    bad = spark.createDataFrame([("1,x",), ("2",), ("3,4",)], "value string")
+    lenient = rows(parse_fields(bad, [("a", 0, "int"), ("b", 1, "int")], strict=False))
+    assert lenient == [(None, None, False), (None, None, False), (3, 4, True)]
+    with pytest.raises(Exception):
+        parse_fields(bad, [("a", 0, "int"), ("b", 1, "int")]).collect()
