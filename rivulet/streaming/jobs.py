@@ -150,11 +150,39 @@ def pair_counts_stream(hits: DataFrame) -> DataFrame:
 
 
 def distinct_users_stream(hits: DataFrame) -> DataFrame:
-    """``(hit_id, site, users)``: running distinct users per site; state keeps the users seen."""
+    """``(hit_id, site, users)``: running distinct users per site in one query.
+
+    The state of a site holds every user seen there, so this suits sites with
+    modest audiences; :func:`first_visits_stream` with
+    :func:`distinct_users_from_visits_stream` keeps only a flag per pair and a
+    count per site.
+    """
     return running_stream(hits, ["site"], "hit_id", [Fold("users", "distinct_count", "user_id")],
                           ["hit_id", "site"], "hit_id long, site string, users long")
 
 
+def first_visits_stream(hits: DataFrame) -> DataFrame:
+    """``(hit_id, site, visit)``: 1 on the first hit of each (site, user) pair, else 0.
+
+    State per pair is one flag, kept for the whole stream.  This is the first
+    of two queries for running distinct users at scale.
+    """
+    r = running_stream(hits, ["site", "user_id"], "hit_id", [Fold("visit", "first_flag")],
+                       ["hit_id", "site"], "hit_id long, site string, visit long")
+    return r
+
+
+def distinct_users_from_visits_stream(visits: DataFrame) -> DataFrame:
+    """``(hit_id, site, users)``: running sum of first-visit marks per site.
+
+    Reads the log written by :func:`first_visits_stream`; both copies of a
+    twice-delivered hit get the same count.  State per site is one number.
+    Read the log with whole micro-batches per trigger so entries stay in order.
+    """
+    return running_stream(visits, ["site"], "hit_id", [Fold("users", "sum", "visit", peers=True)],
+                          ["hit_id", "site"], "hit_id long, site string, users long")
+
+
 def leader_stream(site_log: DataFrame, which: str = "leader") -> DataFrame:
     """Running leader (or trailer) over a site count log ``(hit_id, site, clicks)``.
 

@@ -29,7 +29,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-KINDS = ("sum", "count", "min", "max", "min_row", "max_row", "first_row", "distinct_count")
+KINDS = ("sum", "count", "min", "max", "min_row", "max_row", "first_row", "distinct_count",
+         "first_flag")
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,12 @@ class Fold:
     ``min_row``/``max_row`` (the row with the lowest/highest ``value`` so
     far, earliest on ties, carrying ``payload``); ``first_row`` (the key's
     first row's ``payload``); ``distinct_count`` (distinct ``value`` so far,
-    equal rows getting equal answers).
+    equal rows getting equal answers; the state holds every value seen, so
+    it suits keys with few distinct values); ``first_flag`` (1 on the key's
+    very first row, 0 after; the state is one flag).
+
+    ``peers=True`` gives rows with equal order the value after the last of
+    them (a range frame) instead of successive values.
 
     Output columns: ``name`` for scalar kinds; ``name`` (the value) plus
     ``{name}_{p}`` for each payload column of the row kinds.
@@ -50,6 +56,7 @@ class Fold:
     kind: str
     value: str | None = None
     payload: tuple[str, ...] = field(default_factory=tuple)
+    peers: bool = False
 
     def __post_init__(self):
         if self.kind not in KINDS:
@@ -64,7 +71,8 @@ def _py(v):
     return v
 
 
-def _fold_batch(pdf: pd.DataFrame, folds: Sequence[Fold], st: dict) -> dict:
+def _fold_batch(pdf: pd.DataFrame, folds: Sequence[Fold], st: dict,
+                order: Sequence[str] = ()) -> dict:
     """Running values for rows already sorted in order; updates ``st`` in place."""
     n = len(pdf)
     idx = np.arange(n)
@@ -110,6 +118,12 @@ def _fold_batch(pdf: pd.DataFrame, folds: Sequence[Fold], st: dict) -> dict:
             for j, p in enumerate(f.payload):
                 out[f"{f.name}_{p}"] = [first[j]] * n
             st[f.name] = first
+        elif f.kind == "first_flag":
+            flag = np.zeros(n, dtype="int64")
+            if not prev:
+                flag[0] = 1
+            out[f.name] = flag
+            st[f.name] = True
         elif f.kind == "distinct_count":
             seen = set(prev or [])
             vals = pdf[f.value]
@@ -117,6 +131,11 @@ def _fold_batch(pdf: pd.DataFrame, folds: Sequence[Fold], st: dict) -> dict:
             out[f.name] = np.cumsum(new.to_numpy(dtype="int64")) + len(seen)
             seen.update(_py(v) for v in vals[new])
             st[f.name] = sorted(seen, key=lambda v: (v is None, v))
+        if f.peers and order:
+            # Equal order values share the value after the last of them.
+            last = pd.Series(np.asarray(out[f.name])).groupby(
+                [pdf[c] for c in order], sort=False).transform("last")
+            out[f.name] = last.to_numpy()
     return out
 
 
@@ -144,7 +163,7 @@ def running_stream(stream: DataFrame, keys: Sequence[str], order: str | Sequence
         pdf = pd.concat(list(pdfs), ignore_index=True)
         pdf = pdf.sort_values(order, kind="mergesort", ignore_index=True)
         st = json.loads(state.get[0]) if state.exists else {}
-        values = _fold_batch(pdf, folds, st)
+        values = _fold_batch(pdf, folds, st, order)
         state.update((json.dumps(st),))
         res = pd.DataFrame({c: pdf[c] for c in carry})
         for name, col in values.items():

@@ -86,6 +86,14 @@ def test_click_streams_equal_batch(spark, sf, tmp_path):
         out, ckpt = str(tmp_path / name), str(tmp_path / f"{name}-ckpt")
         _run(stream_fn(st.table_stream(spark, str(feed), "site_hits")), out, ckpt)
         assert_same_rows(spark.read.parquet(out).toPandas(), batch_fn(hits).toPandas())
+    # Distinct users at scale: a flag per pair, then a count per site.
+    out, ckpt = str(tmp_path / "visits"), str(tmp_path / "visits-ckpt")
+    _run(st.first_visits_stream(st.table_stream(spark, str(feed), "site_hits")), out, ckpt)
+    visits = spark.readStream.schema(spark.read.parquet(out).schema).parquet(out)
+    out2, ckpt2 = str(tmp_path / "users2"), str(tmp_path / "users2-ckpt")
+    _run(st.distinct_users_from_visits_stream(visits), out2, ckpt2)
+    assert_same_rows(spark.read.parquet(out2).toPandas(),
+                     clicks.distinct_users_running(hits).toPandas())
     # The leader is a second query over the site log written above.
     log = spark.readStream.schema(spark.read.parquet(str(tmp_path / "site")).schema) \
         .parquet(str(tmp_path / "site"))
