@@ -81,6 +81,19 @@ def least_clicked(hits: DataFrame) -> DataFrame:
     return top_one(click_totals(hits), "clicks", ["site"], descending=False)
 
 
+def duplicate_deliveries(hits: DataFrame) -> DataFrame:
+    """``(site, hits, deliveries, copies)``: distinct hits, rows delivered and extra copies.
+
+    A hit delivered twice has the same ``hit_id`` (and every other column),
+    so per site ``copies = deliveries - hits``.  Counted from a per-hit
+    pre-aggregate, so a hot site is combined map-side.
+    """
+    per_hit = hits.groupBy("site", "hit_id").agg(F.count(F.lit(1)).alias("n"))
+    return (per_hit.groupBy("site")
+            .agg(F.count(F.lit(1)).alias("hits"), F.sum("n").alias("deliveries"))
+            .withColumn("copies", F.col("deliveries") - F.col("hits")))
+
+
 # --- running logs --------------------------------------------------------------
 
 def site_running_counts(hits: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
@@ -243,6 +256,10 @@ def least_clicked_site(spark: SparkSession, base_dir: str) -> DataFrame:
     return least_clicked(_hits(spark, base_dir))
 
 
+def duplicate_hit_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    return duplicate_deliveries(_hits(spark, base_dir))
+
+
 def site_click_totals_running(spark: SparkSession, base_dir: str) -> DataFrame:
     return site_running_counts(_hits(spark, base_dir))
 
@@ -290,6 +307,13 @@ SITE_DISTINCT_USERS_SQL = """
 SELECT site, CAST(count(DISTINCT user_id) AS BIGINT) AS users FROM site_hits GROUP BY site
 """
 
+DUPLICATE_HIT_DELIVERIES_SQL = """
+SELECT site, CAST(count(DISTINCT hit_id) AS BIGINT) AS hits,
+       CAST(count(*) AS BIGINT) AS deliveries,
+       CAST(count(*) - count(DISTINCT hit_id) AS BIGINT) AS copies
+FROM site_hits GROUP BY site
+"""
+
 MOST_CLICKED_SITE_SQL = """
 WITH log AS (
   SELECT hit_id, site,

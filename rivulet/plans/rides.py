@@ -125,6 +125,15 @@ def ride_report(rides: DataFrame) -> DataFrame:
         .otherwise(F.col("b.mean")).alias("mean"))
 
 
+def rejection_counts(lines: DataFrame) -> DataFrame:
+    """``(reason, lines)``: how many lines each quarantine reason removed.
+
+    Together with the good-line count this reconciles the input: good,
+    dropped and malformed lines add up to every line.
+    """
+    return rejected(lines).groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
+
+
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "ride_lines")
 
@@ -166,6 +175,10 @@ def mean_passengers_by_destination(spark: SparkSession, base_dir: str) -> DataFr
     return mean_passengers_by_field(_lines(spark, base_dir), DESTINATION_FIELD, "destination")
 
 
+def ride_rejection_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rejection_counts(_lines(spark, base_dir))
+
+
 def cab_ride_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return ride_report(typed_rides(_lines(spark, base_dir)))
 
@@ -240,6 +253,12 @@ SELECT destination, CAST(sum(passengers) AS DOUBLE) / count(*) AS mean
 FROM rides GROUP BY destination
 """
 
+RIDE_REJECTION_COUNTS_SQL = f"""
+WITH {_PARSED}
+SELECT reason, CAST(count(*) AS BIGINT) AS lines FROM checked
+WHERE reason IS NOT NULL GROUP BY reason
+"""
+
 CAB_RIDE_REPORT_SQL = f"""
 WITH {_PARSED}
 (SELECT 'top_destination' AS report, destination AS name,

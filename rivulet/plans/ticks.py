@@ -45,6 +45,22 @@ def late_rows(ticks: DataFrame, size_ms: int = FIVE_SECONDS_MS,
         "seen_ms")
 
 
+def late_totals(ticks: DataFrame, size_ms: int = FIVE_SECONDS_MS,
+                rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """``(window_start, late_rows, late_total)``: what each window lost to lateness.
+
+    Adding ``late_total`` to a window's on-time total gives the sum over all
+    of its rows, which reconciles the on-time and all-rows window sums.
+    """
+    marked = mark_late(ticks.select("seq", "ms", "value"), "seq", "ms", size_ms,
+                       rows_per_block=rows_per_block)
+    return (marked.filter("late").groupBy("window_start_ms")
+            .agg(F.count(F.lit(1)).alias("late_rows"),
+                 F.sum(F.col("value").cast("long")).alias("late_total"))
+            .select(F.timestamp_millis("window_start_ms").alias("window_start"),
+                    "late_rows", "late_total"))
+
+
 def running_total(ticks: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """``(seq, total)``: exact running sum of every value in arrival order, no key."""
     r = running(ticks.select("seq", "value"), [], "seq",
@@ -73,6 +89,10 @@ def late_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
     return late_rows(_ticks(spark, base_dir), FIVE_SECONDS_MS)
 
 
+def late_tick_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return late_totals(_ticks(spark, base_dir), FIVE_SECONDS_MS)
+
+
 def tick_running_total(spark: SparkSession, base_dir: str) -> DataFrame:
     return running_total(_ticks(spark, base_dir))
 
@@ -119,6 +139,17 @@ SELECT seq, ms, value, make_timestamp(ws * 1000) AS window_start, seen_ms
 FROM seen WHERE seen_ms >= ws + {FIVE_SECONDS_MS}
 """
 
+LATE_TICK_TOTALS_SQL = f"""
+WITH seen AS (
+  SELECT seq, ms, value,
+         ms - (ms % {FIVE_SECONDS_MS} + {FIVE_SECONDS_MS}) % {FIVE_SECONDS_MS} AS ws,
+         max(ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen_ms
+  FROM ticks)
+SELECT make_timestamp(ws * 1000) AS window_start, CAST(count(*) AS BIGINT) AS late_rows,
+       CAST(sum(value) AS BIGINT) AS late_total
+FROM seen WHERE seen_ms >= ws + {FIVE_SECONDS_MS} GROUP BY ws
+"""
+
 TICK_RUNNING_TOTAL_SQL = """
 SELECT seq, CAST(sum(value) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
                  AS BIGINT) AS total
