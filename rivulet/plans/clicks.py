@@ -187,13 +187,16 @@ def least_clicked_running(hits: DataFrame, rows_per_block: int = DEFAULT_ROWS_PE
     """``(hit_id, site, clicks)``: the smallest entry of the running count log so far.
 
     This is a minimum over a log of growing counts, not the least-clicked
-    site: it always names the first hit's site with count 1.  The true least
-    clicked site is :func:`least_clicked`.
+    site.  Every site's count starts at 1 and only grows, so the log's first
+    entry (the first hit's site with count 1) is a minimum that no later entry
+    beats, and ties go to the earliest entry: every row carries it.  The plan
+    is therefore one projection with a scalar subquery for the first hit's
+    site, instead of a running scan over the log (``leader_log(..., "trailer")``
+    gives the same rows the long way).  The true least clicked site is
+    :func:`least_clicked`.
     """
-    log = site_running_counts(hits, rows_per_block)
-    r = leader_log(log, hits.select("hit_id"), "trailer", rows_per_block)
-    return r.select("hit_id", F.col("trailer.site").alias("site"),
-                    F.col("trailer.clicks").alias("clicks"))
+    first_site = hits.select(F.min_by("site", "hit_id")).scalar()
+    return hits.select("hit_id", first_site.alias("site"), F.lit(1).cast("long").alias("clicks"))
 
 
 def clickstream_logs(hits: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK
@@ -202,15 +205,17 @@ def clickstream_logs(hits: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLO
 
     ``pair`` (clicks per site and user), ``site`` (clicks per site),
     ``site_updates`` (pair updates per site, equal to ``site``), ``leader``
-    and ``trailer``.  The site log is computed once; leader and trailer come
-    from one running pass over it.
+    and ``trailer`` (see :func:`least_clicked_running`: always the first
+    hit's site with count 1).  The site log is computed once and the leader
+    is one running pass over it.
     """
     pair = pair_running_counts(hits, rows_per_block).select(
         F.lit("pair").alias("output"), "hit_id", "site", "user_id", "clicks")
     log = site_running_counts(hits, rows_per_block)
-    leader, trailer = _leader_aggs()
-    both = running(log, [], "hit_id", [leader, trailer], tiebreak=["clicks"],
-                   rows_per_block=rows_per_block, bounds=hits.select("hit_id"))
+    leader, _ = _leader_aggs()
+    led = running(log, [], "hit_id", [leader], tiebreak=["clicks"],
+                  rows_per_block=rows_per_block, bounds=hits.select("hit_id"))
+    first_site = hits.select(F.min_by("site", "hit_id")).scalar()
     entries = F.array(
         F.struct(F.lit("site").alias("output"), F.col("site").alias("site"),
                  F.col("clicks").alias("clicks")),
@@ -218,9 +223,9 @@ def clickstream_logs(hits: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLO
                  F.col("clicks").alias("clicks")),
         F.struct(F.lit("leader").alias("output"), F.col("leader.site").alias("site"),
                  F.col("leader.clicks").alias("clicks")),
-        F.struct(F.lit("trailer").alias("output"), F.col("trailer.site").alias("site"),
-                 F.col("trailer.clicks").alias("clicks")))
-    per_site = (both.select("hit_id", F.explode(entries).alias("e"))
+        F.struct(F.lit("trailer").alias("output"), first_site.alias("site"),
+                 F.lit(1).cast("long").alias("clicks")))
+    per_site = (led.select("hit_id", F.explode(entries).alias("e"))
                 .select("e.output", "hit_id", "e.site",
                         F.lit(None).cast("string").alias("user_id"), "e.clicks"))
     return pair.unionByName(per_site)

@@ -234,6 +234,25 @@ def window_sums_stream(ticks: DataFrame, size_ms: int = 5_000,
                     F.col("window.end").alias("window_end"), "first_ms", "total"))
 
 
+# Event time of the end-of-input marker: 9999-12-30 00:00:00 UTC, later than any
+# real event, in a window that never closes.
+END_OF_INPUT_MS = 253_402_041_600_000
+
+
+def append_end_of_input(spark: SparkSession, folder: str, table: str = "ticks") -> None:
+    """Append an end-of-input marker file to a watched tick folder.
+
+    Streaming ``append`` mode emits a window only once the watermark passes
+    its end, so the last windows of a finished feed stay open.  The marker is
+    one row far in the future with value 0: it moves the watermark past every
+    real window, which are then emitted by the next micro-batch, while the
+    marker's own window never closes and is never emitted.
+    """
+    schema = SCHEMAS[table]
+    marker = spark.createDataFrame([(2**63 - 1, END_OF_INPUT_MS, 0)], schema)
+    marker.coalesce(1).write.mode("append").parquet(folder)
+
+
 def as_tuples(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One ``(a,b,c)`` text column, for a text sink."""
     return df.select(tuple_text(*columns).alias("value"))

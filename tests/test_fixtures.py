@@ -162,6 +162,9 @@ def test_click_trace(spark, block):
                         (5, "a.com", 3), (6, "a.com", 3)]
     trail = rows(clicks.least_clicked_running(hits, block))
     assert {r[1:] for r in trail} == {("a.com", 1)}
+    long_way = clicks.leader_log(clicks.site_running_counts(hits, block), hits.select("hit_id"),
+                                 "trailer", block)
+    assert rows(long_way.select("hit_id", "trailer.site", "trailer.clicks")) == trail
     users = rows(clicks.distinct_users_running(hits, block))
     assert users[:6] == [(1, "a.com", 1), (2, "b.com", 1), (3, "b.com", 1), (4, "a.com", 1),
                          (5, "a.com", 2), (6, "c.com", 1)]

@@ -146,3 +146,18 @@ def test_window_stream_watermark(spark, tmp_path):
     # The watermark moves between micro-batches: a row one batch behind still
     # counts, a row two batches behind is dropped, the last window stays open.
     assert got == {1000: 113, 5000: 12}
+
+
+def test_window_stream_flushes_at_end_of_input(spark, tmp_path):
+    feed = str(tmp_path / "feed")
+    steady = [(i, 50 * i, 1) for i in range(250)]
+    spark.createDataFrame(steady, "seq long, ms long, value long").coalesce(1) \
+        .write.parquet(feed)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _run(st.window_sums_stream(st.table_stream(spark, feed, "ticks")), out, ckpt)
+    before = {r["first_ms"]: r["total"] for r in spark.read.parquet(out).collect()}
+    assert before == {0: 100, 5000: 100}
+    st.append_end_of_input(spark, feed)
+    _run(st.window_sums_stream(st.table_stream(spark, feed, "ticks")), out, ckpt)
+    after = {r["first_ms"]: r["total"] for r in spark.read.parquet(out).collect()}
+    assert after == {0: 100, 5000: 100, 10000: 50}
