@@ -7,6 +7,8 @@ Examples::
         --locations location.csv --output joined
     python -m rivulet cab-rides --input ride_lines.parquet --top top \\
         --pickup by_pickup --driver by_driver --rejected rejected
+    python -m rivulet stream monthly-mean --feed /feeds/transactions \\
+        --checkpoint /chk/mean --console --trigger "10 seconds"
 
 On a cluster, submit this module with ``spark-submit``; the session's master
 and settings come from the launcher.
@@ -77,6 +79,15 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--output", required=True)
     s.add_argument("--late", default=None)
     s.add_argument("--size-ms", type=int, default=5_000)
+
+    s = sub.add_parser("stream", help="run a streaming job over a watched folder")
+    s.add_argument("name", choices=jobs.STREAM_JOBS)
+    s.add_argument("--feed", required=True, help="folder where Parquet files arrive")
+    s.add_argument("--output", default=None, help="output folder (omit with --console)")
+    s.add_argument("--checkpoint", required=True)
+    s.add_argument("--trigger", default="available_now",
+                   help="available_now, or an interval such as '10 seconds'")
+    s.add_argument("--console", action="store_true", help="print updates instead")
     return p
 
 
@@ -102,6 +113,10 @@ def main(argv: list[str] | None = None) -> int:
         jobs.run_steps_to_ten(spark, a.input, a.output, max_steps=a.max_steps)
     elif a.job == "tick-windows":
         jobs.run_tick_window_sums(spark, a.input, a.output, a.late, size_ms=a.size_ms)
+    elif a.job == "stream":
+        query = jobs.start_stream(spark, a.name, a.feed, a.output, a.checkpoint,
+                                  trigger=a.trigger, console=a.console)
+        query.awaitTermination()
     return 0
 
 

@@ -161,3 +161,58 @@ def run_tick_window_sums(spark: SparkSession, input_path: str, output_path: str,
         write_delimited(ticks.late_rows(t, size_ms), late_path,
                         ["seq", "ms", "value", "seen_ms"], mode=mode)
 
+
+
+# --- streaming runners -------------------------------------------------------------
+
+STREAM_JOBS = ("name-counts", "monthly-mean", "monthly-extremes", "site-counts", "pair-counts",
+               "site-updates", "distinct-users", "even-odd", "tick-windows")
+
+
+def start_stream(spark: SparkSession, job: str, feed: str, output: str | None, checkpoint: str,
+                 trigger: str = "available_now", console: bool = False):
+    """Start one streaming job over the Parquet files arriving in ``feed``.
+
+    Outputs are text lines, the tuple form of each update (``(name,count)``,
+    ``(month,avg)``, ...), written exactly once per micro-batch to ``output``
+    with the query's ``checkpoint``; ``console=True`` prints them instead.
+    even-odd writes one folder per route.  Returns the running query.
+    """
+    from rivulet import streaming as st
+
+    def feed_of(table):
+        return st.table_stream(spark, feed, table)
+
+    partition_by: tuple[str, ...] = ()
+    if job == "name-counts":
+        out = st.as_tuples(st.name_counts_stream(feed_of("name_lines")), ["name", "count"])
+    elif job == "monthly-mean":
+        out = st.as_tuples(st.monthly_mean_stream(feed_of("transactions")),
+                           ["month", "avg_profit"])
+    elif job == "monthly-extremes":
+        logs = st.monthly_extremes_stream(feed_of("transactions"))
+        out = logs.select("output", F.concat(
+            F.lit("("), F.concat_ws(",", "month", F.coalesce("category", F.lit("null")),
+                                    F.coalesce("product", F.lit("null")),
+                                    F.col("profit").cast("string"), F.lit("1")),
+            F.lit(")")).alias("value"))
+        partition_by = ("output",)
+    elif job == "site-counts":
+        out = st.as_tuples(st.site_counts_stream(feed_of("site_hits")), ["site", "clicks"])
+    elif job == "site-updates":
+        out = st.as_tuples(st.site_counts_stream(feed_of("site_hits"), name="updates"),
+                           ["site", "updates"])
+    elif job == "pair-counts":
+        out = st.as_tuples(st.pair_counts_stream(feed_of("site_hits")),
+                           ["site", "user_id", "clicks"])
+    elif job == "distinct-users":
+        out = st.as_tuples(st.distinct_users_stream(feed_of("site_hits")), ["site", "users"])
+    elif job == "even-odd":
+        out = st.even_odd_stream(feed_of("number_lines"))
+        partition_by = ("route",)
+    elif job == "tick-windows":
+        out = st.as_tuples(st.window_sums_stream(feed_of("ticks")), ["first_ms", "total"])
+    else:
+        raise ValueError(f"unknown streaming job {job!r}; one of {STREAM_JOBS}")
+    fmt = "console" if console else "text"
+    return st.start(out, output, checkpoint, fmt=fmt, trigger=trigger, partition_by=partition_by)

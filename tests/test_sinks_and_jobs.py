@@ -112,3 +112,20 @@ def test_steps_and_windows_outputs(spark, tmp_path):
     win = str(tmp_path / "win")
     jobs.run_tick_window_sums(spark, ticks_src, win, str(tmp_path / "late"))
     assert _lines(win) == ["(0,100)", "(10000,50)", "(5000,100)"]
+
+
+def test_stream_command_writes_tuples(spark, tmp_path):
+    feed = str(tmp_path / "feed")
+    spark.createDataFrame([(1, None, "June", "c", "p", 12), (2, None, "June", "c", "q", 10),
+                           (3, None, "July", None, "r", 7)],
+                          "seq long, day string, month string, category string, "
+                          "product string, profit int").coalesce(1).write.parquet(feed)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    assert cli_main(["stream", "monthly-mean", "--feed", feed, "--output", out,
+                     "--checkpoint", ckpt]) == 0
+    assert _lines(out) == ["(July,7.0)", "(June,11.0)", "(June,12.0)"]
+    ext, ckpt2 = str(tmp_path / "ext"), str(tmp_path / "ckpt2")
+    assert cli_main(["stream", "monthly-extremes", "--feed", feed, "--output", ext,
+                     "--checkpoint", ckpt2]) == 0
+    assert _lines(os.path.join(ext, "output=min_by")) == [
+        "(July,null,r,7,1)", "(June,c,p,12,1)", "(June,c,q,10,1)"]
