@@ -10,8 +10,10 @@ at all) or one hot key holding a third of the rows, that task holds a third of
 the table.  :func:`running` therefore runs a *blocked scan* instead:
 
 1. ``order`` is cut into contiguous ranges (blocks) of about
-   ``rows_per_block`` rows, from the column's min, max and count, which are
-   lazy scalar subqueries (one small aggregate job, no driver round trip).
+   ``rows_per_block`` rows, uniformly between two extreme quantiles of the
+   column, with the few rows outside them in the end blocks.  Count and
+   quantiles are one lazy scalar subquery (a small aggregate job, no driver
+   round trip).
 2. Inside each ``(key, block)`` a window computes the running value.  A task
    holds at most one block of one key.
 3. A grouped aggregate summarises each ``(key, block)`` (partial aggregation
@@ -150,20 +152,57 @@ def running_first_row(name: str, order: Column | str, payload: Sequence[str]) ->
     return RunningAgg(name, "min", F.struct(*fields))
 
 
-def block_column(order: str, bounds: DataFrame, rows_per_block: int) -> Column:
-    """Block number of ``order``: contiguous ranges of about ``rows_per_block`` rows.
+# Block ranges are cut uniformly between these quantiles of the order column,
+# and rows outside them join the first or last block, so a few extreme order
+# values cannot stretch the ranges until most rows share one block.
+CUT_QUANTILES = (0.001, 0.999)
+CUT_ACCURACY = 10_000
+
+
+def block_cut(order: str, bounds: DataFrame, rows_per_block: int) -> Column:
+    """The block cut of ``order`` as a struct ``(lo, hi, width, blocks)``.
 
     ``bounds`` is the DataFrame whose ``order`` column fixes the ranges (the
-    input itself, or a cheaper source with the same order values).  Min, max
-    and count come from one scalar subquery (a single small aggregate job).
+    input itself, or a cheaper source with the same order values).  The
+    row count and two approximate quantiles come from one scalar subquery (a
+    single small aggregate job, evaluated lazily with the query).
     """
-    lo, hi, n = F.min(order), F.max(order), F.count(F.lit(1))
+    o = F.col(order)
+    q = F.percentile_approx(o, list(CUT_QUANTILES), CUT_ACCURACY)
+    n = F.count(F.lit(1))
     blocks = F.greatest(F.lit(1).cast("long"),
                         F.ceil(n.cast("double") / F.lit(float(rows_per_block))).cast("long"))
-    span = (hi - lo + F.lit(1)).cast("long")
-    width = F.greatest(F.lit(1).cast("long"), F.ceil(span.cast("double") / blocks).cast("long"))
-    cut = bounds.select(F.struct(lo.alias("lo"), width.alias("width")).alias("cut")).scalar()
-    return F.call_function("div", F.col(order) - cut.getField("lo"), cut.getField("width"))
+    lo, hi = q[0], q[1]
+    width = F.greatest(F.lit(1).cast("long"),
+                       F.ceil((hi.cast("double") - lo.cast("double") + F.lit(1.0)) / blocks)
+                       .cast("long"))
+    return bounds.select(F.struct(lo.cast("long").alias("lo"), hi.cast("long").alias("hi"),
+                                  width.alias("width"), blocks.alias("blocks")).alias("c")
+                         ).scalar()
+
+
+def with_block(df: DataFrame, order: str, bounds: DataFrame, rows_per_block: int,
+               name: str = "__blk") -> DataFrame:
+    """``df`` plus the block number of ``order``: contiguous ranges of about ``rows_per_block`` rows.
+
+    Equal order values always share a block and blocks follow the order,
+    which is all the running scan needs for exact results; the quantiles only
+    balance the block sizes.  The cut is bound once as a column, so the
+    subquery appears once in the plan.
+    """
+    staged = df.withColumn("__cut", block_cut(order, bounds, rows_per_block))
+    cut = F.col("__cut")
+    clamped = F.least(F.greatest(F.col(order), cut["lo"]), cut["hi"])
+    raw = F.call_function("div", clamped - cut["lo"], cut["width"])
+    return staged.withColumn(name, F.least(raw, cut["blocks"] - F.lit(1))).drop("__cut")
+
+
+def block_column(order: str, bounds: DataFrame, rows_per_block: int) -> Column:
+    """Block number of ``order`` as one expression (see :func:`with_block`)."""
+    cut = block_cut(order, bounds, rows_per_block)
+    clamped = F.least(F.greatest(F.col(order), cut.getField("lo")), cut.getField("hi"))
+    raw = F.call_function("div", clamped - cut.getField("lo"), cut.getField("width"))
+    return F.least(raw, cut.getField("blocks") - F.lit(1))
 
 
 def _frame(order: str, tiebreak: Sequence[str], frame: str):
@@ -205,8 +244,8 @@ def running(df: DataFrame, keys: Sequence[str], order: str, aggs: Sequence[Runni
     if clash:
         raise ValueError(f"output columns already exist: {sorted(clash)}")
 
-    blocked = df.withColumn(_BLOCK, block_column(order, bounds if bounds is not None else df,
-                                                 rows_per_block))
+    blocked = with_block(df, order, bounds if bounds is not None else df, rows_per_block,
+                         _BLOCK)
     part = keys + [_BLOCK]
     w_inside = _frame(order, tiebreak, frame)(Window.partitionBy(*part))
     inside = blocked.select("*", *[a.window_value(w_inside).alias(f"__in_{a.name}")

@@ -68,3 +68,18 @@ def test_block_windows_are_partitioned(spark, data_root):
     df = read_table(spark, os.path.join(data_root, "sf0.01"), "ticks")
     plan = ticks.running_total(df)._jdf.queryExecution().executedPlan().toString()
     assert "__blk" in plan
+
+
+def test_outlier_order_values_keep_blocks_balanced(spark):
+    # 10,000 dense order values and one far outlier: blocks stay near their size.
+    from rivulet.operators.running import block_column
+
+    dense = spark.range(0, 10_000).select(F.col("id").alias("o"))
+    data = dense.unionByName(spark.createDataFrame([(9_000_000_000_000_000_000,)], "o long"))
+    sizes = [r["count"] for r in
+             data.select(block_column("o", data, 500).alias("b")).groupBy("b").count().collect()]
+    assert len(sizes) >= 15
+    assert max(sizes) <= 1_000
+    r = running(data.withColumn("k", F.lit("a")), ["k"], "o", [running_count("n")],
+                rows_per_block=500)
+    assert r.filter("o = 9000000000000000000").first()["n"] == 10_001
