@@ -83,3 +83,35 @@ def test_outlier_order_values_keep_blocks_balanced(spark):
     r = running(data.withColumn("k", F.lit("a")), ["k"], "o", [running_count("n")],
                 rows_per_block=500)
     assert r.filter("o = 9000000000000000000").first()["n"] == 10_001
+
+
+def test_random_inputs_blocked_equals_plain(spark):
+    # Property: for random keys, order values (with repeats) and block sizes,
+    # the blocked scan equals one window per key, for every frame.
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    row = st.tuples(st.sampled_from(["a", "b", None]), st.integers(-50, 50),
+                    st.integers(-1000, 1000))
+
+    @settings(max_examples=8, deadline=None)
+    @given(st.lists(row, min_size=1, max_size=60), st.integers(1, 20),
+           st.sampled_from(["rows", "range", "before"]))
+    def check(data, block, frame):
+        df = spark.createDataFrame(data, "k string, o long, v long")
+        aggs = [running_sum("s", "v"), running_count("n"), running_max("m", "v")]
+        blocked = running(df, ["k"], "o", aggs, frame=frame, rows_per_block=block)
+        plain = running_plain(df, ["k"], "o", aggs, frame=frame)
+        if frame == "rows":
+            # Equal order values may take their successive values in any order.
+            def key(r):
+                return (r[0] or "", r[1], r[2])
+            got = sorted(((r["k"], r["o"], r["v"]) for r in blocked.collect()), key=key)
+            want = sorted(((r["k"], r["o"], r["v"]) for r in plain.collect()), key=key)
+            assert got == want
+            assert sorted(r["n"] for r in blocked.collect()) == \
+                sorted(r["n"] for r in plain.collect())
+        else:
+            assert rows(blocked) == rows(plain)
+
+    check()

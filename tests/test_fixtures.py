@@ -290,3 +290,23 @@ def test_parse_fields_strict_and_lenient(spark):
     assert lenient == [(None, None, False), (None, None, False), (3, 4, True)]
     with pytest.raises(Exception):
         parse_fields(bad, [("a", 0, "int"), ("b", 1, "int")]).collect()
+
+
+def test_empty_inputs(spark):
+    tx = spark.createDataFrame([], "seq long, day string, month string, category string, "
+                                   "product string, profit int")
+    assert profits.running_mean_profit(tx).count() == 0
+    assert profits.running_extremes(tx).count() == 0
+    assert profits.profit_summary(tx).count() == 0
+    t = spark.createDataFrame([], "seq long, ms long, value long")
+    assert ticks.on_time_window_sums(t).count() == 0
+    assert ticks.running_total(t).count() == 0
+    lines = spark.createDataFrame([], "line_id long, value string")
+    assert rides.top_by_passengers(rides.typed_rides(lines), "destination").count() == 0
+    assert rides.ride_report(rides.typed_rides(lines)).count() == 0
+    s = spark.createDataFrame([], "seed_id long, value long")
+    assert seeds.count_to_ten(s).count() == 0
+    h = _hits(spark).limit(0)
+    assert clicks.most_clicked_running(h).count() == 0
+    assert clicks.least_clicked_running(h).count() == 0
+    assert clicks.most_clicked(h).count() == 0
