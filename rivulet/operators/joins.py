@@ -25,32 +25,36 @@ DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def estimated_size(df: DataFrame, max_rows: int) -> tuple[int, int]:
-    """Rows and approximate bytes of ``df``, reading at most ``max_rows + 1`` rows.
+def estimated_size(df: DataFrame, max_rows: int) -> tuple[int, int | None]:
+    """Rows (at most ``max_rows + 1``) and approximate bytes of ``df``.
 
-    Strings count their UTF-8 length, other columns 8 bytes.  The limit stops
-    the scan early, so checking a large table costs one bounded read.
+    Rows are counted first with no column read (Parquet answers from its
+    metadata) and at most ``max_rows + 1`` rows per task.  Bytes are summed
+    only when the row bound holds, so a large table never gets a full pass;
+    they are ``None`` otherwise.  Strings count their UTF-8 length, other
+    columns 8 bytes, plus a fixed per-row overhead.
     """
+    rows = df.select(F.lit(1).alias("one")).limit(max_rows + 1).count()
+    if rows > max_rows:
+        return rows, None
     parts = []
     for f in df.schema.fields:
         if isinstance(f.dataType, T.StringType):
             parts.append(F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)).cast("long"))
         else:
             parts.append(F.lit(8).cast("long"))
-    width = parts[0]
-    for p in parts[1:]:
+    width = F.lit(16).cast("long")
+    for p in parts:
         width = width + p
-    row = (df.limit(max_rows + 1)
-           .agg(F.count(F.lit(1)).alias("rows"), F.sum(width + F.lit(16)).alias("bytes"))
-           .first())
-    return int(row["rows"]), int(row["bytes"] or 0)
+    size = df.agg(F.sum(width).alias("bytes")).first()["bytes"]
+    return rows, int(size or 0)
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
                    max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> bool:
     """True when ``df`` is proven small enough to copy to every executor."""
     rows, size = estimated_size(df, max_rows)
-    return rows <= max_rows and size <= max_bytes
+    return rows <= max_rows and size is not None and size <= max_bytes
 
 
 def inner_join(left: DataFrame, right: DataFrame, on: Sequence[str],
