@@ -88,6 +88,9 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--trigger", default="available_now",
                    help="available_now, or an interval such as '10 seconds'")
     s.add_argument("--console", action="store_true", help="print updates instead")
+    s.add_argument("--output-format", default="text", choices=["text", "parquet"],
+                   help="tuple text, or typed Parquet rows for a second query to read")
+    s.add_argument("--size-ms", type=int, default=5_000, help="window size for tick-windows")
     return p
 
 
@@ -115,7 +118,8 @@ def main(argv: list[str] | None = None) -> int:
         jobs.run_tick_window_sums(spark, a.input, a.output, a.late, size_ms=a.size_ms)
     elif a.job == "stream":
         query = jobs.start_stream(spark, a.name, a.feed, a.output, a.checkpoint,
-                                  trigger=a.trigger, console=a.console)
+                                  trigger=a.trigger, console=a.console,
+                                  output_format=a.output_format, size_ms=a.size_ms)
         query.awaitTermination()
     return 0
 

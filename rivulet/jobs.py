@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.plans import clicks, names, numbers, people, profits, rides, seeds, ticks
+from rivulet.functions.text import tuple_text
 from rivulet.sinks.files import (DEFAULT_MODE, fan_out, write_delimited, write_lines,
                                  write_table, write_tuples)
 from rivulet.sources.tables import SCHEMAS, read_typed_csv
@@ -165,54 +166,99 @@ def run_tick_window_sums(spark: SparkSession, input_path: str, output_path: str,
 
 # --- streaming runners -------------------------------------------------------------
 
-STREAM_JOBS = ("name-counts", "monthly-mean", "monthly-extremes", "site-counts", "pair-counts",
-               "site-updates", "distinct-users", "even-odd", "tick-windows")
+STREAM_JOBS = ("name-counts", "monthly-mean", "monthly-totals", "monthly-extremes",
+               "site-counts", "pair-counts", "site-updates", "leader", "trailer",
+               "distinct-users", "first-visits", "distinct-users-from-visits", "even-odd",
+               "tick-windows")
+
+# Tuple text written for each streaming job (columns of its update rows).
+_STREAM_TUPLES = {
+    "name-counts": ["name", "count"],
+    "monthly-mean": ["month", "avg_profit"],
+    "monthly-totals": ["month", "category", "product", "profit_sum", "lines"],
+    "site-counts": ["site", "clicks"],
+    "site-updates": ["site", "updates"],
+    "pair-counts": ["site", "user_id", "clicks"],
+    "leader": ["site", "clicks"],
+    "trailer": ["site", "clicks"],
+    "distinct-users": ["site", "users"],
+    "first-visits": ["hit_id", "site", "visit"],
+    "distinct-users-from-visits": ["site", "users"],
+    "tick-windows": ["first_ms", "total"],
+}
+
+
+def stream_updates(spark: SparkSession, job: str, feed: str,
+                   size_ms: int = ticks.FIVE_SECONDS_MS) -> DataFrame:
+    """The streaming DataFrame of one job's typed update rows, reading ``feed``.
+
+    ``leader`` and ``trailer`` read the Parquet output of ``site-counts``, and
+    ``distinct-users-from-visits`` that of ``first-visits`` (each is a second
+    query over the first one's log).
+    """
+    from rivulet import streaming as st
+
+    def feed_of(table):
+        return st.table_stream(spark, feed, table)
+
+    def log_of(ddl):
+        # Whole micro-batches of the first query per trigger keep its log in order.
+        return spark.readStream.schema(ddl).parquet(feed)
+
+    if job == "name-counts":
+        return st.name_counts_stream(feed_of("name_lines"))
+    if job == "monthly-mean":
+        return st.monthly_mean_stream(feed_of("transactions"))
+    if job == "monthly-totals":
+        return st.monthly_totals_stream(feed_of("transactions"))
+    if job == "monthly-extremes":
+        return st.monthly_extremes_stream(feed_of("transactions"))
+    if job == "site-counts":
+        return st.site_counts_stream(feed_of("site_hits"))
+    if job == "site-updates":
+        return st.site_counts_stream(feed_of("site_hits"), name="updates")
+    if job == "pair-counts":
+        return st.pair_counts_stream(feed_of("site_hits"))
+    if job in ("leader", "trailer"):
+        return st.leader_stream(log_of("hit_id long, site string, clicks long"), which=job)
+    if job == "distinct-users":
+        return st.distinct_users_stream(feed_of("site_hits"))
+    if job == "first-visits":
+        return st.first_visits_stream(feed_of("site_hits"))
+    if job == "distinct-users-from-visits":
+        return st.distinct_users_from_visits_stream(log_of("hit_id long, site string, visit long"))
+    if job == "even-odd":
+        return st.even_odd_stream(feed_of("number_lines"))
+    if job == "tick-windows":
+        return st.window_sums_stream(feed_of("ticks"), size_ms)
+    raise ValueError(f"unknown streaming job {job!r}; one of {STREAM_JOBS}")
 
 
 def start_stream(spark: SparkSession, job: str, feed: str, output: str | None, checkpoint: str,
-                 trigger: str = "available_now", console: bool = False):
+                 trigger: str = "available_now", console: bool = False,
+                 output_format: str = "text", size_ms: int = ticks.FIVE_SECONDS_MS):
     """Start one streaming job over the Parquet files arriving in ``feed``.
 
-    Outputs are text lines, the tuple form of each update (``(name,count)``,
-    ``(month,avg)``, ...), written exactly once per micro-batch to ``output``
-    with the query's ``checkpoint``; ``console=True`` prints them instead.
-    even-odd writes one folder per route.  Returns the running query.
+    ``output_format="text"`` writes each update as tuple text (``(name,count)``,
+    ``(month,avg)``, ...), ``"parquet"`` writes the typed update rows (the
+    form a second query reads); either way exactly once per micro-batch, with
+    the query's ``checkpoint``.  ``console=True`` prints the updates instead.
+    monthly-extremes and even-odd write one folder per log or route.
+    Returns the running query.
     """
     from rivulet import streaming as st
 
-    def feed_of(table):
-        return st.table_stream(spark, feed, table)
-
+    updates = stream_updates(spark, job, feed, size_ms)
     partition_by: tuple[str, ...] = ()
-    if job == "name-counts":
-        out = st.as_tuples(st.name_counts_stream(feed_of("name_lines")), ["name", "count"])
-    elif job == "monthly-mean":
-        out = st.as_tuples(st.monthly_mean_stream(feed_of("transactions")),
-                           ["month", "avg_profit"])
-    elif job == "monthly-extremes":
-        logs = st.monthly_extremes_stream(feed_of("transactions"))
-        out = logs.select("output", F.concat(
-            F.lit("("), F.concat_ws(",", "month", F.coalesce("category", F.lit("null")),
-                                    F.coalesce("product", F.lit("null")),
-                                    F.col("profit").cast("string"), F.lit("1")),
-            F.lit(")")).alias("value"))
+    if job == "monthly-extremes":
         partition_by = ("output",)
-    elif job == "site-counts":
-        out = st.as_tuples(st.site_counts_stream(feed_of("site_hits")), ["site", "clicks"])
-    elif job == "site-updates":
-        out = st.as_tuples(st.site_counts_stream(feed_of("site_hits"), name="updates"),
-                           ["site", "updates"])
-    elif job == "pair-counts":
-        out = st.as_tuples(st.pair_counts_stream(feed_of("site_hits")),
-                           ["site", "user_id", "clicks"])
-    elif job == "distinct-users":
-        out = st.as_tuples(st.distinct_users_stream(feed_of("site_hits")), ["site", "users"])
+        if output_format == "text" or console:
+            updates = updates.select("output", tuple_text(
+                "month", "category", "product", "profit", F.lit(1)).alias("value"))
     elif job == "even-odd":
-        out = st.even_odd_stream(feed_of("number_lines"))
         partition_by = ("route",)
-    elif job == "tick-windows":
-        out = st.as_tuples(st.window_sums_stream(feed_of("ticks")), ["first_ms", "total"])
-    else:
-        raise ValueError(f"unknown streaming job {job!r}; one of {STREAM_JOBS}")
-    fmt = "console" if console else "text"
-    return st.start(out, output, checkpoint, fmt=fmt, trigger=trigger, partition_by=partition_by)
+    elif output_format == "text" or console:
+        updates = st.as_tuples(updates, _STREAM_TUPLES[job])
+    fmt = "console" if console else output_format
+    return st.start(updates, output, checkpoint, fmt=fmt, trigger=trigger,
+                    partition_by=partition_by)

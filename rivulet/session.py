@@ -8,8 +8,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC event time, adaptive execution (runtime
-# coalescing, skew-join splitting, broadcast conversion from measured sizes)
-# and ANSI casts so that malformed input fails loudly where a job parses.
+# coalescing, skew-join splitting, broadcast conversion from measured sizes),
+# ANSI casts so that malformed input fails loudly where a job parses, and a
+# state store for streams that holds state for many keys.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -19,6 +20,12 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Streaming state (per-key running folds, per-pair flags) grows with the
+    # number of keys: keep it in RocksDB, off the JVM heap, with incremental
+    # changelog checkpoints.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -129,3 +129,19 @@ def test_stream_command_writes_tuples(spark, tmp_path):
                      "--checkpoint", ckpt2]) == 0
     assert _lines(os.path.join(ext, "output=min_by")) == [
         "(July,null,r,7,1)", "(June,c,p,12,1)", "(June,c,q,10,1)"]
+
+
+def test_stream_command_chains_two_queries(spark, tmp_path):
+    feed = str(tmp_path / "feed")
+    # Made-up clicks: (hit_id, user, site); hit 3 is delivered twice.
+    hits = [(1, "u1", "a.com"), (2, "u2", "b.com"), (3, "u2", "b.com"), (3, "u2", "b.com"),
+            (4, "u1", "a.com")]
+    spark.createDataFrame([(h, u, None, None, None, s, None) for h, u, s in hits],
+                          "hit_id long, user_id string, ip string, seen_at timestamp, "
+                          "agent string, site string, path string").coalesce(1).write.parquet(feed)
+    log, leader = str(tmp_path / "log"), str(tmp_path / "leader")
+    assert cli_main(["stream", "site-counts", "--feed", feed, "--output", log,
+                     "--checkpoint", str(tmp_path / "c1"), "--output-format", "parquet"]) == 0
+    assert cli_main(["stream", "leader", "--feed", log, "--output", leader,
+                     "--checkpoint", str(tmp_path / "c2")]) == 0
+    assert _lines(leader) == ["(a.com,1)", "(a.com,1)", "(b.com,2)", "(b.com,3)", "(b.com,3)"]
