@@ -42,7 +42,8 @@ def _guarded_step(acc: Column, names: list[str], step: Callable[[Columns], Colum
 
 def iterate_until(df: DataFrame, step: Callable[[Columns], Columns],
                   done: Callable[[Columns], Column], max_steps: int = 10_000,
-                  steps_per_round: int = 64) -> DataFrame:
+                  steps_per_round: int = 16, growth: int = 4,
+                  max_steps_per_round: int = 4096) -> DataFrame:
     """Apply ``step`` to every unfinished row until ``done`` holds after a step.
 
     ``step`` maps the row's columns to their next values (columns it leaves
@@ -50,16 +51,23 @@ def iterate_until(df: DataFrame, step: Callable[[Columns], Columns],
     finished the first time ``done`` holds and is never stepped again.  Rows
     still unfinished after ``max_steps`` steps raise
     :class:`IterationLimitExceeded`, rather than looping forever or being dropped.
+
+    The first round folds ``steps_per_round`` steps and each later round
+    ``growth`` times more (up to ``max_steps_per_round``): rows that finish
+    early leave after a short round, and rows that need many steps take few
+    rounds, so the work per row stays close to the steps it needs.
     """
-    if steps_per_round < 1 or max_steps < 1:
-        raise ValueError("max_steps and steps_per_round must be positive")
+    if steps_per_round < 1 or max_steps < 1 or growth < 1:
+        raise ValueError("max_steps, steps_per_round and growth must be positive")
     ensure_checkpoint_dir(df.sparkSession)
     names = list(df.columns)
     finished: list[DataFrame] = []
     current = df
     taken = 0
+    round_steps = steps_per_round
     while True:
-        k = min(steps_per_round, max_steps - taken)
+        k = min(round_steps, max_steps - taken)
+        round_steps = min(round_steps * growth, max(max_steps_per_round, steps_per_round))
         start = F.struct(*[F.col(n).alias(n) for n in names], F.lit(False).alias(_DONE))
         folded = F.aggregate(F.sequence(F.lit(1), F.lit(k)), start,
                              lambda acc, _i: _guarded_step(acc, names, step, done))

@@ -17,7 +17,7 @@ from rivulet.sources.tables import read_table
 
 TARGET = 10
 DEFAULT_MAX_STEPS = 10_000
-DEFAULT_STEPS_PER_ROUND = 256
+DEFAULT_STEPS_PER_ROUND = 16
 
 
 def _step(c):
@@ -33,7 +33,7 @@ def _done(c):
 
 
 def count_to_ten(seeds: DataFrame, max_steps: int = DEFAULT_MAX_STEPS,
-                 steps_per_round: int = DEFAULT_STEPS_PER_ROUND) -> DataFrame:
+                 steps_per_round: int = DEFAULT_STEPS_PER_ROUND, growth: int = 4) -> DataFrame:
     """``(seed_id, value, steps)``: every seed stepped until its value is 10.
 
     Raises :class:`rivulet.operators.IterationLimitExceeded` when a seed is
@@ -42,7 +42,7 @@ def count_to_ten(seeds: DataFrame, max_steps: int = DEFAULT_MAX_STEPS,
     start = seeds.select("seed_id", F.col("value").cast("long").alias("value"),
                          F.lit(0).cast("int").alias("steps"))
     return iterate_until(start, _step, _done, max_steps=max_steps,
-                         steps_per_round=steps_per_round)
+                         steps_per_round=steps_per_round, growth=growth)
 
 
 def steps_to_ten(spark: SparkSession, base_dir: str) -> DataFrame:
