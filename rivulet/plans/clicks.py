@@ -12,12 +12,12 @@ hot site (or, for the leader, the whole feed) is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators.aggregates import count_by, top_one
 from rivulet.operators.running import (DEFAULT_ROWS_PER_BLOCK, running, running_count,
-                                       running_max, running_min, running_sum)
+                                       running_max, running_min, running_sum, with_block)
 from rivulet.sources.tables import read_table
 
 # Relative standard deviation of the distinct-user sketch.  HyperLogLog++ at
@@ -170,14 +170,68 @@ def leader_log(site_log: DataFrame, bounds: DataFrame, which: str,
                    rows_per_block=rows_per_block, bounds=bounds)
 
 
+def site_log_with_leader(hits: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK
+                         ) -> DataFrame:
+    """``(hit_id, site, clicks, leader)``: the per-site count log and the running leader.
+
+    ``leader`` is a struct ``(clicks, at, site)`` of the best log entry so far:
+    most clicks, then the earliest entry (``at`` is the bit-inverted hit_id).
+
+    Both use the same hit_id blocks.  Per (site, block) a grouped aggregate
+    gives the rows and last hit, and an exclusive running sum over the
+    site's blocks the clicks before the block; the log value of a hit is that
+    plus its count inside the block.  A site's best entry in a block is its
+    last one there, so the best entry of every block, and the best of all
+    earlier blocks, come from those small per-(site, block) rows without
+    recomputing the log.  Only the leader inside a block needs a window over
+    the block's hits.
+    """
+    h = with_block(hits.select("hit_id", "site"), "hit_id", hits.select("hit_id"),
+                   rows_per_block, "blk")
+    per_block = h.groupBy("site", "blk").agg(F.count(F.lit(1)).alias("cnt"),
+                                             F.max("hit_id").alias("last"))
+    site_w = Window.partitionBy("site").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
+    per_block = per_block.withColumn("before",
+                                     F.coalesce(F.sum("cnt").over(site_w), F.lit(0).cast("long")))
+
+    inside_w = Window.partitionBy("site", "blk").orderBy("hit_id") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = h.withColumn("c_in", F.count(F.lit(1)).over(inside_w))
+    carried = per_block.filter(F.col("before") > 0).select(
+        F.col("site").alias("c_site"), F.col("blk").alias("c_blk"), "before")
+    log = (inside.join(carried, inside["site"].eqNullSafe(carried["c_site"])
+                       & (inside["blk"] == carried["c_blk"]), "left")
+           .select("hit_id", "site", "blk",
+                   (F.coalesce(F.col("before"), F.lit(0).cast("long")) + F.col("c_in"))
+                   .alias("clicks")))
+
+    def entry(clicks, hit_id, site):
+        return F.struct(clicks.alias("clicks"), F.bitwise_not(hit_id).alias("at"),
+                        site.alias("site"))
+
+    best = per_block.groupBy("blk").agg(
+        F.max(entry(F.col("before") + F.col("cnt"), F.col("last"), F.col("site"))).alias("best"))
+    prior_w = Window.orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
+    prior = (best.select(F.col("blk").alias("p_blk"), F.max("best").over(prior_w).alias("prior"))
+             .filter(F.col("prior").isNotNull()))
+    within_w = Window.partitionBy("blk").orderBy("hit_id", "clicks") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    led = log.withColumn("in_block",
+                         F.max(entry(F.col("clicks"), F.col("hit_id"), F.col("site")))
+                         .over(within_w))
+    return (led.join(prior, led["blk"] == prior["p_blk"], "left")
+            .select("hit_id", "site", "clicks",
+                    F.greatest(F.col("prior"), F.col("in_block")).alias("leader")))
+
+
 def most_clicked_running(hits: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK
                          ) -> DataFrame:
     """``(hit_id, site, clicks)``: after every hit, the site with the most clicks so far.
 
-    A site that only equals the leader's count does not replace it.
+    A site that only equals the leader's count does not replace it: on equal
+    counts the site that reached the count first stays ahead.
     """
-    log = site_running_counts(hits, rows_per_block)
-    r = leader_log(log, hits.select("hit_id"), "leader", rows_per_block)
+    r = site_log_with_leader(hits, rows_per_block)
     return r.select("hit_id", F.col("leader.site").alias("site"),
                     F.col("leader.clicks").alias("clicks"))
 
@@ -206,15 +260,12 @@ def clickstream_logs(hits: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLO
     ``pair`` (clicks per site and user), ``site`` (clicks per site),
     ``site_updates`` (pair updates per site, equal to ``site``), ``leader``
     and ``trailer`` (see :func:`least_clicked_running`: always the first
-    hit's site with count 1).  The site log is computed once and the leader
-    is one running pass over it.
+    hit's site with count 1).  The site log and the leader come from one
+    pass (:func:`site_log_with_leader`).
     """
     pair = pair_running_counts(hits, rows_per_block).select(
         F.lit("pair").alias("output"), "hit_id", "site", "user_id", "clicks")
-    log = site_running_counts(hits, rows_per_block)
-    leader, _ = _leader_aggs()
-    led = running(log, [], "hit_id", [leader], tiebreak=["clicks"],
-                  rows_per_block=rows_per_block, bounds=hits.select("hit_id"))
+    led = site_log_with_leader(hits, rows_per_block)
     first_site = hits.select(F.min_by("site", "hit_id")).scalar()
     entries = F.array(
         F.struct(F.lit("site").alias("output"), F.col("site").alias("site"),
