@@ -24,6 +24,8 @@ from rivulet.sources.tables import read_table
 # 1% keeps estimates well inside a 5% error (five standard deviations).
 APPROX_RSD = 0.01
 
+_BLK = "__blk"
+
 
 def _hits(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "site_hits")
@@ -187,21 +189,21 @@ def site_log_with_leader(hits: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER
     the block's hits.
     """
     h = with_block(hits.select("hit_id", "site"), "hit_id", hits.select("hit_id"),
-                   rows_per_block, "blk")
-    per_block = h.groupBy("site", "blk").agg(F.count(F.lit(1)).alias("cnt"),
+                   rows_per_block, _BLK)
+    per_block = h.groupBy("site", _BLK).agg(F.count(F.lit(1)).alias("cnt"),
                                              F.max("hit_id").alias("last"))
-    site_w = Window.partitionBy("site").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
+    site_w = Window.partitionBy("site").orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
     per_block = per_block.withColumn("before",
                                      F.coalesce(F.sum("cnt").over(site_w), F.lit(0).cast("long")))
 
-    inside_w = Window.partitionBy("site", "blk").orderBy("hit_id") \
+    inside_w = Window.partitionBy("site", _BLK).orderBy("hit_id") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     inside = h.withColumn("c_in", F.count(F.lit(1)).over(inside_w))
     carried = per_block.filter(F.col("before") > 0).select(
-        F.col("site").alias("c_site"), F.col("blk").alias("c_blk"), "before")
+        F.col("site").alias("c_site"), F.col(_BLK).alias("c_blk"), "before")
     log = (inside.join(carried, inside["site"].eqNullSafe(carried["c_site"])
-                       & (inside["blk"] == carried["c_blk"]), "left")
-           .select("hit_id", "site", "blk",
+                       & (inside[_BLK] == carried["c_blk"]), "left")
+           .select("hit_id", "site", _BLK,
                    (F.coalesce(F.col("before"), F.lit(0).cast("long")) + F.col("c_in"))
                    .alias("clicks")))
 
@@ -209,17 +211,17 @@ def site_log_with_leader(hits: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER
         return F.struct(clicks.alias("clicks"), F.bitwise_not(hit_id).alias("at"),
                         site.alias("site"))
 
-    best = per_block.groupBy("blk").agg(
+    best = per_block.groupBy(_BLK).agg(
         F.max(entry(F.col("before") + F.col("cnt"), F.col("last"), F.col("site"))).alias("best"))
-    prior_w = Window.orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
-    prior = (best.select(F.col("blk").alias("p_blk"), F.max("best").over(prior_w).alias("prior"))
+    prior_w = Window.orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
+    prior = (best.select(F.col(_BLK).alias("p_blk"), F.max("best").over(prior_w).alias("prior"))
              .filter(F.col("prior").isNotNull()))
-    within_w = Window.partitionBy("blk").orderBy("hit_id", "clicks") \
+    within_w = Window.partitionBy(_BLK).orderBy("hit_id", "clicks") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     led = log.withColumn("in_block",
                          F.max(entry(F.col("clicks"), F.col("hit_id"), F.col("site")))
                          .over(within_w))
-    return (led.join(prior, led["blk"] == prior["p_blk"], "left")
+    return (led.join(prior, led[_BLK] == prior["p_blk"], "left")
             .select("hit_id", "site", "clicks",
                     F.greatest(F.col("prior"), F.col("in_block")).alias("leader")))
 
