@@ -12,8 +12,8 @@ the table.  :func:`running` therefore runs a *blocked scan* instead:
 1. ``order`` is cut into contiguous ranges (blocks) of about
    ``rows_per_block`` rows, uniformly between two extreme quantiles of the
    column, with the few rows outside them in the end blocks.  Count and
-   quantiles are one lazy scalar subquery (a small aggregate job, no driver
-   round trip).
+   quantiles come from one small aggregate job; an input that fits in one
+   block simply gets one window per key.
 2. Inside each ``(key, block)`` a window computes the running value.  A task
    holds at most one block of one key.
 3. A grouped aggregate summarises each ``(key, block)`` (partial aggregation
@@ -159,50 +159,49 @@ CUT_QUANTILES = (0.001, 0.999)
 CUT_ACCURACY = 10_000
 
 
-def block_cut(order: str, bounds: DataFrame, rows_per_block: int) -> Column:
-    """The block cut of ``order`` as a struct ``(lo, hi, width, blocks)``.
+@dataclass(frozen=True)
+class BlockCut:
+    """How an order column is cut into blocks: ``blocks`` ranges of ``width`` from ``lo``.
+
+    Values below ``lo`` join the first block and values above ``hi`` the last.
+    """
+
+    lo: int
+    hi: int
+    width: int
+    blocks: int
+
+    def block(self, order: str) -> Column:
+        """Block number of ``order``: contiguous, ordered ranges."""
+        clamped = F.least(F.greatest(F.col(order), F.lit(self.lo)), F.lit(self.hi))
+        raw = F.call_function("div", clamped - F.lit(self.lo), F.lit(self.width))
+        return F.least(raw, F.lit(self.blocks - 1))
+
+
+def block_cut(order: str, bounds: DataFrame, rows_per_block: int) -> BlockCut | None:
+    """Cut ``order`` into ranges of about ``rows_per_block`` rows; ``None`` for no rows.
 
     ``bounds`` is the DataFrame whose ``order`` column fixes the ranges (the
-    input itself, or a cheaper source with the same order values).  The
-    row count and two approximate quantiles come from one scalar subquery (a
-    single small aggregate job, evaluated lazily with the query).
+    input itself, or a cheaper source with the same order values).  One small
+    aggregate job computes the row count and two approximate quantiles, and
+    only those four numbers reach the driver.  Equal order values always share
+    a block and blocks follow the order, which is all the running scan needs
+    for exact results; the quantiles only balance the block sizes.
     """
     o = F.col(order)
     q = F.percentile_approx(o, list(CUT_QUANTILES), CUT_ACCURACY)
-    n = F.count(F.lit(1))
-    blocks = F.greatest(F.lit(1).cast("long"),
-                        F.ceil(n.cast("double") / F.lit(float(rows_per_block))).cast("long"))
-    lo, hi = q[0], q[1]
-    width = F.greatest(F.lit(1).cast("long"),
-                       F.ceil((hi.cast("double") - lo.cast("double") + F.lit(1.0)) / blocks)
-                       .cast("long"))
-    return bounds.select(F.struct(lo.cast("long").alias("lo"), hi.cast("long").alias("hi"),
-                                  width.alias("width"), blocks.alias("blocks")).alias("c")
-                         ).scalar()
-
-
-def with_block(df: DataFrame, order: str, bounds: DataFrame, rows_per_block: int,
-               name: str = "__blk") -> DataFrame:
-    """``df`` plus the block number of ``order``: contiguous ranges of about ``rows_per_block`` rows.
-
-    Equal order values always share a block and blocks follow the order,
-    which is all the running scan needs for exact results; the quantiles only
-    balance the block sizes.  The cut is bound once as a column, so the
-    subquery appears once in the plan.
-    """
-    staged = df.withColumn("__cut", block_cut(order, bounds, rows_per_block))
-    cut = F.col("__cut")
-    clamped = F.least(F.greatest(F.col(order), cut["lo"]), cut["hi"])
-    raw = F.call_function("div", clamped - cut["lo"], cut["width"])
-    return staged.withColumn(name, F.least(raw, cut["blocks"] - F.lit(1))).drop("__cut")
+    row = bounds.agg(q.alias("q"), F.count(F.lit(1)).alias("n")).first()
+    if row is None or not row["n"] or row["q"] is None:
+        return None
+    lo, hi = int(row["q"][0]), int(row["q"][1])
+    blocks = max(1, -(-int(row["n"]) // rows_per_block))
+    width = max(1, -(-(hi - lo + 1) // blocks))
+    return BlockCut(lo, hi, width, blocks)
 
 
-def block_column(order: str, bounds: DataFrame, rows_per_block: int) -> Column:
-    """Block number of ``order`` as one expression (see :func:`with_block`)."""
-    cut = block_cut(order, bounds, rows_per_block)
-    clamped = F.least(F.greatest(F.col(order), cut.getField("lo")), cut.getField("hi"))
-    raw = F.call_function("div", clamped - cut.getField("lo"), cut.getField("width"))
-    return F.least(raw, cut.getField("blocks") - F.lit(1))
+def with_block(df: DataFrame, order: str, cut: BlockCut, name: str = "__blk") -> DataFrame:
+    """``df`` plus the block number of ``order`` under ``cut``."""
+    return df.withColumn(name, cut.block(order))
 
 
 def _frame(order: str, tiebreak: Sequence[str], frame: str):
@@ -244,8 +243,12 @@ def running(df: DataFrame, keys: Sequence[str], order: str, aggs: Sequence[Runni
     if clash:
         raise ValueError(f"output columns already exist: {sorted(clash)}")
 
-    blocked = with_block(df, order, bounds if bounds is not None else df, rows_per_block,
-                         _BLOCK)
+    cut = block_cut(order, bounds if bounds is not None else df, rows_per_block)
+    if cut is None or cut.blocks <= 1:
+        # Everything fits in one block: one window per key is bounded by
+        # rows_per_block rows, and needs no summary or join.
+        return running_plain(df, keys, order, aggs, frame, tiebreak)
+    blocked = with_block(df, order, cut, _BLOCK)
     part = keys + [_BLOCK]
     w_inside = _frame(order, tiebreak, frame)(Window.partitionBy(*part))
     inside = blocked.select("*", *[a.window_value(w_inside).alias(f"__in_{a.name}")
@@ -281,8 +284,8 @@ def running_plain(df: DataFrame, keys: Sequence[str], order: str, aggs: Sequence
                   frame: str = "rows", tiebreak: Sequence[str] = ()) -> DataFrame:
     """The same result as :func:`running` with one window per key.
 
-    Only suitable when no key is large; kept as the reference form that the
-    blocked scan is tested against.
+    Suitable only when no key is large: :func:`running` uses it when the whole
+    input fits in one block, and tests check the blocked scan against it.
     """
     w = _frame(order, tiebreak, frame)(Window.partitionBy(*keys) if keys
                                        else Window.partitionBy())

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from rivulet.operators.aggregates import count_by, top_one
 from rivulet.operators.running import (DEFAULT_ROWS_PER_BLOCK, running, running_count,
-                                       running_max, running_min, running_sum, with_block)
+                                       block_cut, running_max, running_min, running_sum,
+                                       with_block)
 from rivulet.sources.tables import read_table
 
 # Relative standard deviation of the distinct-user sketch.  HyperLogLog++ at
@@ -188,8 +189,22 @@ def site_log_with_leader(hits: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER
     recomputing the log.  Only the leader inside a block needs a window over
     the block's hits.
     """
-    h = with_block(hits.select("hit_id", "site"), "hit_id", hits.select("hit_id"),
-                   rows_per_block, _BLK)
+    def entry(clicks, hit_id, site):
+        return F.struct(clicks.alias("clicks"), F.bitwise_not(hit_id).alias("at"),
+                        site.alias("site"))
+
+    cut = block_cut("hit_id", hits.select("hit_id"), rows_per_block)
+    if cut is None or cut.blocks <= 1:
+        # One block: plain windows, bounded by rows_per_block rows.
+        log_w = Window.partitionBy("site").orderBy("hit_id") \
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        log = hits.select("hit_id", "site").withColumn("clicks",
+                                                        F.count(F.lit(1)).over(log_w))
+        lead_w = Window.orderBy("hit_id", "clicks") \
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return log.withColumn("leader", F.max(entry(F.col("clicks"), F.col("hit_id"),
+                                                    F.col("site"))).over(lead_w))
+    h = with_block(hits.select("hit_id", "site"), "hit_id", cut, _BLK)
     per_block = h.groupBy("site", _BLK).agg(F.count(F.lit(1)).alias("cnt"),
                                              F.max("hit_id").alias("last"))
     site_w = Window.partitionBy("site").orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
@@ -207,10 +222,6 @@ def site_log_with_leader(hits: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER
                    (F.coalesce(F.col("before"), F.lit(0).cast("long")) + F.col("c_in"))
                    .alias("clicks")))
 
-    def entry(clicks, hit_id, site):
-        return F.struct(clicks.alias("clicks"), F.bitwise_not(hit_id).alias("at"),
-                        site.alias("site"))
-
     best = per_block.groupBy(_BLK).agg(
         F.max(entry(F.col("before") + F.col("cnt"), F.col("last"), F.col("site"))).alias("best"))
     prior_w = Window.orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)

@@ -66,18 +66,23 @@ def test_block_windows_are_partitioned(spark, data_root):
     # window is partitioned by key and block, and only the small block summary
     # is ordered without a key.
     df = read_table(spark, os.path.join(data_root, "sf0.01"), "ticks")
-    plan = ticks.running_total(df)._jdf.queryExecution().executedPlan().toString()
+    plan = ticks.running_total(df, rows_per_block=1000)._jdf.queryExecution() \
+        .executedPlan().toString()
     assert "__blk" in plan
+    # An input that fits in one block gets one plain window and no block column.
+    plan = ticks.running_total(df)._jdf.queryExecution().executedPlan().toString()
+    assert "__blk" not in plan
 
 
 def test_outlier_order_values_keep_blocks_balanced(spark):
     # 10,000 dense order values and one far outlier: blocks stay near their size.
-    from rivulet.operators.running import block_column
+    from rivulet.operators.running import block_cut
 
     dense = spark.range(0, 10_000).select(F.col("id").alias("o"))
     data = dense.unionByName(spark.createDataFrame([(9_000_000_000_000_000_000,)], "o long"))
+    cut = block_cut("o", data, 500)
     sizes = [r["count"] for r in
-             data.select(block_column("o", data, 500).alias("b")).groupBy("b").count().collect()]
+             data.select(cut.block("o").alias("b")).groupBy("b").count().collect()]
     assert len(sizes) >= 15
     assert max(sizes) <= 1_000
     r = running(data.withColumn("k", F.lit("a")), ["k"], "o", [running_count("n")],

@@ -31,9 +31,30 @@ def _plan(df) -> str:
 def test_batch_plans_stay_in_the_jvm(spark, data_root, mod, name):
     plan = _plan(getattr(mod, name)(spark, os.path.join(data_root, "sf0.01")))
     assert not [n for n in PYTHON_NODES if n in plan]
+
+
+RUNNING = [("transactions", profits.running_mean_profit),
+           ("transactions", profits.running_extremes),
+           ("site_hits", clicks.most_clicked_running),
+           ("site_hits", clicks.distinct_users_running),
+           ("site_hits", clicks.clickstream_logs),
+           ("name_lines", names.running_name_counts),
+           ("ticks", ticks.running_total),
+           ("ticks", ticks.late_rows)]
+
+
+@pytest.mark.parametrize("table,job", RUNNING, ids=[j.__name__ for _, j in RUNNING])
+def test_large_inputs_get_partitioned_windows(spark, data_root, table, job):
+    from rivulet.sources import read_table
+
+    # A block size far below the input size gives the plan used for large inputs.
+    df = read_table(spark, os.path.join(data_root, "sf0.01"), table)
+    plan = _plan(job(df, rows_per_block=500))
+    assert not [n for n in PYTHON_NODES if n in plan]
     # Every window is partitioned, except the prefix over the small block
     # summary of an unkeyed running scan, which orders by the block alone.
     windows = [line.strip() for line in plan.splitlines() if "Window [" in line]
+    assert windows
     for line in windows:
         keyed = re.search(r"\], \[([^\[\]]+)\], \[([^\[\]]*)\]$", line)
         if keyed:
