@@ -243,11 +243,17 @@ def start_stream(spark: SparkSession, job: str, feed: str, output: str | None, c
     ``(month,avg)``, ...), ``"parquet"`` writes the typed update rows (the
     form a second query reads); either way exactly once per micro-batch, with
     the query's ``checkpoint``.  ``console=True`` prints the updates instead.
-    monthly-extremes and even-odd write one folder per log or route.
-    Returns the running query.
+    monthly-extremes and even-odd write one folder per log or route; leader
+    and trailer write Parquet rows per micro-batch (see
+    :func:`rivulet.streaming.start_leader_batches`).  Returns the running query.
     """
     from rivulet import streaming as st
 
+    if job in ("leader", "trailer") and not console:
+        # Spread each micro-batch of the log over tasks; output is Parquet
+        # rows (hit_id, site, clicks) per batch id.
+        log = spark.readStream.schema("hit_id long, site string, clicks long").parquet(feed)
+        return st.start_leader_batches(log, output, checkpoint, which=job, trigger=trigger)
     updates = stream_updates(spark, job, feed, size_ms)
     partition_by: tuple[str, ...] = ()
     if job == "monthly-extremes":

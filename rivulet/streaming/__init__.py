@@ -5,7 +5,8 @@ from rivulet.streaming.jobs import (append_end_of_input, as_tuples, distinct_use
                                     leader_stream, monthly_extremes_stream, monthly_mean_stream,
                                     monthly_totals_stream, name_counts_stream,
                                     pair_counts_stream, site_counts_stream, socket_stream,
-                                    start, table_stream, text_stream, window_sums_stream)
+                                    start, start_leader_batches, table_stream, text_stream,
+                                    window_sums_stream)
 from rivulet.streaming.running import Fold, running_stream
 
 __all__ = [
@@ -13,5 +14,6 @@ __all__ = [
     "distinct_users_stream", "even_odd_stream", "first_visits_stream",
     "leader_stream", "monthly_extremes_stream", "monthly_mean_stream", "monthly_totals_stream",
     "name_counts_stream", "pair_counts_stream", "site_counts_stream", "socket_stream", "start",
+    "start_leader_batches",
     "table_stream", "text_stream", "window_sums_stream",
 ]

@@ -199,6 +199,64 @@ def leader_stream(site_log: DataFrame, which: str = "leader") -> DataFrame:
     return r.select("hit_id", F.col("best_site").alias("site"), F.col("best").alias("clicks"))
 
 
+def start_leader_batches(site_log: DataFrame, output: str, checkpoint: str,
+                         which: str = "leader", trigger: str = "available_now",
+                         rows_per_block: int | None = None) -> StreamingQuery:
+    """Running leader (or trailer) over a streaming site count log, spread over tasks.
+
+    Each micro-batch of ``site_log`` (``hit_id, site, clicks``) is a batch
+    DataFrame inside ``foreachBatch``: the blocked running scan computes the
+    best entry so far within the batch, in parallel, and one carried row, the
+    answer after the previous batch, is merged in.  Output rows go to
+    ``output/batch_id=<n>`` and the carry to ``<checkpoint>/carry/batch_id=<n>``,
+    both overwritten when a batch is run again after a failure, so the result
+    is written exactly once.  Micro-batches must arrive in ``hit_id`` order.
+    """
+    from pyspark.errors import AnalysisException
+
+    from rivulet.operators.running import (DEFAULT_ROWS_PER_BLOCK, running, running_max,
+                                           running_min)
+
+    block = rows_per_block or DEFAULT_ROWS_PER_BLOCK
+    spark = site_log.sparkSession
+    carry_root = f"{checkpoint.rstrip('/')}/carry"
+    entry_ddl = "clicks long, at long, site string"
+
+    def entry(clicks, hit_id, site):
+        at = F.bitwise_not(hit_id) if which == "leader" else hit_id
+        return F.struct(clicks.alias("clicks"), at.alias("at"), site.alias("site"))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        prior = None
+        if batch_id > 0:
+            try:
+                prior = (spark.read.schema(entry_ddl)
+                         .parquet(f"{carry_root}/batch_id={batch_id - 1}").first())
+            except AnalysisException:
+                prior = None
+        value = entry(F.col("clicks"), F.col("hit_id"), F.col("site"))
+        agg = running_max("best", value) if which == "leader" else running_min("best", value)
+        led = running(batch.select("hit_id", "site", "clicks"), [], "hit_id", [agg],
+                      tiebreak=["clicks"], rows_per_block=block)
+        if prior is not None:
+            carried = F.struct(F.lit(prior["clicks"]).cast("long").alias("clicks"),
+                               F.lit(prior["at"]).cast("long").alias("at"),
+                               F.lit(prior["site"]).cast("string").alias("site"))
+            pick = F.greatest if which == "leader" else F.least
+            led = led.withColumn("best", pick(F.col("best"), carried))
+        out = led.select("hit_id", F.col("best.site").alias("site"),
+                         F.col("best.clicks").alias("clicks"))
+        out.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
+        final = (led.agg((F.max if which == "leader" else F.min)("best").alias("b"))
+                 .select("b.clicks", "b.at", "b.site"))
+        final.coalesce(1).write.mode("overwrite").parquet(f"{carry_root}/batch_id={batch_id}")
+
+    w = site_log.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
+    w = w.trigger(availableNow=True) if trigger == "available_now" else \
+        w.trigger(processingTime=trigger)
+    return w.start()
+
+
 # --- stateless and windowed ------------------------------------------------------
 
 def even_odd_stream(lines: DataFrame) -> DataFrame:

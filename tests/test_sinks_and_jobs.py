@@ -144,4 +144,7 @@ def test_stream_command_chains_two_queries(spark, tmp_path):
                      "--checkpoint", str(tmp_path / "c1"), "--output-format", "parquet"]) == 0
     assert cli_main(["stream", "leader", "--feed", log, "--output", leader,
                      "--checkpoint", str(tmp_path / "c2")]) == 0
-    assert _lines(leader) == ["(a.com,1)", "(a.com,1)", "(b.com,2)", "(b.com,3)", "(b.com,3)"]
+    got = sorted((r["hit_id"], r["site"], r["clicks"])
+                 for r in spark.read.parquet(leader).collect())
+    assert [(s, c) for _, s, c in got] == [("a.com", 1), ("a.com", 1), ("b.com", 2),
+                                          ("b.com", 3), ("b.com", 3)]

@@ -161,3 +161,28 @@ def test_window_stream_flushes_at_end_of_input(spark, tmp_path):
     _run(st.window_sums_stream(st.table_stream(spark, feed, "ticks")), out, ckpt)
     after = {r["first_ms"]: r["total"] for r in spark.read.parquet(out).collect()}
     assert after == {0: 100, 5000: 100, 10000: 50}
+
+
+@pytest.mark.parametrize("which", ["leader", "trailer"])
+def test_leader_batches_equal_batch_with_restart(spark, sf, tmp_path, which):
+    feed = tmp_path / "feed"
+    _feed(spark, sf, "site_hits", feed, 3, only={0, 1})
+    log, lead = str(tmp_path / "log"), str(tmp_path / "lead")
+
+    def run_both():
+        _run(st.site_counts_stream(st.table_stream(spark, str(feed), "site_hits")), log,
+             str(tmp_path / "log-ckpt"))
+        log_stream = spark.readStream.schema("hit_id long, site string, clicks long").parquet(log)
+        q = st.start_leader_batches(log_stream, lead, str(tmp_path / "lead-ckpt"), which,
+                                    rows_per_block=700)
+        q.awaitTermination()
+        assert q.exception() is None
+
+    run_both()
+    _feed(spark, sf, "site_hits", feed, 3, only={2})
+    run_both()
+    hits = read_table(spark, sf, "site_hits")
+    expected = (clicks.most_clicked_running(hits) if which == "leader"
+                else clicks.least_clicked_running(hits))
+    got = spark.read.parquet(lead).select("hit_id", "site", "clicks")
+    assert_same_rows(got.toPandas(), expected.toPandas())
