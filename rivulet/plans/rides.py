@@ -70,7 +70,10 @@ def passengers_by(rides: DataFrame, key: str, rides_name: str = "rides") -> Data
 
 
 def top_by_passengers(rides: DataFrame, key: str) -> DataFrame:
-    """``(key, passengers)``: the key with most passengers (not most rides); smallest key on ties."""
+    """``(key, passengers)``: the key with most passengers (not most rides).
+
+    The smallest key wins ties.
+    """
     return top_one(passengers_by(rides, key), "passengers", [key]).select(key, "passengers")
 
 

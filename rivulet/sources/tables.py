@@ -114,7 +114,10 @@ def sequence(spark: SparkSession, first: int, last: int, name: str = "value",
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Header-less comma-separated file with a fixed schema; a row that does not fit fails the read."""
+    """Header-less comma-separated file with a fixed schema.
+
+    A row that does not fit the schema fails the read; quotes are not special.
+    """
     return (spark.read.schema(schema)
             .option("header", "false")
             .option("quote", "")

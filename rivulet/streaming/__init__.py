@@ -1,8 +1,9 @@
 """Structured Streaming forms of the jobs: stateful running logs, windows and sinks."""
 
-from rivulet.streaming.jobs import (append_end_of_input, as_tuples, distinct_users_from_visits_stream,
-                                    distinct_users_stream, even_odd_stream, first_visits_stream,
-                                    leader_stream, monthly_extremes_stream, monthly_mean_stream,
+from rivulet.streaming.jobs import (append_end_of_input, as_tuples,
+                                    distinct_users_from_visits_stream, distinct_users_stream,
+                                    even_odd_stream, first_visits_stream, leader_stream,
+                                    monthly_extremes_stream, monthly_mean_stream,
                                     monthly_totals_stream, name_counts_stream,
                                     pair_counts_stream, site_counts_stream, socket_stream,
                                     start, start_leader_batches, table_stream, text_stream,
@@ -10,10 +11,10 @@ from rivulet.streaming.jobs import (append_end_of_input, as_tuples, distinct_use
 from rivulet.streaming.running import Fold, running_stream
 
 __all__ = [
-    "Fold", "running_stream", "append_end_of_input", "as_tuples", "distinct_users_from_visits_stream",
-    "distinct_users_stream", "even_odd_stream", "first_visits_stream",
-    "leader_stream", "monthly_extremes_stream", "monthly_mean_stream", "monthly_totals_stream",
-    "name_counts_stream", "pair_counts_stream", "site_counts_stream", "socket_stream", "start",
-    "start_leader_batches",
-    "table_stream", "text_stream", "window_sums_stream",
+    "Fold", "running_stream", "append_end_of_input", "as_tuples",
+    "distinct_users_from_visits_stream", "distinct_users_stream", "even_odd_stream",
+    "first_visits_stream", "leader_stream", "monthly_extremes_stream", "monthly_mean_stream",
+    "monthly_totals_stream", "name_counts_stream", "pair_counts_stream", "site_counts_stream",
+    "socket_stream", "start", "start_leader_batches", "table_stream", "text_stream",
+    "window_sums_stream",
 ]
