@@ -69,19 +69,25 @@ def run_cab_ride_report(spark: SparkSession, input_path: str, top_path: str, pic
     """Write the top destination, mean per pickup and mean per driver as comma-separated lines.
 
     Lines left out are written with their ``line_id`` and reason when
-    ``rejected_path`` is given.  The typed rides are computed once.
+    ``rejected_path`` is given.  All three outputs come from one scan.
     """
     lines = read_input(spark, input_path, "ride_lines", fmt)
-    typed = rides.typed_rides(lines)
+    report = rides.ride_report(rides.typed_rides(lines))
+
+    def part(name):
+        return lambda r: r.filter(F.col("report") == name)
+
     outputs = {
-        "top": lambda t: write_delimited(rides.top_by_passengers(t, "destination"), top_path,
-                                         ["destination", "passengers"], mode=mode),
-        "pickup": lambda t: write_delimited(rides.mean_passengers(t, "pickup"), pickup_path,
-                                            ["pickup", "mean"], mode=mode),
-        "driver": lambda t: write_delimited(rides.mean_passengers(t, "driver"), driver_path,
-                                            ["driver", "mean"], mode=mode),
+        "top": lambda r: write_delimited(part("top_destination")(r), top_path,
+                                         ["name", "total"], mode=mode),
+        "pickup": lambda r: write_delimited(part("pickup_mean")(r), pickup_path,
+                                            ["name", "mean"], mode=mode),
+        "driver": lambda r: write_delimited(part("driver_mean")(r), driver_path,
+                                            ["name", "mean"], mode=mode),
     }
-    fan_out(typed, outputs)
+    # The report is one scan of the input and has a row per zone or driver:
+    # it is computed once and kept while the three outputs are written.
+    fan_out(report, outputs)
     if rejected_path:
         write_delimited(rides.rejected(lines), rejected_path, ["line_id", "reason", "value"],
                         mode=mode)
