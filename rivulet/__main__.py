@@ -50,8 +50,7 @@ def _parser() -> argparse.ArgumentParser:
 
     s = sub.add_parser("profit-extremes", help="running profit min/max logs per month")
     s.add_argument("--input", required=True)
-    for name in ("min", "min-by", "max", "max-by"):
-        s.add_argument(f"--{name}", required=True)
+    s.add_argument("--output", required=True, help="folder for the four logs")
 
     s = sub.add_parser("monthly-mean", help="running mean profit per month")
     s.add_argument("--input", required=True)
@@ -105,7 +104,7 @@ def main(argv: list[str] | None = None) -> int:
         jobs.run_cab_ride_report(spark, a.input, a.top, a.pickup, a.driver, a.rejected,
                                  fmt=a.format)
     elif a.job == "profit-extremes":
-        jobs.run_profit_extremes(spark, a.input, a.min, a.min_by, a.max, a.max_by)
+        jobs.run_profit_extremes(spark, a.input, a.output)
     elif a.job == "monthly-mean":
         jobs.run_monthly_mean(spark, a.input, a.output)
     elif a.job == "clickstream":

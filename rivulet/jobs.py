@@ -100,19 +100,19 @@ def run_rides_typed(spark: SparkSession, input_path: str, output_path: str,
                 output_path, mode=mode)
 
 
-def run_profit_extremes(spark: SparkSession, input_path: str, min_path: str, min_by_path: str,
-                        max_path: str, max_by_path: str, mode: str = DEFAULT_MODE) -> None:
-    """Write the four running extreme logs as ``(month,category,product,profit,1)`` tuples."""
+def run_profit_extremes(spark: SparkSession, input_path: str, output_path: str,
+                        mode: str = DEFAULT_MODE) -> None:
+    """Write the four running extreme logs as ``(month,category,product,profit,1)`` tuples.
+
+    One pass writes ``output_path/output=min``, ``output=min_by``,
+    ``output=max`` and ``output=max_by``: the logs are computed once, with
+    nothing cached.
+    """
     tx = read_input(spark, input_path, "transactions")
     logs = profits.running_extremes(tx)
-    paths = {"min": min_path, "min_by": min_by_path, "max": max_path, "max_by": max_by_path}
-    tuple_cols = ["month", "category", "product", "profit", F.lit(1)]
-
-    def writer(kind, path):
-        return lambda d: write_tuples(d.filter(F.col("output") == kind), path, tuple_cols,
-                                      mode=mode)
-
-    fan_out(logs, {k: writer(k, p) for k, p in paths.items()})
+    lines = logs.select("output", tuple_text("month", "category", "product", "profit",
+                                             F.lit(1)).alias("value"))
+    lines.write.mode(mode).partitionBy("output").option("lineSep", "\n").text(output_path)
 
 
 def run_monthly_mean(spark: SparkSession, input_path: str, output_path: str,

@@ -148,3 +148,17 @@ def test_stream_command_chains_two_queries(spark, tmp_path):
                  for r in spark.read.parquet(leader).collect())
     assert [(s, c) for _, s, c in got] == [("a.com", 1), ("a.com", 1), ("b.com", 2),
                                           ("b.com", 3), ("b.com", 3)]
+
+
+def test_profit_extremes_logs(spark, tmp_path):
+    src = str(tmp_path / "tx")
+    spark.createDataFrame([(1, None, "June", "c5", "Bat", 12), (2, None, "June", "c4", "Pen", 10),
+                           (3, None, "June", None, "Cup", 38)],
+                          "seq long, day string, month string, category string, "
+                          "product string, profit int").write.parquet(src)
+    out = str(tmp_path / "logs")
+    assert cli_main(["profit-extremes", "--input", src, "--output", out]) == 0
+    assert _lines(os.path.join(out, "output=min")) == [
+        "(June,c5,Bat,10,1)", "(June,c5,Bat,10,1)", "(June,c5,Bat,12,1)"]
+    assert _lines(os.path.join(out, "output=max_by")) == [
+        "(June,c5,Bat,12,1)", "(June,c5,Bat,12,1)", "(June,null,Cup,38,1)"]
