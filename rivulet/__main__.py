@@ -90,6 +90,8 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--output-format", default="text", choices=["text", "parquet"],
                    help="tuple text, or typed Parquet rows for a second query to read")
     s.add_argument("--size-ms", type=int, default=5_000, help="window size for tick-windows")
+    s.add_argument("--text", action="store_true",
+                   help="the feed holds raw text lines (name-counts, tick-windows)")
     return p
 
 
@@ -118,7 +120,8 @@ def main(argv: list[str] | None = None) -> int:
     elif a.job == "stream":
         query = jobs.start_stream(spark, a.name, a.feed, a.output, a.checkpoint,
                                   trigger=a.trigger, console=a.console,
-                                  output_format=a.output_format, size_ms=a.size_ms)
+                                  output_format=a.output_format, size_ms=a.size_ms,
+                                  text=a.text)
         query.awaitTermination()
     return 0
 

@@ -195,9 +195,12 @@ _STREAM_TUPLES = {
 
 
 def stream_updates(spark: SparkSession, job: str, feed: str,
-                   size_ms: int = ticks.FIVE_SECONDS_MS) -> DataFrame:
+                   size_ms: int = ticks.FIVE_SECONDS_MS, text: bool = False) -> DataFrame:
     """The streaming DataFrame of one job's typed update rows, reading ``feed``.
 
+    ``text=True`` reads raw text lines instead of Parquet tables (name-counts:
+    one name per line; tick-windows: ``ms,value`` lines).
+
     ``leader`` and ``trailer`` read the Parquet output of ``site-counts``, and
     ``distinct-users-from-visits`` that of ``first-visits`` (each is a second
     query over the first one's log).
@@ -211,6 +214,12 @@ def stream_updates(spark: SparkSession, job: str, feed: str,
         # Whole micro-batches of the first query per trigger keep its log in order.
         return spark.readStream.schema(ddl).parquet(feed)
 
+    if text and job == "name-counts":
+        return st.text_name_counts_stream(st.text_stream(spark, feed))
+    if text and job == "tick-windows":
+        return st.window_sums_stream(st.text_ticks(st.text_stream(spark, feed)), size_ms)
+    if text:
+        raise ValueError("raw text feeds are read by name-counts and tick-windows")
     if job == "name-counts":
         return st.name_counts_stream(feed_of("name_lines"))
     if job == "monthly-mean":
@@ -242,7 +251,8 @@ def stream_updates(spark: SparkSession, job: str, feed: str,
 
 def start_stream(spark: SparkSession, job: str, feed: str, output: str | None, checkpoint: str,
                  trigger: str = "available_now", console: bool = False,
-                 output_format: str = "text", size_ms: int = ticks.FIVE_SECONDS_MS):
+                 output_format: str = "text", size_ms: int = ticks.FIVE_SECONDS_MS,
+                 text: bool = False):
     """Start one streaming job over the Parquet files arriving in ``feed``.
 
     ``output_format="text"`` writes each update as tuple text (``(name,count)``,
@@ -260,7 +270,7 @@ def start_stream(spark: SparkSession, job: str, feed: str, output: str | None, c
         # rows (hit_id, site, clicks) per batch id.
         log = spark.readStream.schema("hit_id long, site string, clicks long").parquet(feed)
         return st.start_leader_batches(log, output, checkpoint, which=job, trigger=trigger)
-    updates = stream_updates(spark, job, feed, size_ms)
+    updates = stream_updates(spark, job, feed, size_ms, text)
     partition_by: tuple[str, ...] = ()
     if job == "monthly-extremes":
         partition_by = ("output",)

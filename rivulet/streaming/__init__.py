@@ -6,7 +6,8 @@ from rivulet.streaming.jobs import (append_end_of_input, as_tuples,
                                     monthly_extremes_stream, monthly_mean_stream,
                                     monthly_totals_stream, name_counts_stream,
                                     pair_counts_stream, site_counts_stream, socket_stream,
-                                    start, start_leader_batches, table_stream, text_stream,
+                                    start, start_leader_batches, table_stream,
+                                    text_name_counts_stream, text_stream, text_ticks,
                                     window_sums_stream)
 from rivulet.streaming.running import Fold, running_stream
 
@@ -15,6 +16,6 @@ __all__ = [
     "distinct_users_from_visits_stream", "distinct_users_stream", "even_odd_stream",
     "first_visits_stream", "leader_stream", "monthly_extremes_stream", "monthly_mean_stream",
     "monthly_totals_stream", "name_counts_stream", "pair_counts_stream", "site_counts_stream",
-    "socket_stream", "start", "start_leader_batches", "table_stream", "text_stream",
-    "window_sums_stream",
+    "socket_stream", "start", "start_leader_batches", "table_stream",
+    "text_name_counts_stream", "text_stream", "text_ticks", "window_sums_stream",
 ]

@@ -136,6 +136,27 @@ def name_counts_stream(lines: DataFrame, prefix: str = "N") -> DataFrame:
                           ["line_id", "name"], "line_id long, name string, count long")
 
 
+def text_name_counts_stream(lines: DataFrame, prefix: str = "N") -> DataFrame:
+    """``(name, count)``: running name counts over raw text lines (``value``).
+
+    Raw lines carry no line number, so among equal names within a micro-batch
+    which line gets which count is arbitrary; the updates, as a multiset, are
+    the same as with line order.
+    """
+    kept = (lines.select(strip_one_trailing_cr("value").alias("name"),
+                         F.lit(0).cast("long").alias("arrival"))
+            .filter(F.col("name").startswith(prefix)))
+    return running_stream(kept, ["name"], "arrival", [Fold("count", "count")], ["name"],
+                          "name string, count long")
+
+
+def text_ticks(lines: DataFrame, sep: str = ",") -> DataFrame:
+    """``(ms, value)`` from raw ``ms,value`` lines; a malformed line fails the query."""
+    from rivulet.functions.parse import parse_fields
+
+    return parse_fields(lines, [("ms", 0, "bigint"), ("value", 1, "bigint")], sep=sep)
+
+
 def site_counts_stream(hits: DataFrame, name: str = "clicks") -> DataFrame:
     """``(hit_id, site, <name>)``: running clicks per site, one update per hit."""
     return running_stream(hits, ["site"], "hit_id", [Fold(name, "count")], ["hit_id", "site"],
@@ -280,13 +301,16 @@ def window_sums_stream(ticks: DataFrame, size_ms: int = 5_000,
 
     Each window is emitted once, in ``append`` mode, after the watermark
     passes its end; rows for windows already closed are dropped as late.
-    The watermark advances between micro-batches.
+    The watermark advances between micro-batches.  ``first_ms`` is the time
+    of the window's earliest-arrived row when the input has a ``seq`` column,
+    else its smallest time (the same on a feed whose times ascend).
     """
     ts = F.timestamp_millis(F.col("ms"))
+    first = (F.min_by("ms", "seq") if "seq" in ticks.columns else F.min("ms"))
     return (ticks.withColumn("ts", ts)
             .withWatermark("ts", delay)
             .groupBy(F.window("ts", f"{size_ms} milliseconds"))
-            .agg(F.min_by("ms", "seq").alias("first_ms"),
+            .agg(first.alias("first_ms"),
                  F.sum("value").alias("total"))
             .select(F.col("window.start").alias("window_start"),
                     F.col("window.end").alias("window_end"), "first_ms", "total"))

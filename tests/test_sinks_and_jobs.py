@@ -162,3 +162,20 @@ def test_profit_extremes_logs(spark, tmp_path):
         "(June,c5,Bat,10,1)", "(June,c5,Bat,10,1)", "(June,c5,Bat,12,1)"]
     assert _lines(os.path.join(out, "output=max_by")) == [
         "(June,c5,Bat,12,1)", "(June,c5,Bat,12,1)", "(June,null,Cup,38,1)"]
+
+
+def test_stream_command_reads_raw_text(spark, tmp_path):
+    names_feed = tmp_path / "names"
+    names_feed.mkdir()
+    _write(names_feed / "a.txt", "Noman\r\nJoyce\r\nNoman\r\nnora\r\n")
+    out = str(tmp_path / "counts")
+    assert cli_main(["stream", "name-counts", "--text", "--feed", str(names_feed), "--output",
+                     out, "--checkpoint", str(tmp_path / "c1")]) == 0
+    assert _lines(out) == ["(Noman,1)", "(Noman,2)"]
+    ticks_feed = tmp_path / "ticks"
+    ticks_feed.mkdir()
+    _write(ticks_feed / "a.txt", "".join(f"{50 * i},1\n" for i in range(250)))
+    win = str(tmp_path / "win")
+    assert cli_main(["stream", "tick-windows", "--text", "--feed", str(ticks_feed), "--output",
+                     win, "--checkpoint", str(tmp_path / "c2")]) == 0
+    assert _lines(win) == ["(0,100)", "(5000,100)"]
