@@ -139,6 +139,13 @@ def _fold_batch(pdf: pd.DataFrame, folds: Sequence[Fold], st: dict,
     return out
 
 
+def _ascending(pdf: pd.DataFrame, order: Sequence[str]) -> bool:
+    """True when rows already follow ``order`` (a cheap check before sorting)."""
+    if len(order) == 1:
+        return bool(pdf[order[0]].is_monotonic_increasing)
+    return False
+
+
 def running_stream(stream: DataFrame, keys: Sequence[str], order: str | Sequence[str],
                    folds: Sequence[Fold], carry: Sequence[str],
                    output_schema: T.StructType | str) -> DataFrame:
@@ -160,15 +167,16 @@ def running_stream(stream: DataFrame, keys: Sequence[str], order: str | Sequence
     out_names = schema.fieldNames()
 
     def fold(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState):
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        pdf = pdf.sort_values(order, kind="mergesort", ignore_index=True)
+        chunks = list(pdfs)
+        pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+        if len(pdf) > 1 and not _ascending(pdf, order):
+            pdf = pdf.sort_values(order, kind="mergesort", ignore_index=True)
         st = json.loads(state.get[0]) if state.exists else {}
         values = _fold_batch(pdf, folds, st, order)
         state.update((json.dumps(st),))
-        res = pd.DataFrame({c: pdf[c] for c in carry})
-        for name, col in values.items():
-            res[name] = col
-        yield res[out_names]
+        columns = {c: pdf[c].to_numpy() for c in carry}
+        columns.update(values)
+        yield pd.DataFrame({name: columns[name] for name in out_names})
 
     return (stream.select(*needed).groupBy(*keys)
             .applyInPandasWithState(fold, schema, "state STRING", "append",
