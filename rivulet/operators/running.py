@@ -221,7 +221,7 @@ def _frame(order: str, tiebreak: Sequence[str], frame: str):
 def running(df: DataFrame, keys: Sequence[str], order: str, aggs: Sequence[RunningAgg],
             frame: str = "rows", tiebreak: Sequence[str] = (),
             rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-            bounds: DataFrame | None = None) -> DataFrame:
+            bounds: DataFrame | None = None, cut: BlockCut | None = None) -> DataFrame:
     """Add running aggregates to every row of ``df``, per ``keys``, in ``order``.
 
     ``frame`` decides which rows count as "so far":
@@ -235,7 +235,8 @@ def running(df: DataFrame, keys: Sequence[str], order: str, aggs: Sequence[Runni
     ``keys`` may be empty for one running value over the whole input.  Keys
     may be null; a null key is a group of its own.  ``order`` must be an
     integral column; ``bounds`` optionally supplies the order values that fix
-    the block ranges (defaults to ``df``).
+    the block ranges (defaults to ``df``), or ``cut`` gives ranges already
+    computed by :func:`block_cut` (to share them between scans of one input).
     """
     keys = list(keys)
     names = [a.name for a in aggs]
@@ -243,7 +244,8 @@ def running(df: DataFrame, keys: Sequence[str], order: str, aggs: Sequence[Runni
     if clash:
         raise ValueError(f"output columns already exist: {sorted(clash)}")
 
-    cut = block_cut(order, bounds if bounds is not None else df, rows_per_block)
+    if cut is None:
+        cut = block_cut(order, bounds if bounds is not None else df, rows_per_block)
     if cut is None or cut.blocks <= 1:
         # Everything fits in one block: one window per key is bounded by
         # rows_per_block rows, and needs no summary or join.

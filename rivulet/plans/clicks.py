@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators.aggregates import count_by, top_one
-from rivulet.operators.running import (DEFAULT_ROWS_PER_BLOCK, running, running_count,
-                                       block_cut, running_max, running_min, running_sum,
-                                       with_block)
+from rivulet.operators.running import (DEFAULT_ROWS_PER_BLOCK, BlockCut, block_cut,
+                                       running, running_count, running_max, running_min,
+                                       running_sum, with_block)
 from rivulet.sources.tables import read_table
 
 # Relative standard deviation of the distinct-user sketch.  HyperLogLog++ at
@@ -109,11 +109,11 @@ def site_running_counts(hits: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_
                    [running_count(name)], rows_per_block=rows_per_block)
 
 
-def pair_running_counts(hits: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK
-                        ) -> DataFrame:
+def pair_running_counts(hits: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                        cut: BlockCut | None = None) -> DataFrame:
     """``(hit_id, site, user_id, clicks)``: clicks of the hit's (site, user) pair so far."""
     return running(hits.select("hit_id", "site", "user_id"), ["site", "user_id"], "hit_id",
-                   [running_count("clicks")], rows_per_block=rows_per_block)
+                   [running_count("clicks")], rows_per_block=rows_per_block, cut=cut)
 
 
 def site_update_counts(hits: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK
@@ -173,8 +173,8 @@ def leader_log(site_log: DataFrame, bounds: DataFrame, which: str,
                    rows_per_block=rows_per_block, bounds=bounds)
 
 
-def site_log_with_leader(hits: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK
-                         ) -> DataFrame:
+def site_log_with_leader(hits: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                         cut: BlockCut | None = None) -> DataFrame:
     """``(hit_id, site, clicks, leader)``: the per-site count log and the running leader.
 
     ``leader`` is a struct ``(clicks, at, site)`` of the best log entry so far:
@@ -193,7 +193,8 @@ def site_log_with_leader(hits: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER
         return F.struct(clicks.alias("clicks"), F.bitwise_not(hit_id).alias("at"),
                         site.alias("site"))
 
-    cut = block_cut("hit_id", hits.select("hit_id"), rows_per_block)
+    if cut is None:
+        cut = block_cut("hit_id", hits.select("hit_id"), rows_per_block)
     if cut is None or cut.blocks <= 1:
         # One block: plain windows, bounded by rows_per_block rows.
         log_w = Window.partitionBy("site").orderBy("hit_id") \
@@ -276,9 +277,10 @@ def clickstream_logs(hits: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLO
     hit's site with count 1).  The site log and the leader come from one
     pass (:func:`site_log_with_leader`).
     """
-    pair = pair_running_counts(hits, rows_per_block).select(
+    cut = block_cut("hit_id", hits.select("hit_id"), rows_per_block)
+    pair = pair_running_counts(hits, rows_per_block, cut).select(
         F.lit("pair").alias("output"), "hit_id", "site", "user_id", "clicks")
-    led = site_log_with_leader(hits, rows_per_block)
+    led = site_log_with_leader(hits, rows_per_block, cut)
     first_site = hits.select(F.min_by("site", "hit_id")).scalar()
     entries = F.array(
         F.struct(F.lit("site").alias("output"), F.col("site").alias("site"),
