@@ -97,6 +97,31 @@ def duplicate_deliveries(hits: DataFrame) -> DataFrame:
             .withColumn("copies", F.col("deliveries") - F.col("hits")))
 
 
+# Window length for the click lateness audit.
+LATE_HIT_WINDOW_MS = 300_000
+
+
+def late_hit_rows(hits: DataFrame, size_ms: int = LATE_HIT_WINDOW_MS,
+                  rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """``(hit_id, site, seen_at, window_start, seen_ms)`` for hits that arrive late.
+
+    The same rule as for timed values: with event time ``seen_at`` in
+    tumbling windows of ``size_ms``, a hit is late when a hit delivered
+    before it (smaller ``hit_id``) was already seen at or beyond the end of
+    its window.  Hits without ``seen_at`` are left out; both copies of a
+    twice-delivered hit are kept, and one copy never makes the other late.
+    """
+    from rivulet.operators.windows import mark_late
+
+    timed = (hits.filter(F.col("seen_at").isNotNull())
+             .select("hit_id", "site", "seen_at",
+                     F.unix_millis("seen_at").alias("ms")))
+    marked = mark_late(timed, "hit_id", "ms", size_ms, rows_per_block=rows_per_block)
+    return marked.filter("late").select(
+        "hit_id", "site", "seen_at",
+        F.timestamp_millis("window_start_ms").alias("window_start"), "seen_ms")
+
+
 # --- running logs --------------------------------------------------------------
 
 def site_running_counts(hits: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
@@ -331,6 +356,10 @@ def duplicate_hit_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     return duplicate_deliveries(_hits(spark, base_dir))
 
 
+def late_hits(spark: SparkSession, base_dir: str) -> DataFrame:
+    return late_hit_rows(_hits(spark, base_dir))
+
+
 def site_click_totals_running(spark: SparkSession, base_dir: str) -> DataFrame:
     return site_running_counts(_hits(spark, base_dir))
 
@@ -385,6 +414,19 @@ SELECT site, CAST(count(DISTINCT hit_id) AS BIGINT) AS hits,
 FROM site_hits GROUP BY site
 """
 
+LATE_HITS_SQL = """
+WITH timed AS (
+  SELECT hit_id, site, seen_at, epoch_ms(seen_at) AS ms FROM site_hits
+  WHERE seen_at IS NOT NULL),
+seen AS (
+  SELECT hit_id, site, seen_at, ms, ms - (ms % 300000 + 300000) % 300000 AS ws,
+         max(ms) OVER (ORDER BY hit_id RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           AS seen_ms
+  FROM timed)
+SELECT hit_id, site, seen_at, make_timestamp(ws * 1000) AS window_start, seen_ms
+FROM seen WHERE seen_ms >= ws + 300000
+"""
+
 MOST_CLICKED_SITE_SQL = """
 WITH log AS (
   SELECT hit_id, site,

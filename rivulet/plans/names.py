@@ -40,6 +40,18 @@ def count_names(lines: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     return count_by(kept_names(lines, prefix), ["name"], "count")
 
 
+def count_names_by_source(lines: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """``(source, name, count, crlf)``: kept lines per file and name, and how many ended in CR.
+
+    Files written with CRLF endings show up with ``crlf == count``; one name
+    dominating a file shows up as a large count.
+    """
+    kept = kept_names(lines, prefix, keep=("source", "value"))
+    return kept.groupBy("source", "name").agg(
+        F.count(F.lit(1)).alias("count"),
+        F.sum(F.when(F.col("value").endswith("\r"), 1).otherwise(0)).cast("long").alias("crlf"))
+
+
 def top_name(lines: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """``(name, count)``: the most frequent name; smallest name by code point on ties."""
     return top_one(count_names(lines, prefix), "count", ["name"])
@@ -57,6 +69,10 @@ def name_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return count_names(read_table(spark, base_dir, "name_lines"))
 
 
+def name_count_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    return count_names_by_source(read_table(spark, base_dir, "name_lines"))
+
+
 def most_frequent_name(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_name(read_table(spark, base_dir, "name_lines"))
 
@@ -80,6 +96,16 @@ SELECT name, CAST(count(*) AS BIGINT) AS count FROM kept
 WHERE left(name, 1) = 'N' GROUP BY name
 """
 
+NAME_COUNT_BY_SOURCE_SQL = """
+SELECT source,
+       CASE WHEN suffix(value, chr(13)) THEN left(value, length(value) - 1)
+            ELSE value END AS name,
+       CAST(count(*) AS BIGINT) AS count,
+       CAST(sum(CASE WHEN suffix(value, chr(13)) THEN 1 ELSE 0 END) AS BIGINT) AS crlf
+FROM name_lines WHERE left(value, 1) = 'N'
+GROUP BY 1, 2
+"""
+
 MOST_FREQUENT_NAME_SQL = f"""
 WITH {_KEPT}
 SELECT name, CAST(count(*) AS BIGINT) AS count FROM kept
