@@ -21,9 +21,9 @@ from rivulet.operators.running import (DEFAULT_ROWS_PER_BLOCK, BlockCut, block_c
                                        running_sum, with_block)
 from rivulet.sources.tables import read_table
 
-# Relative standard deviation of the distinct-user sketch.  HyperLogLog++ at
-# 1% keeps estimates well inside a 5% error (five standard deviations).
-APPROX_RSD = 0.01
+# Size of the distinct-user sketch: 2^14 HyperLogLog buckets, a relative
+# standard error of about 0.8%, so a 5% error is six standard errors away.
+SKETCH_LG_K = 14
 
 _BLK = "__blk"
 
@@ -61,10 +61,16 @@ def distinct_users(hits: DataFrame) -> DataFrame:
     return pairs.groupBy("site").agg(F.count(F.lit(1)).alias("users"))
 
 
-def distinct_users_estimate(hits: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """``(site, users)``: HyperLogLog++ estimate per site, one sketch per site merged map-side."""
-    return hits.groupBy("site").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("users"))
+def distinct_users_estimate(hits: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """``(site, users)``: estimated distinct users per site from a HyperLogLog sketch.
+
+    One sketch per site is built in each task and merged after the shuffle,
+    so only sketches move.  The sketch stays an exact list of values while a
+    site has few users and grows to at most 2^lg_k small buckets, so small
+    sites cost little memory and get exact answers.
+    """
+    sketch = F.hll_sketch_agg("user_id", lg_k)
+    return hits.groupBy("site").agg(F.hll_sketch_estimate(sketch).cast("double").alias("users"))
 
 
 def most_clicked(hits: DataFrame) -> DataFrame:

@@ -45,3 +45,15 @@ def test_job_matches_sql(spark, data_root, folder, mod, name):
     got = getattr(mod, name)(spark, base).toPandas()
     expected = duck(base).execute(getattr(mod, name.upper() + "_SQL")).df()
     assert_same_rows(got, expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_distinct_user_estimates_within_bound(spark, data_root, folder):
+    # Every estimate within 5% of the exact count, or within 1.
+    base = os.path.join(data_root, folder)
+    est = clicks.site_distinct_users_approx(spark, base).toPandas()
+    exact = duck(base).execute(clicks.SITE_DISTINCT_USERS_SQL).df()
+    merged = est.merge(exact, on="site", how="outer", suffixes=("_est", ""))
+    assert merged["users_est"].notna().all() and merged["users"].notna().all()
+    err = (merged["users_est"] - merged["users"]).abs()
+    assert ((err <= 1) | (err <= 0.05 * merged["users"])).all()
