@@ -7,4 +7,4 @@ monthly profit logs, clickstream analytics, even/odd routing, steps-to-ten
 iteration and tick window sums.  Every job is a Spark plan; Python only builds it.
 """
 
-__all__ = ["session", "operators", "sources", "sinks", "functions", "plans", "streaming"]
+__all__ = ["session", "operators", "sources", "sinks", "functions", "plans", "streaming", "jobs"]
