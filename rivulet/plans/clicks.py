@@ -198,6 +198,8 @@ def leader_log(site_log: DataFrame, bounds: DataFrame, which: str,
     ``site_log`` is ``(hit_id, site, clicks)``; entries are in ``hit_id``
     order, and the two entries of a twice-delivered hit in count order.
     """
+    if which not in ("leader", "trailer"):
+        raise ValueError("which must be 'leader' or 'trailer'")
     leader, trailer = _leader_aggs()
     agg = leader if which == "leader" else trailer
     return running(site_log, [], "hit_id", [agg], tiebreak=["clicks"],

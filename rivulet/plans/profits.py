@@ -22,6 +22,9 @@ from rivulet.operators.running import (DEFAULT_ROWS_PER_BLOCK, running, running_
 from rivulet.sources.tables import read_table
 
 PAYLOAD = ("category", "product")
+# The four running extreme logs: min and max keep the month's first line's
+# fields, min_by and max_by emit the whole lowest or highest line.
+EXTREME_KINDS = ("min", "max", "min_by", "max_by")
 
 
 def _sales(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -91,6 +94,8 @@ def running_extreme(tx: DataFrame, kind: str,
     ``min_by``/``max_by`` emit the whole lowest/highest line so far, the
     earliest one on equal profit.
     """
+    if kind not in EXTREME_KINDS:
+        raise ValueError(f"kind must be one of {EXTREME_KINDS}")
     r = _extremes(tx, {kind}, rows_per_block)
     cat, prod, profit = _shape(r, kind)
     return r.select("seq", "month", cat.alias("category"), prod.alias("product"),
@@ -99,7 +104,7 @@ def running_extreme(tx: DataFrame, kind: str,
 
 def running_extremes(tx: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """All four extreme logs from one running pass, tagged by ``output``."""
-    kinds = ["min", "max", "min_by", "max_by"]
+    kinds = list(EXTREME_KINDS)
     r = _extremes(tx, set(kinds), rows_per_block)
     logs = []
     for kind in kinds:

@@ -212,6 +212,8 @@ def leader_stream(site_log: DataFrame, which: str = "leader") -> DataFrame:
     each micro-batch of the log is folded in one task; its state is one row.
     Read the log with whole micro-batches per trigger so entries stay in order.
     """
+    if which not in ("leader", "trailer"):
+        raise ValueError("which must be 'leader' or 'trailer'")
     kind = "max_row" if which == "leader" else "min_row"
     keyed = site_log.withColumn("__all", F.lit(0))
     r = running_stream(keyed, ["__all"], ["hit_id", "clicks"],
@@ -238,6 +240,8 @@ def start_leader_batches(site_log: DataFrame, output: str, checkpoint: str,
     from rivulet.operators.running import (DEFAULT_ROWS_PER_BLOCK, running, running_max,
                                            running_min)
 
+    if which not in ("leader", "trailer"):
+        raise ValueError("which must be 'leader' or 'trailer'")
     block = rows_per_block or DEFAULT_ROWS_PER_BLOCK
     spark = site_log.sparkSession
     carry_root = f"{checkpoint.rstrip('/')}/carry"

@@ -310,3 +310,10 @@ def test_empty_inputs(spark):
     assert clicks.most_clicked_running(h).count() == 0
     assert clicks.least_clicked_running(h).count() == 0
     assert clicks.most_clicked(h).count() == 0
+
+
+def test_unknown_options_are_rejected(spark):
+    with pytest.raises(ValueError):
+        profits.running_extreme(_sales(spark), "median")
+    with pytest.raises(ValueError):
+        clicks.leader_log(_hits(spark), _hits(spark).select("hit_id"), "middle")
