@@ -179,3 +179,35 @@ def test_stream_command_reads_raw_text(spark, tmp_path):
     assert cli_main(["stream", "tick-windows", "--text", "--feed", str(ticks_feed), "--output",
                      win, "--checkpoint", str(tmp_path / "c2")]) == 0
     assert _lines(win) == ["(0,100)", "(5000,100)"]
+
+
+def test_monthly_mean_and_clickstream_outputs(spark, tmp_path):
+    tx = str(tmp_path / "tx")
+    spark.createDataFrame([(1, None, "June", "c", "p", 12), (2, None, "June", "c", "q", 10)],
+                          "seq long, day string, month string, category string, "
+                          "product string, profit int").write.parquet(tx)
+    out = str(tmp_path / "mean")
+    assert cli_main(["monthly-mean", "--input", tx, "--output", out]) == 0
+    assert _lines(out) == ["(June,11.0)", "(June,12.0)"]
+    hits = str(tmp_path / "hits")
+    # Made-up clicks; the two pairs would collide if joined as one text.
+    spark.createDataFrame([(1, "x", None, None, None, "cart_eu.test", None),
+                           (2, "eu.test_x", None, None, None, "cart", None),
+                           (3, "x", None, None, None, "cart_eu.test", None)],
+                          "hit_id long, user_id string, ip string, seen_at timestamp, "
+                          "agent string, site string, path string").write.parquet(hits)
+    pairs, updates = str(tmp_path / "pairs"), str(tmp_path / "updates")
+    assert cli_main(["clickstream", "--input", hits, "--pairs", pairs,
+                     "--site-updates", updates]) == 0
+    assert _lines(pairs) == ["(cart,eu.test_x,1)", "(cart_eu.test,x,1)", "(cart_eu.test,x,2)"]
+    assert _lines(updates) == ["(cart,1)", "(cart_eu.test,1)", "(cart_eu.test,2)"]
+
+
+def test_rides_typed_table(spark, tmp_path):
+    src = str(tmp_path / "rides")
+    spark.createDataFrame([(1, "r1,x,x,Ann,x,North,Airport,4"), (2, "r2,x,x,Bob,x,North")],
+                          "line_id long, value string").write.parquet(src)
+    out = str(tmp_path / "typed")
+    jobs.run_rides_typed(spark, src, out)
+    got = [tuple(r) for r in spark.read.parquet(out).collect()]
+    assert got == [(1, "Ann", "North", "Airport", 4)]
