@@ -36,6 +36,7 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Target rows per (key, block) window partition.  About a million rows keeps a
 # block well inside one task's memory while keeping the summary table small
@@ -251,18 +252,27 @@ def running(df: DataFrame, keys: Sequence[str], order: str, aggs: Sequence[Runni
         # rows_per_block rows, and needs no summary or join.
         return running_plain(df, keys, order, aggs, frame, tiebreak)
     blocked = with_block(df, order, cut, _BLOCK)
-    part = keys + [_BLOCK]
+    # Each key becomes a filled copy plus a null flag, so null keys still form
+    # a group of their own while the window, the summary and the join back all
+    # use the same plain, non-null columns: the detail rows are shuffled once
+    # and the join reuses that partitioning.
+    group_cols: list[str] = []
+    for i, k in enumerate(keys):
+        fill = _fill_value(blocked.schema[k].dataType)
+        blocked = blocked.withColumn(f"__kf{i}", F.coalesce(F.col(k), fill)) \
+            .withColumn(f"__kn{i}", F.col(k).isNull())
+        group_cols += [f"__kf{i}", f"__kn{i}"]
+    part = group_cols + [_BLOCK]
     w_inside = _frame(order, tiebreak, frame)(Window.partitionBy(*part))
     inside = blocked.select("*", *[a.window_value(w_inside).alias(f"__in_{a.name}")
                                    for a in aggs])
 
     summary = blocked.groupBy(*part).agg(*[a.block_value().alias(f"__blk_{a.name}")
                                            for a in aggs])
-    w_before = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(_BLOCK) \
-        .rowsBetween(Window.unboundedPreceding, -1)
+    w_before = (Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()) \
+        .orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     prefix = summary.select(
-        *[F.col(k).alias(f"__pk_{i}") for i, k in enumerate(keys)],
-        F.col(_BLOCK).alias("__pk_blk"),
+        *part,
         *[a.prefix_value(F.col(f"__blk_{a.name}"), w_before).alias(f"__pre_{a.name}")
           for a in aggs])
 
@@ -274,12 +284,28 @@ def running(df: DataFrame, keys: Sequence[str], order: str, aggs: Sequence[Runni
         has_prefix = has_prefix | F.col(f"__pre_{a.name}").isNotNull()
     prefix = prefix.filter(has_prefix)
 
-    cond = [inside[k].eqNullSafe(prefix[f"__pk_{i}"]) for i, k in enumerate(keys)]
-    cond.append(inside[_BLOCK] == prefix["__pk_blk"])
-    joined = inside.join(prefix, on=cond, how="left")
+    joined = inside.join(prefix, on=part, how="left")
     merged = [a.merge(F.col(f"__pre_{a.name}"), F.col(f"__in_{a.name}")).alias(a.name)
               for a in aggs]
-    return joined.select(*[inside[c] for c in df.columns], *merged)
+    return joined.select(*df.columns, *merged)
+
+
+def _fill_value(dt: T.DataType) -> Column:
+    """A constant of type ``dt`` standing in for null keys (paired with a null flag)."""
+    if isinstance(dt, T.StringType):
+        return F.lit("")
+    if isinstance(dt, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
+                       T.DoubleType, T.DecimalType)):
+        return F.lit(0).cast(dt)
+    if isinstance(dt, T.BooleanType):
+        return F.lit(False)
+    if isinstance(dt, T.DateType):
+        return F.lit("1970-01-01").cast("date")
+    if isinstance(dt, (T.TimestampType, T.TimestampNTZType)):
+        return F.lit("1970-01-01 00:00:00").cast(dt)
+    if isinstance(dt, T.BinaryType):
+        return F.lit(b"")
+    raise TypeError(f"running keys of type {dt.simpleString()} are not supported")
 
 
 def running_plain(df: DataFrame, keys: Sequence[str], order: str, aggs: Sequence[RunningAgg],

@@ -83,3 +83,32 @@ def test_cab_report_scans_once(spark, data_root):
     plan = _plan(rides.cab_ride_report(spark, os.path.join(data_root, "sf0.01")))
     assert plan.count("FileScan parquet") == 1
     assert plan.count("Expand") == 1
+
+
+def test_join_back_reuses_the_window_partitioning(spark, data_root):
+    from rivulet.sources import read_table
+
+    # With the prefix too big to broadcast, the join back must not shuffle the
+    # detail rows again: one exchange on the block columns feeds both.
+    keys = ("spark.sql.autoBroadcastJoinThreshold",
+            "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    old = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        tx = read_table(spark, os.path.join(data_root, "sf0.01"), "transactions")
+        q = profits.running_mean_profit(tx, rows_per_block=500)
+        q.write.format("noop").mode("overwrite").save()
+        plan = _plan(q)
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin [__kf0" in plan
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    # Detail rows, block summary and prefix are all keyed by the same plain
+    # columns; nothing is re-keyed for the join.
+    assert not [line for line in exchanges if "coalesce(" in line]
+    assert len([line for line in exchanges if "(__kf0" in line and "__blk" in line]) == 3
