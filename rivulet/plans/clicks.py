@@ -238,20 +238,26 @@ def site_log_with_leader(hits: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return log.withColumn("leader", F.max(entry(F.col("clicks"), F.col("hit_id"),
                                                     F.col("site"))).over(lead_w))
-    h = with_block(hits.select("hit_id", "site"), "hit_id", cut, _BLK)
-    per_block = h.groupBy("site", _BLK).agg(F.count(F.lit(1)).alias("cnt"),
-                                             F.max("hit_id").alias("last"))
-    site_w = Window.partitionBy("site").orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
+    # The site as a filled copy plus a null flag: the log's window, the block
+    # summary and the join back share these plain columns, so the hits are
+    # shuffled once for the log.
+    h = (with_block(hits.select("hit_id", "site"), "hit_id", cut, _BLK)
+         .withColumn("__sf", F.coalesce(F.col("site"), F.lit("")))
+         .withColumn("__sn", F.col("site").isNull()))
+    site_key = ["__sf", "__sn"]
+    per_block = h.groupBy(*site_key, _BLK).agg(F.first("site").alias("site"),
+                                               F.count(F.lit(1)).alias("cnt"),
+                                               F.max("hit_id").alias("last"))
+    site_w = Window.partitionBy(*site_key).orderBy(_BLK) \
+        .rowsBetween(Window.unboundedPreceding, -1)
     per_block = per_block.withColumn("before",
                                      F.coalesce(F.sum("cnt").over(site_w), F.lit(0).cast("long")))
 
-    inside_w = Window.partitionBy("site", _BLK).orderBy("hit_id") \
+    inside_w = Window.partitionBy(*site_key, _BLK).orderBy("hit_id") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     inside = h.withColumn("c_in", F.count(F.lit(1)).over(inside_w))
-    carried = per_block.filter(F.col("before") > 0).select(
-        F.col("site").alias("c_site"), F.col(_BLK).alias("c_blk"), "before")
-    log = (inside.join(carried, inside["site"].eqNullSafe(carried["c_site"])
-                       & (inside[_BLK] == carried["c_blk"]), "left")
+    carried = per_block.filter(F.col("before") > 0).select(*site_key, _BLK, "before")
+    log = (inside.join(carried, on=[*site_key, _BLK], how="left")
            .select("hit_id", "site", _BLK,
                    (F.coalesce(F.col("before"), F.lit(0).cast("long")) + F.col("c_in"))
                    .alias("clicks")))
