@@ -211,3 +211,20 @@ def test_rides_typed_table(spark, tmp_path):
     jobs.run_rides_typed(spark, src, out)
     got = [tuple(r) for r in spark.read.parquet(out).collect()]
     assert got == [(1, "Ann", "North", "Airport", 4)]
+
+
+def test_cli_window_size_and_step_limit(spark, tmp_path):
+    from rivulet.operators import IterationLimitExceeded
+
+    ticks_src = str(tmp_path / "ticks")
+    spark.createDataFrame([(i, 600_000 * i, 1) for i in range(12)],
+                          "seq long, ms long, value long").write.parquet(ticks_src)
+    hourly = str(tmp_path / "hourly")
+    assert cli_main(["tick-windows", "--input", ticks_src, "--output", hourly,
+                     "--size-ms", "3600000"]) == 0
+    assert _lines(hourly) == ["(0,6)", "(3600000,6)"]
+    seeds_src = str(tmp_path / "seeds")
+    spark.createDataFrame([(1, 3), (2, 12)], "seed_id long, value long").write.parquet(seeds_src)
+    with pytest.raises(IterationLimitExceeded):
+        cli_main(["steps-to-ten", "--input", seeds_src, "--output", str(tmp_path / "steps"),
+                  "--max-steps", "100"])
