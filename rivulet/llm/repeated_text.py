@@ -38,8 +38,8 @@ SYMBOLS = 5
 # Longest stretch of a text that is hashed at once, and bytes of segments in one shard.
 STRETCH = 1 << 20
 SHARD_BYTES = 1 << 16
-# Up to this many documents' spans are sent to every task; more are joined by a shuffle.
-BROADCAST_ROWS = 500_000
+# Up to this many removed spans are sent to every task; more are joined by a shuffle.
+BROADCAST_SPANS = 500_000
 
 _BASE = 0x9E3779B97F4A7C15
 
@@ -289,7 +289,7 @@ def without_repeats(docs: DataFrame, doc: str = "doc_id", text: str = "text", le
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.withColumn("doc_key", F.xxhash64(column(doc), column(text)))
     spans = repeated_spans(docs.select("doc_key", column(text).alias("text")), length).checkpoint()
-    few = spans.count() <= BROADCAST_ROWS
+    few = (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) <= BROADCAST_SPANS
     joined = docs.join(F.broadcast(spans) if few else spans, "doc_key", "left").drop("doc_key").withColumnRenamed("spans", "removed")
     schema = T.StructType([*joined.schema.fields, T.StructField("kept", T.StringType() if as_text else T.BinaryType())])
     at, spans_at = [c.lower() for c in joined.columns].index(text.lower()), joined.columns.index("removed")
