@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from rivulet.sources.tables import table_path
 
 # Python works on slices of about this many bytes of text, whatever the rows per batch.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 _TEXT = "_text_to_map"
 

@@ -40,7 +40,8 @@ SKETCH_BLOCK, SET_BLOCK = 1000, 500
 # Up to this many rows of ids are sent to every task; more are joined by a shuffle.
 BROADCAST_ROWS = 500_000
 
-REMEMBERED_WORDS = 1_000_000
+# Words whose hashes a Python worker remembers.
+REMEMBERED_WORDS = 250_000
 
 
 def choose_bands(similarity: float = SIMILARITY, recall: float = RECALL, most: int = MOST_HASHES) -> tuple[int, int]:
