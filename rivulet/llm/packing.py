@@ -13,9 +13,10 @@ gives no rows.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -34,32 +35,60 @@ OPEN_SEQUENCES = 4096
 SEQUENCES_PER_TASK = 16_384
 
 # Bytes of words and ids that a Python worker remembers.
-MEMORY_BYTES = 128 << 20
+MEMORY_BYTES = 64 << 20
+
+
+# Signs that may follow a word; an apostrophe may belong to it.
+SIGNS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum() and chr(c) != "'")
+
+
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in byte-level vocabularies.
+
+    Printable bytes of Latin-1 stand for themselves, the others for letters from 256 on.
+    """
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return {b: chr(b if b in printable else next(others)) for b in range(256)}
 
 
 class WordIds(dict):
     """Ids of words between spaces, as little-endian 32-bit bytes, remembered across batches.
 
-    Only for tokenizers that drop white space and so encode each word on its own.
+    For byte-level tokenizers that drop white space and case and encode letters apart from signs.
+    What was learned for ``word`` then also serves ``Word`` and ``word,``, and words of letters
+    can go straight to the merges, which takes a third of the time.
     """
 
     def __init__(self, definition: bytes) -> None:
         self.tokenizer = Tokenizer.from_str(definition.decode())
         self.tokenizer.encode_special_tokens = True
+        self.merges = self.tokenizer.model
+        self.letters = byte_letters()
         self.held = 0
 
+    def __missing__(self, word: str) -> bytes:
+        letters = word.rstrip(SIGNS)
+        lower = letters.lower()
+        # A capital sigma's lower case depends on its place, which the tokenizer ignores.
+        if not (letters.isalpha() and lower.isalpha() and "Σ" not in letters and is_normalized("NFC", letters)):
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        elif word == lower:
+            mapped = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+            ids = array("I", [t.id for t in self.merges.tokenize(mapped)]).tobytes()
+        else:
+            signs = word[len(letters):]
+            ids = self[lower] + (self[signs] if signs else b"")
+        self[word] = ids
+        self.held += 200 + len(word) + len(ids)
+        return ids
+
     def of(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        words = [t.replace("\n", " ").split(" ") for t in texts]
-        distinct = set(chain.from_iterable(words))
         if self.held > MEMORY_BYTES:
             self.clear()
             self.held = 0
-        new = list(distinct.difference(self))
-        for word, made in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = ids = np.array(made.ids, "<u4").tobytes()
-            self.held += 200 + len(word) + len(ids)
-        return [b"".join(map(self.__getitem__, row)) for row in words]
+        return [b"".join(map(self.__getitem__, t.replace("\n", " ").split(" "))) for t in texts]
 
 
 @lru_cache(maxsize=2)
