@@ -36,7 +36,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove long passages that occur elsewhere; the documents stay."""
-    return counted(without_repeats(docs, as_text=True).withColumn("text", F.col("kept")), docs.columns)
+    return counted(without_repeats(docs, as_text=True, kept_as="_kept", removed_as="_removed")
+                   .withColumn("text", F.col("_kept")), docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

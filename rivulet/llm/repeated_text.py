@@ -278,21 +278,22 @@ def united(starts: np.ndarray, ends: np.ndarray) -> list[dict[str, int]]:
 
 
 def without_repeats(docs: DataFrame, doc: str = "doc_id", text: str = "text", length: int = LENGTH,
-                    as_text: bool = False) -> DataFrame:
+                    as_text: bool = False, kept_as: str = "kept", removed_as: str = "removed") -> DataFrame:
     """Add ``kept``, the bytes of each text that are left, and ``removed``, the spans that are not.
 
     With ``as_text``, ``kept`` is text: characters of which only some bytes are left go, and null
-    texts stay null.
+    texts stay null. Existing columns of these names are replaced.
     """
     if length % SYMBOLS or length < 2 * GRAM:
         raise ValueError(f"length must be a multiple of {SYMBOLS} and at least {2 * GRAM}")
     ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.withColumn("doc_key", F.xxhash64(column(doc), column(text)))
-    spans = repeated_spans(docs.select("doc_key", column(text).alias("text")), length).checkpoint()
+    docs = docs.drop(kept_as, removed_as).withColumn("_doc_key", F.xxhash64(column(doc), column(text)))
+    spans = repeated_spans(docs.select(F.col("_doc_key").alias("doc_key"), column(text).alias("text")), length).checkpoint()
     few = (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) <= BROADCAST_SPANS
-    joined = docs.join(F.broadcast(spans) if few else spans, "doc_key", "left").drop("doc_key").withColumnRenamed("spans", "removed")
-    schema = T.StructType([*joined.schema.fields, T.StructField("kept", T.StringType() if as_text else T.BinaryType())])
-    at, spans_at = [c.lower() for c in joined.columns].index(text.lower()), joined.columns.index("removed")
+    removed = spans.select(F.col("doc_key").alias("_doc_key"), F.col("spans").alias(removed_as))
+    joined = docs.join(F.broadcast(removed) if few else removed, "_doc_key", "left").drop("_doc_key")
+    schema = T.StructType([*joined.schema.fields, T.StructField(kept_as, T.StringType() if as_text else T.BinaryType())])
+    at, spans_at = [c.lower() for c in joined.columns].index(text.lower()), joined.columns.index(removed_as)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -160,7 +160,7 @@ def with_features(docs: DataFrame, terms: list[str], text: str) -> DataFrame:
         lexicon, known = Lexicon(terms), {}
         return [pa.array([features(t, lexicon, known) for t in texts], pa.list_(pa.float64()))]
 
-    return map_texts(docs, text, [T.StructField("features", T.ArrayType(T.DoubleType()))], run)
+    return map_texts(docs, text, [T.StructField("_features", T.ArrayType(T.DoubleType()))], run)
 
 
 def choose_terms(sample: DataFrame, toxic: int, clean: int) -> list[str]:
@@ -197,24 +197,24 @@ def fit(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
 
 
 def score(docs: DataFrame, learn_from: DataFrame, doc: str = "doc_id", text: str = "text", label: str = "toxic",
-          documents_per_label: int = DOCUMENTS_PER_LABEL) -> DataFrame:
+          documents_per_label: int = DOCUMENTS_PER_LABEL, out: str = "score") -> DataFrame:
     """Add ``score`` to every document, learned from the labelled documents ``learn_from``."""
     ensure_checkpoint_dir(docs.sparkSession)
     labelled = learn_from.select(column(doc).alias("doc_id"), column(text).alias("text"),
                                  column(label).cast("int").alias("toxic")).where("toxic IN (0, 1) AND text IS NOT NULL")
     sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
-        return docs.withColumn("score", F.lit(0.0))
+        return docs.withColumn(out, F.lit(0.0))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
     sample = labelled.where(draw < F.when(F.col("toxic") == 1, int(1e6 * min(1, documents_per_label / sizes[1])))
                             .otherwise(int(1e6 * min(1, documents_per_label / sizes[0])))).dropDuplicates(["text"]).checkpoint()
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     terms = choose_terms(sample, sizes.get(1, 1), sizes.get(0, 1))
-    known = with_features(sample.select("toxic", "text"), terms, "text").select("toxic", "features").collect()
+    known = with_features(sample.select("toxic", "text"), terms, "text").select("toxic", F.col("_features").alias("features")).collect()
     weights = fit(np.array([r["features"] for r in known]), np.array([r["toxic"] for r in known]))
     found = with_features(docs, terms, text)
-    total = sum((F.col("features")[i] * float(w) for i, w in enumerate(weights[:-1])), F.lit(float(weights[-1])))
-    return found.withColumn("score", 1 / (1 + F.exp(-total))).drop("features")
+    total = sum((F.col("_features")[i] * float(w) for i, w in enumerate(weights[:-1])), F.lit(float(weights[-1])))
+    return found.withColumn(out, 1 / (1 + F.exp(-total))).drop("_features")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,13 +223,14 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "held_out", "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
 
 
-def toxicity_of(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``held_out`` and ``score``; labels of held-out documents are not learned from."""
-    docs = docs.withColumn("held_out", fold("doc_id", 3) == 1)
-    learn_from = docs.where("NOT held_out").select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-    return score(docs, learn_from)
+def toxicity_of(docs: DataFrame, labels: DataFrame, out: str = "score") -> DataFrame:
+    """Add ``held_out`` and the score; labels of held-out documents are not learned from."""
+    held_out = fold("doc_id", 3) == 1
+    learn_from = docs.where(~held_out).select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
+    return score(docs, learn_from, out=out).withColumn("held_out", held_out)
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Keep the documents whose score is below ``TOXIC_SCORE``."""
-    return toxicity_of(docs, labels).where(F.col("score") < TOXIC_SCORE).select(docs.columns)
+    scored = toxicity_of(docs.select("doc_id", "text", F.struct("*").alias("_row")), labels)
+    return scored.where(F.col("score") < TOXIC_SCORE).select("_row.*")
