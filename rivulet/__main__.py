@@ -71,7 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     s = sub.add_parser("steps-to-ten", help="iterate seeds up to ten")
     s.add_argument("--input", required=True)
     s.add_argument("--output", required=True)
-    s.add_argument("--max-steps", type=int, default=10_000)
+    s.add_argument("--max-steps", type=int)
 
     s = sub.add_parser("tick-windows", help="five-second event-time window sums")
     s.add_argument("--input", required=True)

@@ -18,7 +18,7 @@ from rivulet.plans import clicks, names, numbers, people, profits, rides, seeds,
 from rivulet.functions.text import tuple_text
 from rivulet.sinks.files import (DEFAULT_MODE, fan_out, write_delimited, write_lines,
                                  write_table, write_tuples)
-from rivulet.sources.tables import SCHEMAS, read_typed_csv
+from rivulet.sources.tables import SCHEMAS, read_lines, read_typed_csv
 
 
 def read_input(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
@@ -32,7 +32,7 @@ def read_input(spark: SparkSession, path: str, table: str, fmt: str = "parquet")
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "text":
-        lines = spark.read.schema("value STRING").text(path)
+        lines = read_lines(spark, path)
         id_col = schema.fieldNames()[0]
         if "value" in schema.fieldNames() and id_col != "value":
             lines = lines.select(F.monotonically_increasing_id().alias(id_col), "value")
@@ -151,7 +151,7 @@ def run_even_odd(spark: SparkSession, input_path: str, even_path: str, odd_path:
 
 
 def run_steps_to_ten(spark: SparkSession, input_path: str, output_path: str,
-                     max_steps: int = seeds.DEFAULT_MAX_STEPS, mode: str = DEFAULT_MODE) -> None:
+                     max_steps: int | None = None, mode: str = DEFAULT_MODE) -> None:
     """Write ``(10,steps)`` per seed; fails when a seed cannot finish within ``max_steps``."""
     out = seeds.count_to_ten(read_input(spark, input_path, "seeds"), max_steps=max_steps)
     write_tuples(out, output_path, ["value", "steps"], mode=mode)

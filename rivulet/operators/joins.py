@@ -26,15 +26,15 @@ DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def estimated_size(df: DataFrame, max_rows: int) -> tuple[int, int | None]:
-    """Rows (at most ``max_rows + 1``) and approximate bytes of ``df``.
+    """Rows and approximate bytes of ``df``.
 
-    Rows are counted first with no column read (Parquet answers from its
-    metadata) and at most ``max_rows + 1`` rows per task.  Bytes are summed
+    Rows are counted first, with no column read (Parquet answers from its
+    metadata) and one number sent by each task.  Bytes are summed
     only when the row bound holds, so a large table never gets a full pass;
     they are ``None`` otherwise.  Strings count their UTF-8 length, other
     columns 8 bytes, plus a fixed per-row overhead.
     """
-    rows = df.select(F.lit(1).alias("one")).limit(max_rows + 1).count()
+    rows = df.count()
     if rows > max_rows:
         return rows, None
     parts = []

@@ -153,51 +153,56 @@ def running_first_row(name: str, order: Column | str, payload: Sequence[str]) ->
     return RunningAgg(name, "min", F.struct(*fields))
 
 
-# Block ranges are cut uniformly between these quantiles of the order column,
-# and rows outside them join the first or last block, so a few extreme order
-# values cannot stretch the ranges until most rows share one block.
-CUT_QUANTILES = (0.001, 0.999)
+# Blocks hold about equally many rows, because they are cut at quantiles of the
+# order column.  Beyond this many blocks, blocks grow instead; a window spills.
+MAX_BLOCKS = 10_000
 CUT_ACCURACY = 10_000
+# Up to this many cuts are compared one by one, which is faster than a search.
+FEW_CUTS = 64
 
 
 @dataclass(frozen=True)
 class BlockCut:
-    """How an order column is cut into blocks: ``blocks`` ranges of ``width`` from ``lo``.
+    """How an order column is cut into blocks: the first value of every block but the first."""
 
-    Values below ``lo`` join the first block and values above ``hi`` the last.
-    """
+    starts: tuple[int, ...]
 
-    lo: int
-    hi: int
-    width: int
-    blocks: int
+    @property
+    def blocks(self) -> int:
+        return len(self.starts) + 1
 
     def block(self, order: str) -> Column:
-        """Block number of ``order``: contiguous, ordered ranges."""
-        clamped = F.least(F.greatest(F.col(order), F.lit(self.lo)), F.lit(self.hi))
-        raw = F.call_function("div", clamped - F.lit(self.lo), F.lit(self.width))
-        return F.least(raw, F.lit(self.blocks - 1))
+        """Block number of ``order``: contiguous, ordered ranges; only comparisons, no overflow."""
+        o = F.col(order).cast("long")
+        if len(self.starts) <= FEW_CUTS:
+            return sum(((o >= F.lit(s)).cast("long") for s in self.starts), F.lit(0).cast("long"))
+        # Binary search: try each power of two as a further step to the right.
+        steps = [1 << b for b in reversed(range(len(self.starts).bit_length()))]
+        starts = F.array(*[F.lit(s).cast("long") for s in self.starts])
+        return F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), lambda at, step: F.when(
+            F.get(starts, at + step - 1) <= o, at + step).otherwise(at)).cast("long")
 
 
 def block_cut(order: str, bounds: DataFrame, rows_per_block: int) -> BlockCut | None:
     """Cut ``order`` into ranges of about ``rows_per_block`` rows; ``None`` for no rows.
 
     ``bounds`` is the DataFrame whose ``order`` column fixes the ranges (the
-    input itself, or a cheaper source with the same order values).  One small
-    aggregate job computes the row count and two approximate quantiles, and
-    only those four numbers reach the driver.  Equal order values always share
-    a block and blocks follow the order, which is all the running scan needs
-    for exact results; the quantiles only balance the block sizes.
+    input itself, or a cheaper source with the same order values).  A count and,
+    if one block is not enough, approximate quantiles reach the driver, so gaps
+    and clusters in the order values do not make blocks uneven.  Equal order
+    values always share a block and blocks follow the order, which is all the
+    running scan needs for exact results.
     """
     o = F.col(order)
-    q = F.percentile_approx(o, list(CUT_QUANTILES), CUT_ACCURACY)
-    row = bounds.agg(q.alias("q"), F.count(F.lit(1)).alias("n")).first()
-    if row is None or not row["n"] or row["q"] is None:
+    rows = bounds.agg(F.count(o)).first()[0]
+    if not rows:
         return None
-    lo, hi = int(row["q"][0]), int(row["q"][1])
-    blocks = max(1, -(-int(row["n"]) // rows_per_block))
-    width = max(1, -(-(hi - lo + 1) // blocks))
-    return BlockCut(lo, hi, width, blocks)
+    blocks = min(MAX_BLOCKS, -(-rows // rows_per_block))
+    if blocks == 1:
+        return BlockCut(())
+    shares = [k / blocks for k in range(1, blocks)]
+    cuts = bounds.agg(F.percentile_approx(o, shares, max(CUT_ACCURACY, 10 * blocks))).first()[0]
+    return BlockCut(tuple(sorted({int(c) for c in cuts})))
 
 
 def with_block(df: DataFrame, order: str, cut: BlockCut, name: str = "__blk") -> DataFrame:

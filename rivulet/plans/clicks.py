@@ -245,9 +245,9 @@ def site_log_with_leader(hits: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER
          .withColumn("__sf", F.coalesce(F.col("site"), F.lit("")))
          .withColumn("__sn", F.col("site").isNull()))
     site_key = ["__sf", "__sn"]
-    per_block = h.groupBy(*site_key, _BLK).agg(F.first("site").alias("site"),
-                                               F.count(F.lit(1)).alias("cnt"),
-                                               F.max("hit_id").alias("last"))
+    per_block = h.groupBy(*site_key, _BLK).agg(F.count(F.lit(1)).alias("cnt"),
+                                               F.max("hit_id").alias("last")) \
+        .withColumn("site", F.when(~F.col("__sn"), F.col("__sf")))
     site_w = Window.partitionBy(*site_key).orderBy(_BLK) \
         .rowsBetween(Window.unboundedPreceding, -1)
     per_block = per_block.withColumn("before",

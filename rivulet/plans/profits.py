@@ -122,12 +122,14 @@ def profit_summary(tx: DataFrame) -> DataFrame:
 
     Equals the last running update of each month.  The earliest line with the
     extreme profit comes from a struct minimum/maximum over ``(profit, seq)``
-    (with the order bit-inverted for the maximum); its partial aggregate runs
-    inside each task, so only one row per month and task is shuffled.
+    (with the order bit-inverted for the maximum).  Struct extremes need sorted
+    input, so lines are first counted per month and profit by hashing.
     """
-    g = tx.groupBy("month").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(F.col("profit").cast("long")).alias("total"),
+    per_profit = tx.groupBy("month", "profit").agg(F.count(F.lit(1)).alias("n"),
+                                                   F.min("seq").alias("seq"))
+    g = per_profit.groupBy("month").agg(
+        F.sum("n").alias("lines"),
+        F.sum(F.col("profit").cast("long") * F.col("n")).alias("total"),
         F.min(F.struct(F.col("profit").alias("p"), F.col("seq").alias("s"))).alias("lo"),
         F.max(F.struct(F.col("profit").alias("p"),
                        F.bitwise_not(F.col("seq")).alias("s"))).alias("hi"))

@@ -3,8 +3,8 @@
 Every seed starts with ``steps = 0``.  One step: a row whose value is 10 is
 finished unchanged; any other row gets ``value + 1`` and ``steps + 1`` and is
 finished when its value is now 10.  Unfinished rows go round again.  A value
-above 10 never reaches 10, so the job fails at its step limit instead of
-looping forever or dropping the row.
+above 10 never reaches 10, so the job fails once the smallest seed would have
+finished, instead of looping forever or dropping the row.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from rivulet.operators.iterate import iterate_until
 from rivulet.sources.tables import read_table
 
 TARGET = 10
-DEFAULT_MAX_STEPS = 10_000
 DEFAULT_STEPS_PER_ROUND = 16
 
 
@@ -32,13 +31,17 @@ def _done(c):
     return c["value"] == F.lit(TARGET)
 
 
-def count_to_ten(seeds: DataFrame, max_steps: int = DEFAULT_MAX_STEPS,
+def count_to_ten(seeds: DataFrame, max_steps: int | None = None,
                  steps_per_round: int = DEFAULT_STEPS_PER_ROUND, growth: int = 4) -> DataFrame:
     """``(seed_id, value, steps)``: every seed stepped until its value is 10.
 
     Raises :class:`rivulet.operators.IterationLimitExceeded` when a seed is
-    still unfinished after ``max_steps`` steps.
+    still unfinished after ``max_steps`` steps, by default as many as the
+    smallest seed needs.
     """
+    if max_steps is None:
+        least = seeds.agg(F.min("value")).first()[0]
+        max_steps = max(1, TARGET - least) if least is not None else 1
     start = seeds.select("seed_id", F.col("value").cast("long").alias("value"),
                          F.lit(0).cast("int").alias("steps"))
     return iterate_until(start, _step, _done, max_steps=max_steps,

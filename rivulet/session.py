@@ -58,13 +58,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
     Read from ``spark.checkpoint.dir`` (the cluster's shared folder).  Only when
-    neither the conf nor the context names one is a folder chosen, which is the
-    case in local tests.
+    neither the conf nor the context names one is a folder chosen, and only for a
+    local master: the machines of a cluster do not share their own folders.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         root = os.path.join(os.environ.get("TMPDIR", "/tmp"), "rivulet-checkpoints")
     return root
 

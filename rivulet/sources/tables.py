@@ -95,13 +95,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Plain text files as one ``value`` row per line (``\\n`` or ``\\r\\n`` ends).
+    """Plain text files as one ``value`` row per line, without one ``\\r`` before its end.
 
     Text has no order column, so this suits order-free jobs (counts, joins,
     grouped reports).  Order-sensitive jobs read tables that carry their
     arrival order as a column.
     """
-    return spark.read.schema("value STRING").text(path)
+    lines = spark.read.schema("value STRING").option("lineSep", "\n").text(path)
+    return lines.select(F.regexp_replace("value", r"\r\z", "").alias("value"))
 
 
 def sequence(spark: SparkSession, first: int, last: int, name: str = "value",

@@ -42,7 +42,7 @@ def text_stream(spark: SparkSession, folder: str,
     r = spark.readStream.schema("value STRING")
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.text(folder)
+    return r.option("lineSep", "\n").text(folder)
 
 
 def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -235,8 +235,6 @@ def start_leader_batches(site_log: DataFrame, output: str, checkpoint: str,
     both overwritten when a batch is run again after a failure, so the result
     is written exactly once.  Micro-batches must arrive in ``hit_id`` order.
     """
-    from pyspark.errors import AnalysisException
-
     from rivulet.operators.running import (DEFAULT_ROWS_PER_BLOCK, running, running_max,
                                            running_min)
 
@@ -254,11 +252,8 @@ def start_leader_batches(site_log: DataFrame, output: str, checkpoint: str,
     def process(batch: DataFrame, batch_id: int) -> None:
         prior = None
         if batch_id > 0:
-            try:
-                prior = (spark.read.schema(entry_ddl)
-                         .parquet(f"{carry_root}/batch_id={batch_id - 1}").first())
-            except AnalysisException:
-                prior = None
+            prior = (spark.read.schema(entry_ddl)
+                     .parquet(f"{carry_root}/batch_id={batch_id - 1}").first())
         value = entry(F.col("clicks"), F.col("hit_id"), F.col("site"))
         agg = running_max("best", value) if which == "leader" else running_min("best", value)
         led = running(batch.select("hit_id", "site", "clicks"), [], "hit_id", [agg],
@@ -272,8 +267,11 @@ def start_leader_batches(site_log: DataFrame, output: str, checkpoint: str,
         out = led.select("hit_id", F.col("best.site").alias("site"),
                          F.col("best.clicks").alias("clicks"))
         out.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
-        final = (led.agg((F.max if which == "leader" else F.min)("best").alias("b"))
-                 .select("b.clicks", "b.at", "b.site"))
+        best = led.select("best")
+        if prior is not None:  # a batch without rows keeps the answer
+            best = best.union(spark.range(1).select(carried))
+        final = (best.agg((F.max if which == "leader" else F.min)("best").alias("b"))
+                 .where("b IS NOT NULL").select("b.clicks", "b.at", "b.site"))
         final.coalesce(1).write.mode("overwrite").parquet(f"{carry_root}/batch_id={batch_id}")
 
     w = site_log.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
