@@ -196,20 +196,25 @@ def fit(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
     return weights
 
 
-def score(docs: DataFrame, learn_from: DataFrame, doc: str = "doc_id", text: str = "text", label: str = "toxic",
+def score(docs: DataFrame, labels: DataFrame, doc: str = "doc_id", text: str = "text", label: str = "toxic",
           documents_per_label: int = DOCUMENTS_PER_LABEL, out: str = "score") -> DataFrame:
-    """Add ``score`` to every document, learned from the labelled documents ``learn_from``."""
+    """Add a score to every document, learned from those that ``labels`` names.
+
+    The sample is drawn from the labels, by a hash of the id. It is small enough to be sent to
+    every task, so texts are not shuffled to find theirs.
+    """
     ensure_checkpoint_dir(docs.sparkSession)
-    labelled = learn_from.select(column(doc).alias("doc_id"), column(text).alias("text"),
-                                 column(label).cast("int").alias("toxic")).where("toxic IN (0, 1) AND text IS NOT NULL")
-    sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    labels = labels.select(column(doc).alias("doc_id"), column(label).cast("int").alias("toxic")).where("toxic IN (0, 1)").distinct()
+    sizes = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    share = lambda toxic: F.lit(int(1e6 * min(1, documents_per_label / sizes.get(toxic, 1))))
+    drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
+                         < F.when(F.col("toxic") == 1, share(1)).otherwise(share(0)))
+    sample = (docs.select(column(doc).alias("doc_id"), column(text).alias("text")).where("text IS NOT NULL")
+              .join(F.broadcast(drawn), "doc_id").dropDuplicates(["text"]).checkpoint())
+    sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return docs.withColumn(out, F.lit(0.0))
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    sample = labelled.where(draw < F.when(F.col("toxic") == 1, int(1e6 * min(1, documents_per_label / sizes[1])))
-                            .otherwise(int(1e6 * min(1, documents_per_label / sizes[0])))).dropDuplicates(["text"]).checkpoint()
-    sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
-    terms = choose_terms(sample, sizes.get(1, 1), sizes.get(0, 1))
+    terms = choose_terms(sample, sizes[1], sizes[0])
     known = with_features(sample.select("toxic", "text"), terms, "text").select("toxic", F.col("_features").alias("features")).collect()
     weights = fit(np.array([r["features"] for r in known]), np.array([r["toxic"] for r in known]))
     found = with_features(docs, terms, text)
@@ -226,11 +231,10 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_of(docs: DataFrame, labels: DataFrame, out: str = "score") -> DataFrame:
     """Add ``held_out`` and the score; labels of held-out documents are not learned from."""
     held_out = fold("doc_id", 3) == 1
-    learn_from = docs.where(~held_out).select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-    return score(docs, learn_from, out=out).withColumn("held_out", held_out)
+    return score(docs, labels.where(~held_out), out=out).withColumn("held_out", held_out)
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Keep the documents whose score is below ``TOXIC_SCORE``."""
-    scored = toxicity_of(docs.select("doc_id", "text", F.struct("*").alias("_row")), labels)
-    return scored.where(F.col("score") < TOXIC_SCORE).select("_row.*")
+    scored = score(docs, labels.where(fold("doc_id", 3) != 1), out="_score")
+    return scored.where(F.col("_score") < TOXIC_SCORE).select(docs.columns)
