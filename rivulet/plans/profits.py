@@ -146,8 +146,29 @@ def profit_by_category(tx: DataFrame) -> DataFrame:
                      total_name="total", mean_name="mean")
 
 
+def daily_trend(tx: DataFrame) -> DataFrame:
+    """``(date, lines, total, week_total)``: profit per day and over the seven days up to it.
+
+    Lines whose ``day`` is not a real dd-MM-yyyy date are left out.  Each day's
+    total is added to the seven dates it counts for, so no window has to pass
+    over all days in one task.
+    """
+    written = F.when(F.col("day").rlike("^[0-9]{2}-[0-9]{2}-(?!0000)[0-9]{4}\\z"), F.col("day"))
+    daily = (tx.select(F.try_to_date(written, "dd-MM-yyyy").alias("date"), "profit")
+             .where("date IS NOT NULL").groupBy("date")
+             .agg(F.count(F.lit(1)).alias("lines"),
+                  F.sum(F.col("profit").cast("long")).alias("total")))
+    weekly = (daily.select(F.explode(F.sequence("date", F.date_add("date", 6))).alias("date"), "total")
+              .groupBy("date").agg(F.sum("total").alias("week_total")))
+    return daily.join(weekly, "date").select("date", "lines", "total", "week_total")
+
+
 # --- table-level queries -------------------------------------------------------
 
+def daily_profit_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return daily_trend(_sales(spark, base_dir))
+
+
 def monthly_running_mean_profit(spark: SparkSession, base_dir: str) -> DataFrame:
     return running_mean_profit(_sales(spark, base_dir))
 
@@ -273,3 +294,17 @@ SELECT month, category,
 FROM transactions
 GROUP BY month, category
 """
+
+DAILY_PROFIT_TREND_SQL = """
+WITH dated AS (
+  SELECT CAST(try_strptime(day, '%d-%m-%Y') AS DATE) AS date, profit
+  FROM transactions
+  WHERE regexp_full_match(day, '[0-9]{2}-[0-9]{2}-[0-9]{4}') AND day NOT LIKE '%-0000'),
+daily AS (
+  SELECT date, count(*) AS lines, CAST(sum(profit) AS BIGINT) AS total
+  FROM dated WHERE date IS NOT NULL GROUP BY date)
+SELECT date, lines, total,
+       CAST(sum(total) OVER (ORDER BY date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)
+            AS BIGINT) AS week_total
+FROM daily
+"""

@@ -56,6 +56,8 @@ def normalise(df: pd.DataFrame) -> pd.DataFrame:
     """Sort rows by every column so that results compare as multisets."""
     df = df.copy()
     for c in df.columns:
+        if pd.api.types.infer_dtype(df[c], skipna=True) == "date":  # Spark's dates; DuckDB's are timestamps
+            df[c] = pd.to_datetime(df[c]).astype("datetime64[us]")
         if str(df[c].dtype).startswith("datetime"):
             df[c] = _naive_utc(df[c])
     return df.sort_values(list(df.columns), na_position="first").reset_index(drop=True)
