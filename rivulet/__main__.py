@@ -51,15 +51,18 @@ def _parser() -> argparse.ArgumentParser:
     s = sub.add_parser("profit-extremes", help="running profit min/max logs per month")
     s.add_argument("--input", required=True)
     s.add_argument("--output", required=True, help="folder for the four logs")
+    s.add_argument("--format", default="parquet", choices=["text", "parquet"])
 
     s = sub.add_parser("monthly-mean", help="running mean profit per month")
     s.add_argument("--input", required=True)
     s.add_argument("--output", required=True)
+    s.add_argument("--format", default="parquet", choices=["text", "parquet"])
 
     s = sub.add_parser("clickstream", help="running pair and site update logs")
     s.add_argument("--input", required=True)
     s.add_argument("--pairs", required=True)
     s.add_argument("--site-updates", required=True)
+    s.add_argument("--format", default="parquet", choices=["text", "parquet"])
 
     s = sub.add_parser("even-odd", help="route numbers to even and odd outputs")
     s.add_argument("--input", required=True)
@@ -90,6 +93,8 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--output-format", default="text", choices=["text", "parquet"],
                    help="tuple text, or typed Parquet rows for a second query to read")
     s.add_argument("--size-ms", type=int, default=5_000, help="window size for tick-windows")
+    s.add_argument("--files-per-batch", type=int, default=1,
+                   help="new files taken by each micro-batch, in order of arrival")
     s.add_argument("--text", action="store_true",
                    help="the feed holds raw text lines (name-counts, tick-windows)")
     return p
@@ -106,11 +111,11 @@ def main(argv: list[str] | None = None) -> int:
         jobs.run_cab_ride_report(spark, a.input, a.top, a.pickup, a.driver, a.rejected,
                                  fmt=a.format)
     elif a.job == "profit-extremes":
-        jobs.run_profit_extremes(spark, a.input, a.output)
+        jobs.run_profit_extremes(spark, a.input, a.output, fmt=a.format)
     elif a.job == "monthly-mean":
-        jobs.run_monthly_mean(spark, a.input, a.output)
+        jobs.run_monthly_mean(spark, a.input, a.output, fmt=a.format)
     elif a.job == "clickstream":
-        jobs.run_clickstream(spark, a.input, a.pairs, a.site_updates)
+        jobs.run_clickstream(spark, a.input, a.pairs, a.site_updates, fmt=a.format)
     elif a.job == "even-odd":
         jobs.run_even_odd(spark, a.input, a.even, a.odd, a.rejected, fmt=a.format)
     elif a.job == "steps-to-ten":
@@ -121,7 +126,7 @@ def main(argv: list[str] | None = None) -> int:
         query = jobs.start_stream(spark, a.name, a.feed, a.output, a.checkpoint,
                                   trigger=a.trigger, console=a.console,
                                   output_format=a.output_format, size_ms=a.size_ms,
-                                  text=a.text)
+                                  text=a.text, files_per_batch=a.files_per_batch)
         query.awaitTermination()
     return 0
 

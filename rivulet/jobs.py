@@ -5,8 +5,8 @@ Each ``run_*`` function reads its inputs from paths, builds the plan from
 an existing path (``mode="errorifexists"``).  Inputs are either the Parquet
 tables the jobs are defined on (``fmt="parquet"``, the default) or raw text
 files (``fmt="text"``: one line per row).  Jobs whose results depend on
-arrival order (profits, clicks, ticks) read tables that carry the order as a
-column; raw text has none.
+arrival order take it from a column of the table, or from the line number of
+raw sale and click lines.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from rivulet.plans import clicks, names, numbers, people, profits, rides, seeds,
 from rivulet.functions.text import tuple_text
 from rivulet.sinks.files import (DEFAULT_MODE, fan_out, write_delimited, write_lines,
                                  write_table, write_tuples)
+from rivulet.sources.lines import read_numbered_lines
 from rivulet.sources.tables import SCHEMAS, read_lines, read_typed_csv
 
 
@@ -31,6 +32,11 @@ def read_input(spark: SparkSession, path: str, table: str, fmt: str = "parquet")
     schema = SCHEMAS[table]
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
+    if fmt == "text" and table == "transactions":
+        return profits.typed_sales(read_numbered_lines(spark, path), strict=True) \
+            .withColumnRenamed("line_no", "seq")
+    if fmt == "text" and table == "site_hits":
+        return clicks.typed_clicks(read_numbered_lines(spark, path)).withColumnRenamed("line_no", "hit_id")
     if fmt == "text":
         lines = read_lines(spark, path)
         id_col = schema.fieldNames()[0]
@@ -101,14 +107,14 @@ def run_rides_typed(spark: SparkSession, input_path: str, output_path: str,
 
 
 def run_profit_extremes(spark: SparkSession, input_path: str, output_path: str,
-                        mode: str = DEFAULT_MODE) -> None:
+                        fmt: str = "parquet", mode: str = DEFAULT_MODE) -> None:
     """Write the four running extreme logs as ``(month,category,product,profit,1)`` tuples.
 
     One pass writes ``output_path/output=min``, ``output=min_by``,
     ``output=max`` and ``output=max_by``: the logs are computed once, with
     nothing cached.
     """
-    tx = read_input(spark, input_path, "transactions")
+    tx = read_input(spark, input_path, "transactions", fmt)
     logs = profits.running_extremes(tx)
     lines = logs.select("output", tuple_text("month", "category", "product", "profit",
                                              F.lit(1)).alias("value"))
@@ -116,16 +122,16 @@ def run_profit_extremes(spark: SparkSession, input_path: str, output_path: str,
 
 
 def run_monthly_mean(spark: SparkSession, input_path: str, output_path: str,
-                     mode: str = DEFAULT_MODE) -> None:
+                     fmt: str = "parquet", mode: str = DEFAULT_MODE) -> None:
     """Write one ``(month,avg)`` tuple per sale line."""
-    tx = read_input(spark, input_path, "transactions")
+    tx = read_input(spark, input_path, "transactions", fmt)
     write_tuples(profits.running_mean_profit(tx), output_path, ["month", "avg_profit"], mode=mode)
 
 
 def run_clickstream(spark: SparkSession, input_path: str, pairs_path: str,
-                    site_updates_path: str, mode: str = DEFAULT_MODE) -> None:
+                    site_updates_path: str, fmt: str = "parquet", mode: str = DEFAULT_MODE) -> None:
     """Write the pair log ``(site,user,clicks)`` and the site update log ``(site,updates)``."""
-    hits = read_input(spark, input_path, "site_hits")
+    hits = read_input(spark, input_path, "site_hits", fmt)
     write_tuples(clicks.pair_running_counts(hits), pairs_path, ["site", "user_id", "clicks"],
                  mode=mode)
     write_tuples(clicks.site_update_counts(hits), site_updates_path, ["site", "updates"],
@@ -174,7 +180,7 @@ def run_tick_window_sums(spark: SparkSession, input_path: str, output_path: str,
 
 STREAM_JOBS = ("name-counts", "monthly-mean", "monthly-totals", "monthly-extremes",
                "site-counts", "pair-counts", "site-updates", "leader", "trailer",
-               "distinct-users", "first-visits", "distinct-users-from-visits", "even-odd",
+               "first-visits", "distinct-users-from-visits", "even-odd",
                "tick-windows")
 
 # Tuple text written for each streaming job (columns of its update rows).
@@ -185,39 +191,30 @@ _STREAM_TUPLES = {
     "site-counts": ["site", "clicks"],
     "site-updates": ["site", "updates"],
     "pair-counts": ["site", "user_id", "clicks"],
-    "leader": ["site", "clicks"],
-    "trailer": ["site", "clicks"],
-    "distinct-users": ["site", "users"],
     "first-visits": ["hit_id", "site", "visit"],
     "distinct-users-from-visits": ["site", "users"],
-    "tick-windows": ["first_ms", "total"],
 }
 
 
-def stream_updates(spark: SparkSession, job: str, feed: str,
-                   size_ms: int = ticks.FIVE_SECONDS_MS, text: bool = False) -> DataFrame:
+def stream_updates(spark: SparkSession, job: str, feed: str, text: bool = False,
+                   files_per_batch: int = 1) -> DataFrame:
     """The streaming DataFrame of one job's typed update rows, reading ``feed``.
 
     ``text=True`` reads raw text lines instead of Parquet tables (name-counts:
-    one name per line; tick-windows: ``ms,value`` lines).
-
-    ``leader`` and ``trailer`` read the Parquet output of ``site-counts``, and
-    ``distinct-users-from-visits`` that of ``first-visits`` (each is a second
-    query over the first one's log).
+    one name per line).  ``distinct-users-from-visits`` reads the Parquet output
+    of ``first-visits``: it is a second query over the first one's log.
     """
     from rivulet import streaming as st
 
     def feed_of(table):
-        return st.table_stream(spark, feed, table)
+        return st.table_stream(spark, feed, table, files_per_batch)
 
     def log_of(ddl):
         # Whole micro-batches of the first query per trigger keep its log in order.
         return spark.readStream.schema(ddl).parquet(feed)
 
     if text and job == "name-counts":
-        return st.text_name_counts_stream(st.text_stream(spark, feed))
-    if text and job == "tick-windows":
-        return st.window_sums_stream(st.text_ticks(st.text_stream(spark, feed)), size_ms)
+        return st.text_name_counts_stream(st.text_stream(spark, feed, files_per_batch))
     if text:
         raise ValueError("raw text feeds are read by name-counts and tick-windows")
     if job == "name-counts":
@@ -234,25 +231,19 @@ def stream_updates(spark: SparkSession, job: str, feed: str,
         return st.site_counts_stream(feed_of("site_hits"), name="updates")
     if job == "pair-counts":
         return st.pair_counts_stream(feed_of("site_hits"))
-    if job in ("leader", "trailer"):
-        return st.leader_stream(log_of("hit_id long, site string, clicks long"), which=job)
-    if job == "distinct-users":
-        return st.distinct_users_stream(feed_of("site_hits"))
     if job == "first-visits":
         return st.first_visits_stream(feed_of("site_hits"))
     if job == "distinct-users-from-visits":
         return st.distinct_users_from_visits_stream(log_of("hit_id long, site string, visit long"))
     if job == "even-odd":
         return st.even_odd_stream(feed_of("number_lines"))
-    if job == "tick-windows":
-        return st.window_sums_stream(feed_of("ticks"), size_ms)
     raise ValueError(f"unknown streaming job {job!r}; one of {STREAM_JOBS}")
 
 
 def start_stream(spark: SparkSession, job: str, feed: str, output: str | None, checkpoint: str,
                  trigger: str = "available_now", console: bool = False,
                  output_format: str = "text", size_ms: int = ticks.FIVE_SECONDS_MS,
-                 text: bool = False):
+                 text: bool = False, files_per_batch: int = 1):
     """Start one streaming job over the Parquet files arriving in ``feed``.
 
     ``output_format="text"`` writes each update as tuple text (``(name,count)``,
@@ -261,16 +252,25 @@ def start_stream(spark: SparkSession, job: str, feed: str, output: str | None, c
     the query's ``checkpoint``.  ``console=True`` prints the updates instead.
     monthly-extremes and even-odd write one folder per log or route; leader
     and trailer write Parquet rows per micro-batch (see
-    :func:`rivulet.streaming.start_leader_batches`).  Returns the running query.
+    :func:`rivulet.streaming.start_leader_batches`), reading the Parquet output
+    of site-counts.  ``files_per_batch`` is how many new files a micro-batch
+    takes: raise it for feeds of many small files.  Returns the running query.
     """
     from rivulet import streaming as st
 
-    if job in ("leader", "trailer") and not console:
+    if console:
+        output = None
+    if job == "tick-windows":
+        feed_rows = (st.text_ticks(st.text_stream(spark, feed, files_per_batch)) if text
+                     else st.table_stream(spark, feed, "ticks", files_per_batch))
+        return st.start_window_batches(feed_rows, output, checkpoint, size_ms, trigger=trigger,
+                                       as_text=output_format == "text")
+    if job in ("leader", "trailer"):
         # Spread each micro-batch of the log over tasks; output is Parquet
         # rows (hit_id, site, clicks) per batch id.
         log = spark.readStream.schema("hit_id long, site string, clicks long").parquet(feed)
         return st.start_leader_batches(log, output, checkpoint, which=job, trigger=trigger)
-    updates = stream_updates(spark, job, feed, size_ms, text)
+    updates = stream_updates(spark, job, feed, text, files_per_batch)
     partition_by: tuple[str, ...] = ()
     if job == "monthly-extremes":
         partition_by = ("output",)

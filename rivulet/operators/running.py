@@ -32,7 +32,7 @@ maxima, and minima or maxima of structs (lowest row so far, first row).
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Sequence
+from typing import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -224,7 +224,7 @@ def _frame(order: str, tiebreak: Sequence[str], frame: str):
     return lambda w: w.orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
 
 
-def running(df: DataFrame, keys: Sequence[str], order: str, aggs: Sequence[RunningAgg],
+def running(df: DataFrame, keys: Sequence[str | Column], order: str, aggs: Sequence[RunningAgg],
             frame: str = "rows", tiebreak: Sequence[str] = (),
             rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
             bounds: DataFrame | None = None, cut: BlockCut | None = None) -> DataFrame:
@@ -238,35 +238,27 @@ def running(df: DataFrame, keys: Sequence[str], order: str, aggs: Sequence[Runni
       equal rows get equal values.
     * ``before``: rows with a strictly smaller ``order`` (an exclusive value).
 
-    ``keys`` may be empty for one running value over the whole input.  Keys
-    may be null; a null key is a group of its own.  ``order`` must be an
+    ``keys`` are column names or expressions, and may be empty for one running
+    value over the whole input.  Keys may be null; a null key is a group of its own.  ``order`` must be an
     integral column; ``bounds`` optionally supplies the order values that fix
     the block ranges (defaults to ``df``), or ``cut`` gives ranges already
     computed by :func:`block_cut` (to share them between scans of one input).
     """
-    keys = list(keys)
     names = [a.name for a in aggs]
     clash = set(names) & set(df.columns)
     if clash:
         raise ValueError(f"output columns already exist: {sorted(clash)}")
+    columns = df.columns
+    df, keys = _with_keys(df, keys)
 
     if cut is None:
         cut = block_cut(order, bounds if bounds is not None else df, rows_per_block)
     if cut is None or cut.blocks <= 1:
         # Everything fits in one block: one window per key is bounded by
         # rows_per_block rows, and needs no summary or join.
-        return running_plain(df, keys, order, aggs, frame, tiebreak)
+        return running_plain(df, keys, order, aggs, frame, tiebreak).select(*columns, *names)
     blocked = with_block(df, order, cut, _BLOCK)
-    # Each key becomes a filled copy plus a null flag, so null keys still form
-    # a group of their own while the window, the summary and the join back all
-    # use the same plain, non-null columns: the detail rows are shuffled once
-    # and the join reuses that partitioning.
-    group_cols: list[str] = []
-    for i, k in enumerate(keys):
-        fill = _fill_value(blocked.schema[k].dataType)
-        blocked = blocked.withColumn(f"__kf{i}", F.coalesce(F.col(k), fill)) \
-            .withColumn(f"__kn{i}", F.col(k).isNull())
-        group_cols += [f"__kf{i}", f"__kn{i}"]
+    blocked, group_cols = _with_filled_keys(blocked, keys)
     part = group_cols + [_BLOCK]
     w_inside = _frame(order, tiebreak, frame)(Window.partitionBy(*part))
     inside = blocked.select("*", *[a.window_value(w_inside).alias(f"__in_{a.name}")
@@ -292,7 +284,29 @@ def running(df: DataFrame, keys: Sequence[str], order: str, aggs: Sequence[Runni
     joined = inside.join(prefix, on=part, how="left")
     merged = [a.merge(F.col(f"__pre_{a.name}"), F.col(f"__in_{a.name}")).alias(a.name)
               for a in aggs]
-    return joined.select(*df.columns, *merged)
+    return joined.select(*columns, *merged)
+
+
+def _with_keys(df: DataFrame, keys: Sequence[str | Column]) -> tuple[DataFrame, list[str]]:
+    """``df`` with every computed key as a column, and the names of all keys."""
+    names = [k if isinstance(k, str) else f"__key{i}" for i, k in enumerate(keys)]
+    computed = {n: k for n, k in zip(names, keys) if not isinstance(k, str)}
+    return (df.withColumns(computed) if computed else df), names
+
+
+def _with_filled_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """``df`` with a filled copy and a null flag of every key, and the names of these columns.
+
+    Null keys still form a group of their own, while the window, the summary
+    and the join back all use the same plain, non-null columns: the detail rows
+    are shuffled once and the join reuses that partitioning.
+    """
+    group_cols: list[str] = []
+    for i, k in enumerate(keys):
+        fill = _fill_value(df.schema[k].dataType)
+        df = df.withColumn(f"__kf{i}", F.coalesce(F.col(k), fill)).withColumn(f"__kn{i}", F.col(k).isNull())
+        group_cols += [f"__kf{i}", f"__kn{i}"]
+    return df, group_cols
 
 
 def _fill_value(dt: T.DataType) -> Column:
@@ -323,3 +337,56 @@ def running_plain(df: DataFrame, keys: Sequence[str], order: str, aggs: Sequence
     w = _frame(order, tiebreak, frame)(Window.partitionBy(*keys) if keys
                                        else Window.partitionBy())
     return df.select("*", *[a.window_value(w).alias(a.name) for a in aggs])
+
+
+# Rows per block of a running merge: each doubling of it costs one more pass over the rows.
+MERGE_ROWS_PER_BLOCK = 1 << 16
+
+
+def _merged_so_far(df: DataFrame, part: Sequence[str], order: Sequence[str], state: str,
+                   merge: Callable[[Column, Column], Column]) -> DataFrame:
+    """Replace ``state`` by the merge of all states up to the row, within ``part``.
+
+    Every pass merges in the result of the row 1, 2, 4, ... places before, so a
+    partition of n rows takes log2(n) passes, all over the same sorted rows.
+    """
+    w = Window.partitionBy(*part).orderBy(*order)
+    longest = df.groupBy(*part).count().agg(F.max("count")).first()[0] or 0
+    back = 1
+    while back < longest:
+        before = F.lag(state, back).over(w)
+        df = df.withColumn("__before", before).withColumn(state, F.when(
+            F.col("__before").isNull(), F.col(state)).otherwise(merge(F.col("__before"), F.col(state))))
+        back *= 2
+    return df.drop("__before")
+
+
+def running_merge(df: DataFrame, keys: Sequence[str | Column], order: str, name: str, state: Column,
+                  merge: Callable[[Column, Column], Column],
+                  rows_per_block: int = MERGE_ROWS_PER_BLOCK) -> DataFrame:
+    """Add ``name``: the states of all rows up to this one, per ``keys``, merged by the caller's rule.
+
+    ``state`` is one row's own result, never null, and ``merge(earlier, later)``
+    joins the results of two neighbouring stretches of rows into one of the same
+    type.  It must be associative and built from column expressions, so it runs
+    like any other expression; it need not be commutative.  ``order`` must be an
+    integral column without repeats inside a key.
+
+    Blocks work as in :func:`running`: rows merge inside their block, then the
+    last result of each block is merged along the key's blocks and joined back.
+    """
+    columns = df.columns
+    df, keys = _with_keys(df, keys)
+    df = df.withColumn(name, state)
+    cut = block_cut(order, df, rows_per_block)
+    if cut is None or cut.blocks == 1:
+        return _merged_so_far(df, keys, [order], name, merge).select(*columns, name)
+    df, group_cols = _with_filled_keys(with_block(df, order, cut, _BLOCK), keys)
+    part = [*group_cols, _BLOCK]
+    inside = _merged_so_far(df, part, [order], name, merge)
+    ends = inside.groupBy(*part).agg(F.max_by(name, order).alias("__end"))
+    ends = _merged_so_far(ends, group_cols, [_BLOCK], "__end", merge)
+    before = F.lag("__end").over(Window.partitionBy(*group_cols).orderBy(_BLOCK))
+    prefix = ends.select(*part, before.alias("__pre")).where("__pre IS NOT NULL")
+    return inside.join(prefix, on=part, how="left").select(*columns, F.when(
+        F.col("__pre").isNull(), F.col(name)).otherwise(merge(F.col("__pre"), F.col(name))).alias(name))

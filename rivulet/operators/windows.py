@@ -11,6 +11,8 @@ the whole feed in one task.
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +26,16 @@ def window_start_ms(ms: Column | str, size_ms: int) -> Column:
 
 
 def mark_late(df: DataFrame, order: str, ms: str, size_ms: int,
-              rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
-    """Add ``window_start_ms``, ``seen_ms`` (largest earlier time) and ``late``."""
+              rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+              seen_before: int | None = None) -> DataFrame:
+    """Add ``window_start_ms``, ``seen_ms`` (largest earlier time) and ``late``.
+
+    ``seen_before`` is the largest time seen before the first row of ``df``.
+    """
     with_seen = running(df, [], order, [running_max("seen_ms", ms)], frame="before",
                         rows_per_block=rows_per_block)
+    if seen_before is not None:
+        with_seen = with_seen.withColumn("seen_ms", F.greatest("seen_ms", F.lit(seen_before)))
     start = window_start_ms(ms, size_ms)
     return (with_seen
             .withColumn("window_start_ms", start)
@@ -45,7 +53,12 @@ def window_sums(df: DataFrame, order: str, ms: str, value: str, size_ms: int) ->
     grouped = (df.groupBy(start.alias("window_start_ms"))
                .agg(F.min_by(F.col(ms), F.col(order)).alias("first_ms"),
                     F.sum(F.col(value).cast("long")).alias("total")))
-    return grouped.select(
+    return window_bounds(grouped, size_ms)
+
+
+def window_bounds(sums: DataFrame, size_ms: int, keys: Sequence[str] = ()) -> DataFrame:
+    """``(window_start, window_end, *keys, first_ms, total)`` with both bounds as timestamps."""
+    return sums.select(
         F.timestamp_millis(F.col("window_start_ms")).alias("window_start"),
         F.timestamp_millis(F.col("window_start_ms") + F.lit(size_ms)).alias("window_end"),
-        "first_ms", "total")
+        *keys, "first_ms", "total")

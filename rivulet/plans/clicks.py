@@ -15,7 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rivulet.functions.parse import parse_fields
 from rivulet.operators.aggregates import count_by, top_one
+from rivulet.operators.components import components
 from rivulet.operators.running import (DEFAULT_ROWS_PER_BLOCK, BlockCut, block_cut,
                                        running, running_count, running_max, running_min,
                                        running_sum, with_block)
@@ -128,6 +130,56 @@ def late_hit_rows(hits: DataFrame, size_ms: int = LATE_HIT_WINDOW_MS,
         F.timestamp_millis("window_start_ms").alias("window_start"), "seen_ms")
 
 
+def typed_clicks(lines: DataFrame) -> DataFrame:
+    """``(line_no, user_id, site)`` from lines ``user,ip,time,agent,site,...``; a short line fails."""
+    return parse_fields(lines, [("user_id", 0, "string"), ("site", 4, "string")], keep=["line_no"])
+
+
+def sessions(hits: DataFrame, gap_minutes: int = 30, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK
+             ) -> DataFrame:
+    """One row per visit: a user's clicks with no pause longer than ``gap_minutes``.
+
+    Clicks are ordered by ``seen_at``, then ``hit_id``; those without ``seen_at``
+    are left out.  A click opens a session when the latest earlier time of its
+    user is too long ago; the latest opening so far names a click's session.
+    Both are running maxima, so a crawler with very many clicks is spread over
+    tasks.  Clicks are first summed up per session and site.
+    """
+    timed = (hits.where("seen_at IS NOT NULL")
+             .select("user_id", "site", "hit_id", F.unix_micros("seen_at").alias("at")))
+    cut = block_cut("at", timed, rows_per_block)
+    spaced = running(timed, ["user_id"], "at", [running_max("previous", "at")], frame="before", cut=cut)
+    opens = F.col("previous").isNull() | (F.col("at") - F.col("previous") > gap_minutes * 60_000_000)
+    visits = running(spaced, ["user_id"], "at", [running_max("began", F.when(opens, F.col("at")))],
+                     frame="range", cut=cut)
+    click = F.struct("at", "hit_id", "site")
+    per_site = visits.groupBy("user_id", "began", "site").agg(
+        F.count(F.lit(1)).alias("clicks"), F.min(click).alias("first"), F.max(click).alias("last"))
+    return (per_site.groupBy("user_id", "began")
+            .agg(F.sum("clicks").alias("clicks"), F.count(F.lit(1)).alias("sites"),
+                 F.min("first").alias("first"), F.max("last").alias("last"))
+            .select("user_id", F.timestamp_micros("began").alias("session_start"),
+                    F.timestamp_micros("last.at").alias("session_end"), "clicks", "sites",
+                    F.col("first.site").alias("entry_site"), F.col("last.site").alias("exit_site")))
+
+
+def linked_users(hits: DataFrame) -> DataFrame:
+    """``(user_id, group_id, users)``: users linked by shared addresses, through any chain of links.
+
+    ``group_id`` is the group's smallest user.  Every address links its users to
+    the smallest one among them, so an address with very many users gives one
+    link per user, not one per pair.
+    """
+    pairs = hits.select("user_id", "ip").distinct()
+    smallest = pairs.where("ip IS NOT NULL").groupBy("ip").agg(F.min("user_id").alias("b"))
+    links = pairs.join(smallest, "ip").select(F.col("user_id").alias("a"), "b")
+    alone = pairs.select(F.col("user_id").alias("a"), F.col("user_id").alias("b"))
+    groups = components(links.union(alone).distinct())
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("users"))
+    return groups.join(sizes, "component").select(F.col("node").alias("user_id"),
+                                                  F.col("component").alias("group_id"), "users")
+
+
 # --- running logs --------------------------------------------------------------
 
 def site_running_counts(hits: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
@@ -147,6 +199,17 @@ def pair_running_counts(hits: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_
                    [running_count("clicks")], rows_per_block=rows_per_block, cut=cut)
 
 
+def daily_running_counts(hits: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """``(hit_id, site, day, clicks)``: clicks of the hit's site so far on the day it was seen.
+
+    Hits without ``seen_at`` are left out.  A late hit counts for its own day.
+    """
+    seen = hits.where("seen_at IS NOT NULL").select("hit_id", "site", "seen_at")
+    day = F.to_date("seen_at")
+    r = running(seen, ["site", day], "hit_id", [running_count("clicks")], rows_per_block=rows_per_block)
+    return r.select("hit_id", "site", day.alias("day"), "clicks")
+
+
 def site_update_counts(hits: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK
                        ) -> DataFrame:
     """``(hit_id, site, updates)``: pair updates so far per site.
@@ -398,6 +461,18 @@ def least_clicked_site_running(spark: SparkSession, base_dir: str) -> DataFrame:
     return least_clicked_running(_hits(spark, base_dir))
 
 
+def site_clicks_today_running(spark: SparkSession, base_dir: str) -> DataFrame:
+    return daily_running_counts(_hits(spark, base_dir))
+
+
+def user_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sessions(_hits(spark, base_dir))
+
+
+def visitor_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    return linked_users(_hits(spark, base_dir))
+
+
 def clickstream_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return clickstream_logs(_hits(spark, base_dir))
 
@@ -535,3 +610,24 @@ UNION ALL SELECT 'site_updates', hit_id, site, NULL, CAST(n AS BIGINT) FROM lt
 UNION ALL SELECT 'leader', hit_id, hi.s, NULL, CAST(hi.n AS BIGINT) FROM lt
 UNION ALL SELECT 'trailer', hit_id, lo.s, NULL, CAST(lo.n AS BIGINT) FROM lt
 """
+
+SITE_CLICKS_TODAY_RUNNING_SQL = """
+SELECT hit_id, site, CAST(seen_at AS DATE) AS day,
+       count(*) OVER (PARTITION BY site, CAST(seen_at AS DATE) ORDER BY hit_id
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS clicks
+FROM site_hits WHERE seen_at IS NOT NULL
+"""
+
+USER_SESSIONS_SQL = """
+WITH spaced AS (
+  SELECT *, lag(seen_at) OVER (PARTITION BY user_id ORDER BY seen_at, hit_id) AS previous
+  FROM site_hits WHERE seen_at IS NOT NULL),
+numbered AS (
+  SELECT *, sum(CASE WHEN previous IS NULL OR seen_at - previous > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+              OVER (PARTITION BY user_id ORDER BY seen_at, hit_id ROWS UNBOUNDED PRECEDING) AS visit
+  FROM spaced)
+SELECT user_id, min(seen_at) AS session_start, max(seen_at) AS session_end, count(*) AS clicks,
+       count(DISTINCT site) AS sites, first(site ORDER BY seen_at, hit_id) AS entry_site,
+       last(site ORDER BY seen_at, hit_id) AS exit_site
+FROM numbered GROUP BY user_id, visit
+"""

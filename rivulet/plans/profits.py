@@ -15,13 +15,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.functions.parse import parse_fields
 from rivulet.operators.aggregates import totals_by
-from rivulet.operators.running import (DEFAULT_ROWS_PER_BLOCK, running, running_count,
-                                       running_first_row, running_max, running_max_row,
-                                       running_min, running_min_row, running_sum)
+from rivulet.operators.running import (DEFAULT_ROWS_PER_BLOCK, MERGE_ROWS_PER_BLOCK, running,
+                                       running_count, running_first_row, running_max,
+                                       running_max_row, running_merge, running_min, running_min_row, running_sum)
 from rivulet.sources.tables import read_table
 
 PAYLOAD = ("category", "product")
+# Where the fields stand in a raw sale line.
+SALE_FIELDS = [("month", 1, "string"), ("category", 2, "string"), ("product", 3, "string"),
+               ("profit", 4, "int")]
 # The four running extreme logs: min and max keep the month's first line's
 # fields, min_by and max_by emit the whole lowest or highest line.
 EXTREME_KINDS = ("min", "max", "min_by", "max_by")
@@ -146,6 +150,49 @@ def profit_by_category(tx: DataFrame) -> DataFrame:
                      total_name="total", mean_name="mean")
 
 
+def typed_sales(lines: DataFrame, strict: bool = False) -> DataFrame:
+    """``(line_no, month, category, product, profit)`` from lines ``day,month,category,product,profit``.
+
+    A line is bad when it has fewer than 5 fields or its profit is not a 32-bit
+    integer.  Bad lines are left out (see :func:`rejected_sales`), or fail the
+    query with ``strict``.
+    """
+    typed = parse_fields(lines, SALE_FIELDS, keep=["line_no"], strict=strict)
+    return typed if strict else typed.where("valid").drop("valid")
+
+
+def rejected_sales(lines: DataFrame) -> DataFrame:
+    """``(line_no, value)`` for every line that :func:`typed_sales` leaves out."""
+    return (parse_fields(lines, SALE_FIELDS, keep=["line_no", "value"], strict=False)
+            .where("NOT valid").select("line_no", "value"))
+
+
+def category_drawdown(tx: DataFrame, rows_per_block: int = MERGE_ROWS_PER_BLOCK) -> DataFrame:
+    """``(seq, category, balance, peak, drawdown)``: how far a category ever fell from a high.
+
+    A category's balance starts at 0 and adds up its profits.  A stretch of
+    sales is summed up by its total, the highest and lowest balance in it and
+    its deepest fall, all counted from a balance of 0 at its start.  Two
+    stretches in a row make one: the later balances are lifted by the earlier
+    total, and the deepest fall may also lead from one into the other.
+    """
+    profit, zero = F.col("profit").cast("long"), F.lit(0).cast("long")
+
+    def stretch(total, peak, low, fall):
+        return F.struct(total.alias("total"), peak.alias("peak"), low.alias("low"), fall.alias("fall"))
+
+    def merge(a, b):
+        low = a["total"] + b["low"]
+        return stretch(a["total"] + b["total"], F.greatest(a["peak"], a["total"] + b["peak"]),
+                       F.least(a["low"], low), F.greatest(a["fall"], b["fall"], a["peak"] - low))
+
+    sale = stretch(profit, F.greatest(profit, zero), F.least(profit, zero), F.greatest(-profit, zero))
+    r = running_merge(tx.select("seq", "category", "profit"), ["category"], "seq", "so_far", sale, merge,
+                      rows_per_block)
+    return r.select("seq", "category", F.col("so_far.total").alias("balance"),
+                    F.col("so_far.peak").alias("peak"), F.col("so_far.fall").alias("drawdown"))
+
+
 def daily_trend(tx: DataFrame) -> DataFrame:
     """``(date, lines, total, week_total)``: profit per day and over the seven days up to it.
 
@@ -165,6 +212,10 @@ def daily_trend(tx: DataFrame) -> DataFrame:
 
 # --- table-level queries -------------------------------------------------------
 
+def category_drawdown_running(spark: SparkSession, base_dir: str) -> DataFrame:
+    return category_drawdown(_sales(spark, base_dir))
+
+
 def daily_profit_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_trend(_sales(spark, base_dir))
 
@@ -308,3 +359,13 @@ SELECT date, lines, total,
             AS BIGINT) AS week_total
 FROM daily
 """
+
+CATEGORY_DRAWDOWN_RUNNING_SQL = """
+WITH balances AS (
+  SELECT seq, category, sum(profit) OVER (PARTITION BY category ORDER BY seq) AS balance FROM transactions),
+peaks AS (
+  SELECT *, greatest(0, max(balance) OVER (PARTITION BY category ORDER BY seq)) AS peak FROM balances)
+SELECT seq, category, CAST(balance AS BIGINT) AS balance, CAST(peak AS BIGINT) AS peak,
+       CAST(max(peak - balance) OVER (PARTITION BY category ORDER BY seq) AS BIGINT) AS drawdown
+FROM peaks
+"""

@@ -12,6 +12,8 @@ compared as written and repeated lines count each time.
 
 from __future__ import annotations
 
+from typing import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,10 @@ DRIVER_FIELD = 3
 PICKUP_FIELD = 5
 DESTINATION_FIELD = 6
 PASSENGERS_FIELD = 7
+FARE_FIELD = 4
+
+AMOUNT_PATTERN = r"^[+-]?[0-9]{1,9}(\.[0-9]{1,2})?\z"
+REPORT_DIMENSIONS = {"pickup": PICKUP_FIELD, "driver": DRIVER_FIELD}
 
 
 def classify(lines: DataFrame) -> DataFrame:
@@ -94,6 +100,27 @@ def mean_passengers_by_field(lines: DataFrame, field_index: int = DESTINATION_FI
     return mean_passengers(good, name)
 
 
+def measure_report(lines: DataFrame, measure_field: int = FARE_FIELD,
+                   dimensions: Mapping[str, int] = REPORT_DIMENSIONS) -> DataFrame:
+    """``(dimension, name, rides, total, mean)`` of a money field, per value of each dimension.
+
+    ``dimensions`` maps the label of a dimension to its field.  A line without a
+    proper amount in ``measure_field`` (at most nine digits, then at most two
+    decimals) is left out; passengers are not looked at.  Sums are exact.
+    """
+    p = F.col("parts")
+    amount = field(p, measure_field)
+    good = (lines.filter(~F.col("value").contains(NULL_MARKER))
+            .select(fields("value").alias("parts"))
+            .filter((F.size(p) >= MIN_FIELDS) & amount.rlike(AMOUNT_PATTERN))
+            .select(amount.cast("decimal(11,2)").alias("amount"), F.explode(F.array(*[
+                F.struct(F.lit(label).alias("dimension"), field(p, index).alias("name"))
+                for label, index in dimensions.items()])).alias("d")))
+    return (good.groupBy("d.dimension", "d.name")
+            .agg(F.count(F.lit(1)).alias("rides"), F.sum("amount").cast("decimal(20,2)").alias("total"))
+            .withColumn("mean", F.col("total").cast("double") / F.col("rides")))
+
+
 def ride_report(rides: DataFrame) -> DataFrame:
     """``(report, name, total, mean)``: top destination, mean per pickup, mean per driver.
 
@@ -182,6 +209,11 @@ def ride_rejection_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return rejection_counts(_lines(spark, base_dir))
 
 
+def cab_fare_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return measure_report(_lines(spark, base_dir)).withColumnsRenamed(
+        {"total": "total_fare", "mean": "mean_fare"})
+
+
 def cab_ride_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return ride_report(typed_rides(_lines(spark, base_dir)))
 
@@ -276,3 +308,16 @@ SELECT 'driver_mean', driver, CAST(sum(passengers) AS BIGINT),
        CAST(sum(passengers) AS DOUBLE) / count(*)
 FROM rides GROUP BY driver
 """
+
+CAB_FARE_REPORT_SQL = """
+WITH split AS (SELECT string_split(value, ',') AS f FROM ride_lines WHERE NOT contains(value, ',''null''')),
+good AS (
+  SELECT f, CAST(f[5] AS DECIMAL(11,2)) AS fare FROM split
+  WHERE len(f) >= 8 AND regexp_full_match(f[5], '[+-]?[0-9]{1,9}([.][0-9]{1,2})?')),
+named AS (
+  SELECT 'pickup' AS dimension, f[6] AS name, fare FROM good
+  UNION ALL SELECT 'driver', f[4], fare FROM good)
+SELECT dimension, name, count(*) AS rides, CAST(sum(fare) AS DECIMAL(20,2)) AS total_fare,
+       CAST(sum(fare) AS DOUBLE) / count(*) AS mean_fare
+FROM named GROUP BY dimension, name
+"""

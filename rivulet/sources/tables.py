@@ -56,6 +56,13 @@ TICKS = T.StructType([
     T.StructField("value", T.LongType(), False),
 ])
 
+KEYED_TICKS = T.StructType([
+    T.StructField("seq", T.LongType(), False),
+    T.StructField("ms", T.LongType(), False),
+    T.StructField("key", T.LongType(), False),
+    T.StructField("value", T.LongType(), False),
+])
+
 NUMBER_LINES = T.StructType([
     T.StructField("line_id", T.LongType(), False),
     T.StructField("value", T.StringType(), False),
@@ -74,6 +81,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "transactions": TRANSACTIONS,
     "site_hits": SITE_HITS,
     "ticks": TICKS,
+    "keyed_ticks": KEYED_TICKS,
     "number_lines": NUMBER_LINES,
     "seeds": SEEDS,
 }
@@ -94,6 +102,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+def stream_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Table ``name`` of ``base_dir`` as a stream, whether it is one file or a folder of files."""
+    # A file stream takes a single file only as a pattern; this one matches just the table.
+    pattern = table_path(base_dir, name)[:-1] + "[t]"
+    return spark.readStream.schema(SCHEMAS[name]).parquet(pattern)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Plain text files as one ``value`` row per line, without one ``\\r`` before its end.
 

@@ -1,21 +1,20 @@
 """Structured Streaming forms of the jobs: stateful running logs, windows and sinks."""
 
-from rivulet.streaming.jobs import (append_end_of_input, as_tuples,
-                                    distinct_users_from_visits_stream, distinct_users_stream,
-                                    even_odd_stream, first_visits_stream, leader_stream,
+from rivulet.streaming.jobs import (as_tuples, distinct_users_from_visits_stream,
+                                    even_odd_stream, first_visits_stream,
                                     monthly_extremes_stream, monthly_mean_stream,
                                     monthly_totals_stream, name_counts_stream,
                                     pair_counts_stream, site_counts_stream, socket_stream,
-                                    start, start_leader_batches, table_stream,
-                                    text_name_counts_stream, text_stream, text_ticks,
-                                    window_sums_stream)
+                                    start, table_stream, text_name_counts_stream,
+                                    text_stream, text_ticks)
+from rivulet.streaming.leaders import start_leader_batches
 from rivulet.streaming.running import Fold, running_stream
+from rivulet.streaming.windows import open_windows, start_window_batches
 
 __all__ = [
-    "Fold", "running_stream", "append_end_of_input", "as_tuples",
-    "distinct_users_from_visits_stream", "distinct_users_stream", "even_odd_stream",
-    "first_visits_stream", "leader_stream", "monthly_extremes_stream", "monthly_mean_stream",
-    "monthly_totals_stream", "name_counts_stream", "pair_counts_stream", "site_counts_stream",
-    "socket_stream", "start", "start_leader_batches", "table_stream",
-    "text_name_counts_stream", "text_stream", "text_ticks", "window_sums_stream",
+    "Fold", "running_stream", "as_tuples", "distinct_users_from_visits_stream",
+    "even_odd_stream", "first_visits_stream", "monthly_extremes_stream",
+    "monthly_mean_stream", "monthly_totals_stream", "name_counts_stream", "open_windows",
+    "pair_counts_stream", "site_counts_stream", "socket_stream", "start", "start_leader_batches",
+    "start_window_batches", "table_stream", "text_name_counts_stream", "text_stream", "text_ticks",
 ]

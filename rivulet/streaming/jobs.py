@@ -170,18 +170,6 @@ def pair_counts_stream(hits: DataFrame) -> DataFrame:
                           "hit_id long, site string, user_id string, clicks long")
 
 
-def distinct_users_stream(hits: DataFrame) -> DataFrame:
-    """``(hit_id, site, users)``: running distinct users per site in one query.
-
-    The state of a site holds every user seen there, so this suits sites with
-    modest audiences; :func:`first_visits_stream` with
-    :func:`distinct_users_from_visits_stream` keeps only a flag per pair and a
-    count per site.
-    """
-    return running_stream(hits, ["site"], "hit_id", [Fold("users", "distinct_count", "user_id")],
-                          ["hit_id", "site"], "hit_id long, site string, users long")
-
-
 def first_visits_stream(hits: DataFrame) -> DataFrame:
     """``(hit_id, site, visit)``: 1 on the first hit of each (site, user) pair, else 0.
 
@@ -204,83 +192,7 @@ def distinct_users_from_visits_stream(visits: DataFrame) -> DataFrame:
                           ["hit_id", "site"], "hit_id long, site string, users long")
 
 
-def leader_stream(site_log: DataFrame, which: str = "leader") -> DataFrame:
-    """Running leader (or trailer) over a site count log ``(hit_id, site, clicks)``.
-
-    This is a second query over the log written by :func:`site_counts_stream`
-    (one query cannot chain two stateful folds).  The answer has no key, so
-    each micro-batch of the log is folded in one task; its state is one row.
-    Read the log with whole micro-batches per trigger so entries stay in order.
-    """
-    if which not in ("leader", "trailer"):
-        raise ValueError("which must be 'leader' or 'trailer'")
-    kind = "max_row" if which == "leader" else "min_row"
-    keyed = site_log.withColumn("__all", F.lit(0))
-    r = running_stream(keyed, ["__all"], ["hit_id", "clicks"],
-                       [Fold("best", kind, "clicks", ("site",))], ["hit_id"],
-                       "hit_id long, best long, best_site string")
-    return r.select("hit_id", F.col("best_site").alias("site"), F.col("best").alias("clicks"))
-
-
-def start_leader_batches(site_log: DataFrame, output: str, checkpoint: str,
-                         which: str = "leader", trigger: str = "available_now",
-                         rows_per_block: int | None = None) -> StreamingQuery:
-    """Running leader (or trailer) over a streaming site count log, spread over tasks.
-
-    Each micro-batch of ``site_log`` (``hit_id, site, clicks``) is a batch
-    DataFrame inside ``foreachBatch``: the blocked running scan computes the
-    best entry so far within the batch, in parallel, and one carried row, the
-    answer after the previous batch, is merged in.  Output rows go to
-    ``output/batch_id=<n>`` and the carry to ``<checkpoint>/carry/batch_id=<n>``,
-    both overwritten when a batch is run again after a failure, so the result
-    is written exactly once.  Micro-batches must arrive in ``hit_id`` order.
-    """
-    from rivulet.operators.running import (DEFAULT_ROWS_PER_BLOCK, running, running_max,
-                                           running_min)
-
-    if which not in ("leader", "trailer"):
-        raise ValueError("which must be 'leader' or 'trailer'")
-    block = rows_per_block or DEFAULT_ROWS_PER_BLOCK
-    spark = site_log.sparkSession
-    carry_root = f"{checkpoint.rstrip('/')}/carry"
-    entry_ddl = "clicks long, at long, site string"
-
-    def entry(clicks, hit_id, site):
-        at = F.bitwise_not(hit_id) if which == "leader" else hit_id
-        return F.struct(clicks.alias("clicks"), at.alias("at"), site.alias("site"))
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        prior = None
-        if batch_id > 0:
-            prior = (spark.read.schema(entry_ddl)
-                     .parquet(f"{carry_root}/batch_id={batch_id - 1}").first())
-        value = entry(F.col("clicks"), F.col("hit_id"), F.col("site"))
-        agg = running_max("best", value) if which == "leader" else running_min("best", value)
-        led = running(batch.select("hit_id", "site", "clicks"), [], "hit_id", [agg],
-                      tiebreak=["clicks"], rows_per_block=block)
-        if prior is not None:
-            carried = F.struct(F.lit(prior["clicks"]).cast("long").alias("clicks"),
-                               F.lit(prior["at"]).cast("long").alias("at"),
-                               F.lit(prior["site"]).cast("string").alias("site"))
-            pick = F.greatest if which == "leader" else F.least
-            led = led.withColumn("best", pick(F.col("best"), carried))
-        out = led.select("hit_id", F.col("best.site").alias("site"),
-                         F.col("best.clicks").alias("clicks"))
-        out.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
-        best = led.select("best")
-        if prior is not None:  # a batch without rows keeps the answer
-            best = best.union(spark.range(1).select(carried))
-        final = (best.agg((F.max if which == "leader" else F.min)("best").alias("b"))
-                 .where("b IS NOT NULL").select("b.clicks", "b.at", "b.site"))
-        final.coalesce(1).write.mode("overwrite").parquet(f"{carry_root}/batch_id={batch_id}")
-
-    w = site_log.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
-    w = w.trigger(availableNow=True) if trigger == "available_now" else \
-        w.trigger(processingTime=trigger)
-    return w.start()
-
-
-# --- stateless and windowed ------------------------------------------------------
+# --- stateless ------------------------------------------------------
 
 def even_odd_stream(lines: DataFrame) -> DataFrame:
     """``(route, value)`` text rows: ``even``/``odd`` numbers, ``rejected`` lines with their id.
@@ -297,46 +209,6 @@ def even_odd_stream(lines: DataFrame) -> DataFrame:
     return lines.select(route.alias("route"), text.alias("value"))
 
 
-def window_sums_stream(ticks: DataFrame, size_ms: int = 5_000,
-                       delay: str = "0 seconds") -> DataFrame:
-    """Event-time tumbling window sums with a watermark trailing the largest time seen.
-
-    Each window is emitted once, in ``append`` mode, after the watermark
-    passes its end; rows for windows already closed are dropped as late.
-    The watermark advances between micro-batches.  ``first_ms`` is the time
-    of the window's earliest-arrived row when the input has a ``seq`` column,
-    else its smallest time (the same on a feed whose times ascend).
-    """
-    ts = F.timestamp_millis(F.col("ms"))
-    first = (F.min_by("ms", "seq") if "seq" in ticks.columns else F.min("ms"))
-    return (ticks.withColumn("ts", ts)
-            .withWatermark("ts", delay)
-            .groupBy(F.window("ts", f"{size_ms} milliseconds"))
-            .agg(first.alias("first_ms"),
-                 F.sum("value").alias("total"))
-            .select(F.col("window.start").alias("window_start"),
-                    F.col("window.end").alias("window_end"), "first_ms", "total"))
-
-
-# Event time of the end-of-input marker: 9999-12-30 00:00:00 UTC, later than any
-# real event, in a window that never closes.
-END_OF_INPUT_MS = 253_402_041_600_000
-
-
-def append_end_of_input(spark: SparkSession, folder: str, table: str = "ticks") -> None:
-    """Append an end-of-input marker file to a watched tick folder.
-
-    Streaming ``append`` mode emits a window only once the watermark passes
-    its end, so the last windows of a finished feed stay open.  The marker is
-    one row far in the future with value 0: it moves the watermark past every
-    real window, which are then emitted by the next micro-batch, while the
-    marker's own window never closes and is never emitted.
-    """
-    schema = SCHEMAS[table]
-    marker = spark.createDataFrame([(2**63 - 1, END_OF_INPUT_MS, 0)], schema)
-    marker.coalesce(1).write.mode("append").parquet(folder)
-
-
 def as_tuples(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One ``(a,b,c)`` text column, for a text sink."""
     return df.select(tuple_text(*columns).alias("value"))

@@ -29,8 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-KINDS = ("sum", "count", "min", "max", "min_row", "max_row", "first_row", "distinct_count",
-         "first_flag")
+KINDS = ("sum", "count", "min", "max", "min_row", "max_row", "first_row", "first_flag")
 
 
 @dataclass(frozen=True)
@@ -40,10 +39,8 @@ class Fold:
     ``kind``: ``sum``, ``count``, ``min``, ``max`` (of ``value``);
     ``min_row``/``max_row`` (the row with the lowest/highest ``value`` so
     far, earliest on ties, carrying ``payload``); ``first_row`` (the key's
-    first row's ``payload``); ``distinct_count`` (distinct ``value`` so far,
-    equal rows getting equal answers; the state holds every value seen, so
-    it suits keys with few distinct values); ``first_flag`` (1 on the key's
-    very first row, 0 after; the state is one flag).
+    first row's ``payload``); ``first_flag`` (1 on the key's very first row,
+    0 after; the state is one flag).
 
     ``peers=True`` gives rows with equal order the value after the last of
     them (a range frame) instead of successive values.
@@ -124,13 +121,6 @@ def _fold_batch(pdf: pd.DataFrame, folds: Sequence[Fold], st: dict,
                 flag[0] = 1
             out[f.name] = flag
             st[f.name] = True
-        elif f.kind == "distinct_count":
-            seen = set(prev or [])
-            vals = pdf[f.value]
-            new = (~vals.duplicated()) & (~vals.isin(seen))
-            out[f.name] = np.cumsum(new.to_numpy(dtype="int64")) + len(seen)
-            seen.update(_py(v) for v in vals[new])
-            st[f.name] = sorted(seen, key=lambda v: (v is None, v))
         if f.peers and order:
             # Equal order values share the value after the last of them.
             last = pd.Series(np.asarray(out[f.name])).groupby(

@@ -11,7 +11,7 @@ import pytest
 from rivulet.session import build_session
 
 TABLES = ["name_lines", "people", "locations", "ride_lines", "transactions", "site_hits",
-          "ticks", "number_lines", "seeds"]
+          "ticks", "keyed_ticks", "number_lines", "seeds"]
 
 
 @pytest.fixture(scope="session")
@@ -58,6 +58,8 @@ def normalise(df: pd.DataFrame) -> pd.DataFrame:
     for c in df.columns:
         if pd.api.types.infer_dtype(df[c], skipna=True) == "date":  # Spark's dates; DuckDB's are timestamps
             df[c] = pd.to_datetime(df[c]).astype("datetime64[us]")
+        if pd.api.types.infer_dtype(df[c], skipna=True) == "decimal":
+            df[c] = df[c].astype("float64")
         if str(df[c].dtype).startswith("datetime"):
             df[c] = _naive_utc(df[c])
     return df.sort_values(list(df.columns), na_position="first").reset_index(drop=True)

@@ -1,6 +1,6 @@
 """Every job that has reference SQL gives the same rows as DuckDB on the same tables.
 
-Jobs are found by convention: a job function ``name`` in a plans module is
+Jobs are found by convention: a job function ``name`` in a module is
 checked against the module's ``NAME_SQL`` constant when there is one.  Runs
 at scale 0.01 and on the small tables full of nulls, repeats and odd text.
 """
@@ -12,10 +12,11 @@ import os
 import pytest
 
 from rivulet.plans import clicks, names, numbers, people, profits, rides, seeds, ticks
+from rivulet.streaming import leaders, windows
 
 from conftest import assert_same_rows, duck
 
-MODULES = [clicks, names, numbers, people, profits, rides, seeds, ticks]
+MODULES = [clicks, names, numbers, people, profits, rides, seeds, ticks, windows, leaders]
 
 
 def _jobs():

@@ -174,11 +174,27 @@ def test_stream_command_reads_raw_text(spark, tmp_path):
     assert _lines(out) == ["(Noman,1)", "(Noman,2)"]
     ticks_feed = tmp_path / "ticks"
     ticks_feed.mkdir()
-    _write(ticks_feed / "a.txt", "".join(f"{50 * i},1\n" for i in range(250)))
+    _write(ticks_feed / "a.txt", "".join(f"{50 * i},1\n" for i in range(150)))
+    _write(ticks_feed / "b.txt", "".join(f"{50 * i},1\n" for i in range(150, 250)))
+    os.utime(ticks_feed / "a.txt", (1_700_000_000, 1_700_000_000))
     win = str(tmp_path / "win")
     assert cli_main(["stream", "tick-windows", "--text", "--feed", str(ticks_feed), "--output",
-                     win, "--checkpoint", str(tmp_path / "c2")]) == 0
-    assert _lines(win) == ["(0,100)", "(5000,100)"]
+                     win, "--checkpoint", str(tmp_path / "c2"), "--files-per-batch", "1"]) == 0
+    assert _lines(os.path.join(win, "batch_id=0")) == ["(0,100)"]
+    assert _lines(os.path.join(win, "batch_id=1")) == ["(5000,100)"]
+    both = str(tmp_path / "both")
+    assert cli_main(["stream", "tick-windows", "--text", "--feed", str(ticks_feed), "--output",
+                     both, "--checkpoint", str(tmp_path / "c3"), "--files-per-batch", "2"]) == 0
+    assert _lines(os.path.join(both, "batch_id=0")) == ["(0,100)", "(5000,100)"]
+
+
+def test_stream_command_prints_closed_windows(spark, tmp_path, capfd):
+    feed = str(tmp_path / "feed")
+    spark.createDataFrame([(1, 100, 7), (2, 5000, 1)], "seq long, ms long, value long") \
+        .coalesce(1).write.parquet(feed)
+    assert cli_main(["stream", "tick-windows", "--feed", feed, "--console",
+                     "--checkpoint", str(tmp_path / "c")]) == 0
+    assert "|100     |7    |" in capfd.readouterr().out
 
 
 def test_monthly_mean_and_clickstream_outputs(spark, tmp_path):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -80,13 +81,12 @@ def test_click_streams_equal_batch(spark, sf, tmp_path):
     _feed(spark, sf, "site_hits", feed, 3)
     hits = read_table(spark, sf, "site_hits")
     cases = [("site", st.site_counts_stream, clicks.site_running_counts),
-             ("pair", st.pair_counts_stream, clicks.pair_running_counts),
-             ("users", st.distinct_users_stream, clicks.distinct_users_running)]
+             ("pair", st.pair_counts_stream, clicks.pair_running_counts)]
     for name, stream_fn, batch_fn in cases:
         out, ckpt = str(tmp_path / name), str(tmp_path / f"{name}-ckpt")
         _run(stream_fn(st.table_stream(spark, str(feed), "site_hits")), out, ckpt)
         assert_same_rows(spark.read.parquet(out).toPandas(), batch_fn(hits).toPandas())
-    # Distinct users at scale: a flag per pair, then a count per site.
+    # Distinct users: a flag per pair, then a count per site.
     out, ckpt = str(tmp_path / "visits"), str(tmp_path / "visits-ckpt")
     _run(st.first_visits_stream(st.table_stream(spark, str(feed), "site_hits")), out, ckpt)
     visits = spark.readStream.schema(spark.read.parquet(out).schema).parquet(out)
@@ -94,13 +94,6 @@ def test_click_streams_equal_batch(spark, sf, tmp_path):
     _run(st.distinct_users_from_visits_stream(visits), out2, ckpt2)
     assert_same_rows(spark.read.parquet(out2).toPandas(),
                      clicks.distinct_users_running(hits).toPandas())
-    # The leader is a second query over the site log written above.
-    log = spark.readStream.schema(spark.read.parquet(str(tmp_path / "site")).schema) \
-        .parquet(str(tmp_path / "site"))
-    out, ckpt = str(tmp_path / "lead"), str(tmp_path / "lead-ckpt")
-    _run(st.leader_stream(log), out, ckpt)
-    assert_same_rows(spark.read.parquet(out).toPandas(),
-                     clicks.most_clicked_running(hits).toPandas())
 
 
 def test_name_count_stream_equals_batch(spark, sf, tmp_path):
@@ -127,40 +120,65 @@ def test_even_odd_stream_routes(spark, tmp_path):
                    ("4", "even"), ("4,2147483648", "rejected")]
 
 
-def test_window_stream_watermark(spark, tmp_path):
-    feed = tmp_path / "feed"
-    os.makedirs(feed)
-    batches = [[(0, 1000, 1), (1, 4999, 2), (2, 5000, 4), (3, 2000, 10)],
-               [(4, 3000, 100), (5, 6000, 8)],
-               [(6, 4000, 1000), (7, 10000, 16)]]
-    for i, b in enumerate(batches):
-        t = pa.table({"seq": pa.array([r[0] for r in b], pa.int64()),
-                      "ms": pa.array([r[1] for r in b], pa.int64()),
-                      "value": pa.array([r[2] for r in b], pa.int64())})
-        path = str(feed / f"b{i}.parquet")
-        pq.write_table(t, path)
-        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
-    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    _run(st.window_sums_stream(st.table_stream(spark, str(feed), "ticks")), out, ckpt)
-    got = {r["first_ms"]: r["total"] for r in spark.read.parquet(out).collect()}
-    # The watermark moves between micro-batches: a row one batch behind still
-    # counts, a row two batches behind is dropped, the last window stays open.
-    assert got == {1000: 113, 5000: 12}
-
-
-def test_window_stream_flushes_at_end_of_input(spark, tmp_path):
-    feed = str(tmp_path / "feed")
-    steady = [(i, 50 * i, 1) for i in range(250)]
-    spark.createDataFrame(steady, "seq long, ms long, value long").coalesce(1) \
-        .write.parquet(feed)
-    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    _run(st.window_sums_stream(st.table_stream(spark, feed, "ticks")), out, ckpt)
-    before = {r["first_ms"]: r["total"] for r in spark.read.parquet(out).collect()}
-    assert before == {0: 100, 5000: 100}
-    st.append_end_of_input(spark, feed)
-    _run(st.window_sums_stream(st.table_stream(spark, feed, "ticks")), out, ckpt)
-    after = {r["first_ms"]: r["total"] for r in spark.read.parquet(out).collect()}
-    assert after == {0: 100, 5000: 100, 10000: 50}
+def _tick_file(feed, number: int, ticks) -> None:
+    """Add ticks (seq, ms, key, value) to a feed folder as its next file."""
+    os.makedirs(feed, exist_ok=True)
+    columns = zip(*ticks) if ticks else [[], [], [], []]
+    table = pa.table({n: pa.array(list(c), pa.int64())
+                      for n, c in zip(("seq", "ms", "key", "value"), columns)})
+    path = os.path.join(feed, f"b{number}.parquet")
+    pq.write_table(table, path)
+    os.utime(path, (1_700_000_000 + number, 1_700_000_000 + number))
+
+
+def _windows(spark, feed, out, ckpt, keys=()):
+    table = "keyed_ticks" if keys else "ticks"
+    q = st.start_window_batches(st.table_stream(spark, str(feed), table), out, ckpt, keys=keys)
+    q.awaitTermination()
+    assert q.exception() is None
+
+
+def test_window_stream_drops_late_rows_inside_a_micro_batch(spark, tmp_path):
+    feed, out, ckpt = tmp_path / "feed", str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _tick_file(feed, 0, [(0, 1000, 1, 1), (1, 4999, 1, 2), (2, 5000, 1, 4), (3, 2000, 1, 10)])
+    _tick_file(feed, 1, [(4, 3000, 1, 100), (5, 6000, 1, 8)])
+    _tick_file(feed, 2, [])
+    _tick_file(feed, 3, [(6, 4000, 1, 1000), (7, 10000, 1, 16)])
+    _windows(spark, feed, out, ckpt)
+
+    def totals(df):
+        return {r["first_ms"]: r["total"] for r in df.collect()}
+
+    assert totals(spark.read.parquet(out)) == {1000: 3, 5000: 12}
+    assert totals(st.open_windows(spark, ckpt)) == {10000: 16}
+    # Looking at the open windows does not close them: the feed goes on.
+    _tick_file(feed, 4, [(8, 11000, 1, 1), (9, 15000, 1, 5)])
+    _windows(spark, feed, out, ckpt)
+    assert totals(spark.read.parquet(out)) == {1000: 3, 5000: 12, 10000: 17}
+
+
+@pytest.mark.parametrize("files", [1, 5])
+def test_keyed_window_stream_equals_plain_python_however_it_is_cut(spark, tmp_path, files):
+    rng = random.Random(files)
+    ticks = [(i, 40 * i - rng.choice([0, 0, 0, 3000, 9000]), rng.randint(1, 2), rng.randint(0, 99))
+             for i in range(1500)]
+    expected, seen = {}, None
+    for _, ms, key, value in ticks:
+        start = ms // 5000 * 5000
+        if seen is None or seen < start + 5000:
+            first, total = expected.get((start, key), (ms, 0))
+            expected[start, key] = first, total + value
+        seen = ms if seen is None else max(seen, ms)
+    feed, out, ckpt = tmp_path / "feed", str(tmp_path / "out"), str(tmp_path / "ckpt")
+    step = -(-len(ticks) // files)
+    for i in range(files):
+        _tick_file(feed, i, ticks[i * step:(i + 1) * step])
+        if i % 2 == 0:  # stop and start again between some files
+            _windows(spark, feed, out, ckpt, ["key"])
+    _windows(spark, feed, out, ckpt, ["key"])
+    got = spark.read.parquet(out).drop("batch_id").unionByName(st.open_windows(spark, ckpt, keys=["key"]))
+    assert rows(got.selectExpr("unix_millis(window_start)", "key", "first_ms", "total")) == sorted(
+        (*window, *sums) for window, sums in expected.items())
 
 
 @pytest.mark.parametrize("which", ["leader", "trailer"])
@@ -179,6 +197,10 @@ def test_leader_batches_equal_batch_with_restart(spark, sf, tmp_path, which):
         assert q.exception() is None
 
     run_both()
+    empty = str(feed / "part-0001-empty.parquet")
+    pq.write_table(pq.read_table(os.path.join(sf, "site_hits.parquet")).slice(0, 0), empty)
+    os.utime(empty, (1_700_000_001, 1_700_000_001))
+    run_both()  # nothing new arrives: the answer stays
     _feed(spark, sf, "site_hits", feed, 3, only={2})
     run_both()
     hits = read_table(spark, sf, "site_hits")
