@@ -8,7 +8,8 @@ from rivulet.operators.joins import fits_broadcast, inner_join
 from rivulet.operators.running import (DEFAULT_ROWS_PER_BLOCK, BlockCut, RunningAgg,
                                        block_cut, running, running_count, running_first_row,
                                        running_max, running_max_row, running_merge, running_min,
-                                       running_min_row, running_plain, running_sum, with_block)
+                                       running_min_row, running_plain, running_sum,
+                                       spare_small_keys, with_block)
 from rivulet.operators.windows import mark_late, window_start_ms, window_sums
 
 __all__ = [
@@ -18,6 +19,6 @@ __all__ = [
     "fits_broadcast", "inner_join",
     "DEFAULT_ROWS_PER_BLOCK", "BlockCut", "RunningAgg", "block_cut", "running", "running_count",
     "running_first_row", "running_max", "running_max_row", "running_merge", "running_min", "running_min_row",
-    "running_plain", "running_sum", "with_block",
+    "running_plain", "running_sum", "spare_small_keys", "with_block",
     "mark_late", "window_start_ms", "window_sums",
 ]

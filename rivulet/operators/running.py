@@ -14,6 +14,7 @@ the table.  :func:`running` therefore runs a *blocked scan* instead:
    column, with the few rows outside them in the end blocks.  Count and
    quantiles come from one small aggregate job; an input that fits in one
    block simply gets one window per key.
+   Keys that surely fit in one block are not cut and skip steps 3 and 4.
 2. Inside each ``(key, block)`` a window computes the running value.  A task
    holds at most one block of one key.
 3. A grouped aggregate summarises each ``(key, block)`` (partial aggregation
@@ -31,7 +32,7 @@ maxima, and minima or maxima of structs (lowest row so far, first row).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -163,14 +164,24 @@ FEW_CUTS = 64
 
 @dataclass(frozen=True)
 class BlockCut:
-    """How an order column is cut into blocks: the first value of every block but the first."""
+    """How an order column is cut into blocks: the first value of every block but the first.
+
+    Keys fall into ``buckets`` by their hash; only those of ``large`` buckets
+    need cutting, as no other key fills a block.  Without buckets all keys are cut.
+    """
 
     starts: tuple[int, ...]
+    buckets: int = 0
+    large: tuple[int, ...] = ()
 
     @property
     def blocks(self) -> int:
         return len(self.starts) + 1
 
+    def is_large(self, keys: Sequence[str]) -> Column:
+        """Whether a row's key may fill more than a block."""
+        return _bucket(keys, self.buckets).isin(*self.large) if self.buckets else F.lit(True)
+
     def block(self, order: str) -> Column:
         """Block number of ``order``: contiguous, ordered ranges; only comparisons, no overflow."""
         o = F.col(order).cast("long")
@@ -183,6 +194,25 @@ class BlockCut:
             F.get(starts, at + step - 1) <= o, at + step).otherwise(at)).cast("long")
 
 
+def _bucket(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
+
+
+def spare_small_keys(cut: BlockCut | None, df: DataFrame, keys: Sequence[str]) -> BlockCut | None:
+    """The same cut, applied only to keys of ``df`` that may fill more than a block.
+
+    Rows are counted per bucket of keys, four buckets a block, so a bucket
+    above a block's size nearly always holds a large key.  At most as many
+    buckets as there are blocks can be that large.
+    """
+    if cut is None or cut.blocks == 1 or not keys:
+        return cut
+    buckets = 4 * cut.blocks
+    counts = dict(df.groupBy(_bucket(keys, buckets)).count().collect())
+    size = sum(counts.values()) / cut.blocks
+    return replace(cut, buckets=buckets, large=tuple(sorted(b for b, n in counts.items() if n > size)))
+
+
 def block_cut(order: str, bounds: DataFrame, rows_per_block: int) -> BlockCut | None:
     """Cut ``order`` into ranges of about ``rows_per_block`` rows; ``None`` for no rows.
 
@@ -253,18 +283,21 @@ def running(df: DataFrame, keys: Sequence[str | Column], order: str, aggs: Seque
 
     if cut is None:
         cut = block_cut(order, bounds if bounds is not None else df, rows_per_block)
-    if cut is None or cut.blocks <= 1:
-        # Everything fits in one block: one window per key is bounded by
+        if bounds is None:
+            cut = spare_small_keys(cut, df, keys)
+    if cut is None or cut.blocks <= 1 or (cut.buckets and not cut.large):
+        # Every key fits in one block: one window per key is bounded by about
         # rows_per_block rows, and needs no summary or join.
         return running_plain(df, keys, order, aggs, frame, tiebreak).select(*columns, *names)
-    blocked = with_block(df, order, cut, _BLOCK)
+    large = cut.is_large(keys)
+    blocked = df.withColumn(_BLOCK, F.when(large, cut.block(order)).otherwise(F.lit(0).cast("long")))
     blocked, group_cols = _with_filled_keys(blocked, keys)
     part = group_cols + [_BLOCK]
     w_inside = _frame(order, tiebreak, frame)(Window.partitionBy(*part))
     inside = blocked.select("*", *[a.window_value(w_inside).alias(f"__in_{a.name}")
                                    for a in aggs])
 
-    summary = blocked.groupBy(*part).agg(*[a.block_value().alias(f"__blk_{a.name}")
+    summary = blocked.where(large).groupBy(*part).agg(*[a.block_value().alias(f"__blk_{a.name}")
                                            for a in aggs])
     w_before = (Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()) \
         .orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)

@@ -20,7 +20,7 @@ from rivulet.operators.aggregates import count_by, top_one
 from rivulet.operators.components import components
 from rivulet.operators.running import (DEFAULT_ROWS_PER_BLOCK, BlockCut, block_cut,
                                        running, running_count, running_max, running_min,
-                                       running_sum, with_block)
+                                       running_sum, spare_small_keys, with_block)
 from rivulet.sources.tables import read_table
 
 # Size of the distinct-user sketch: 2^14 HyperLogLog buckets, a relative
@@ -147,7 +147,7 @@ def sessions(hits: DataFrame, gap_minutes: int = 30, rows_per_block: int = DEFAU
     """
     timed = (hits.where("seen_at IS NOT NULL")
              .select("user_id", "site", "hit_id", F.unix_micros("seen_at").alias("at")))
-    cut = block_cut("at", timed, rows_per_block)
+    cut = spare_small_keys(block_cut("at", timed, rows_per_block), timed, ["user_id"])
     spaced = running(timed, ["user_id"], "at", [running_max("previous", "at")], frame="before", cut=cut)
     opens = F.col("previous").isNull() | (F.col("at") - F.col("previous") > gap_minutes * 60_000_000)
     visits = running(spaced, ["user_id"], "at", [running_max("began", F.when(opens, F.col("at")))],
@@ -380,7 +380,8 @@ def clickstream_logs(hits: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLO
     pass (:func:`site_log_with_leader`).
     """
     cut = block_cut("hit_id", hits.select("hit_id"), rows_per_block)
-    pair = pair_running_counts(hits, rows_per_block, cut).select(
+    pair_cut = spare_small_keys(cut, hits, ["site", "user_id"])
+    pair = pair_running_counts(hits, rows_per_block, pair_cut).select(
         F.lit("pair").alias("output"), "hit_id", "site", "user_id", "clicks")
     led = site_log_with_leader(hits, rows_per_block, cut)
     first_site = hits.select(F.min_by("site", "hit_id")).scalar()

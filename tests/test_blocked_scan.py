@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rivulet.operators import running, running_count, running_max, running_plain, running_sum
+from rivulet.operators import (block_cut, running, running_count, running_max, running_plain,
+                               running_sum, spare_small_keys)
 from rivulet.plans import clicks, names, profits, ticks
 from rivulet.sources import read_table
 
@@ -120,3 +121,14 @@ def test_random_inputs_blocked_equals_plain(spark):
             assert rows(blocked) == rows(plain)
 
     check()
+
+
+def test_only_the_hot_pair_is_cut(spark):
+    # One pair has half of all rows; the others have three each.
+    data = [(i, "hot" if i % 2 else f"s{i // 6}", "u") for i in range(3000)]
+    df = spark.createDataFrame(data, "o long, site string, user string")
+    keys, count = ["site", "user"], [running_count("n")]
+    cut = spare_small_keys(block_cut("o", df, 100), df, keys)
+    assert cut.blocks == 30 and len(cut.large) == 1
+    got = running(df, keys, "o", count, rows_per_block=100)
+    assert rows(got) == rows(running_plain(df, keys, "o", count))

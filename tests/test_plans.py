@@ -112,3 +112,13 @@ def test_join_back_reuses_the_window_partitioning(spark, data_root):
     # columns; nothing is re-keyed for the join.
     assert not [line for line in exchanges if "coalesce(" in line]
     assert len([line for line in exchanges if "(__kf0" in line and "__blk" in line]) == 3
+
+
+def test_small_keys_need_no_blocks(spark, data_root):
+    from rivulet.sources import read_table
+
+    # No pair of site and user fills a block, so its log is one shuffle and one window.
+    hits = read_table(spark, os.path.join(data_root, "sf0.01"), "site_hits")
+    plan = _plan(clicks.pair_running_counts(hits, rows_per_block=1000))
+    assert plan.count("Exchange hashpartitioning(") == 1
+    assert "Join" not in plan and "HashAggregate" not in plan

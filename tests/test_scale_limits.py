@@ -11,7 +11,7 @@ from rivulet.operators import IterationLimitExceeded, block_cut, running, runnin
 from rivulet.operators.running import with_block
 from rivulet.plans import seeds
 from rivulet.sources.tables import read_lines
-from rivulet.streaming.jobs import start_leader_batches
+from rivulet.streaming import start_leader_batches
 
 from conftest import rows
 
