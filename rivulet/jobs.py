@@ -144,16 +144,11 @@ def run_even_odd(spark: SparkSession, input_path: str, even_path: str, odd_path:
     """Write even and odd numbers to two text outputs; invalid lines to a third."""
     lines = read_input(spark, input_path, "number_lines", fmt)
     parsed = numbers.parse_numbers(lines)
-    outputs = {
-        "even": lambda d: write_lines(d.filter(F.col("valid") & (F.col("n") % 2 == 0)),
-                                      F.col("n").cast("string"), even_path, mode),
-        "odd": lambda d: write_lines(d.filter(F.col("valid") & (F.col("n") % 2 != 0)),
-                                     F.col("n").cast("string"), odd_path, mode),
-    }
+    # Reading the lines once per output is cheaper than keeping the whole input.
+    for path, rest in ((even_path, F.col("n") % 2 == 0), (odd_path, F.col("n") % 2 != 0)):
+        write_lines(parsed.filter(F.col("valid") & rest), F.col("n").cast("string"), path, mode)
     if rejected_path:
-        outputs["rejected"] = lambda d: write_delimited(
-            d.filter(~F.col("valid")), rejected_path, ["line_id", "value"], mode=mode)
-    fan_out(parsed, outputs)
+        write_delimited(parsed.filter(~F.col("valid")), rejected_path, ["line_id", "value"], mode=mode)
 
 
 def run_steps_to_ten(spark: SparkSession, input_path: str, output_path: str,
