@@ -98,16 +98,12 @@ def word_ids(definition: bytes) -> WordIds:
 
 
 def pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, end_id: int = 0,
-           doc: str = "doc_id", text: str = "text", with_ids: bool = True) -> DataFrame:
-    """Token pieces of every document: doc_id, piece, start, length, ids_crc32 and input_ids.
-
-    ``with_ids=False`` leaves out the ids themselves, for callers that only need the layout.
-    """
+           doc: str = "doc_id", text: str = "text") -> DataFrame:
+    """Token pieces of every document: doc_id, piece, start, length, ids_crc32 and input_ids."""
     definition = docs.sparkSession.sparkContext.broadcast(read_bytes(tokenizer_path))
     end = np.array([end_id], "<u4").tobytes()
     kinds = [T.StructField(c, T.LongType()) for c in ("start", "length", "ids_crc32")]
-    if with_ids:
-        kinds.append(T.StructField("input_ids", T.ArrayType(T.IntegerType())))
+    kinds.append(T.StructField("input_ids", T.ArrayType(T.IntegerType())))
 
     def run(texts: list[str]) -> list[pa.Array]:
         counts, starts, lengths, sums, ids = [], [], [], [], []
@@ -120,11 +116,9 @@ def pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS
                 part = tokens[c:c + 4 * capacity]
                 lengths.append(len(part) // 4)
                 sums.append(zlib.crc32(part))
-            if with_ids:
-                ids.append(tokens)
+            ids.append(tokens)
         made = [pa.array(x, pa.int64()) for x in (starts, lengths, sums)]
-        if with_ids:
-            made.append(lists(pa.array(np.frombuffer(b"".join(ids), "<u4").astype(np.int32)), lengths))
+        made.append(lists(pa.array(np.frombuffer(b"".join(ids), "<u4").astype(np.int32)), lengths))
         return [lists(pa.StructArray.from_arrays(made, names=[k.name for k in kinds]), counts)]
 
     found = map_texts(docs.select(column(doc).alias("doc_id"), column(text).alias("text")), "text",
@@ -195,11 +189,11 @@ def pack(parts: DataFrame, capacity: int = SEQUENCE_TOKENS, open_sequences: int
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """Where every piece of every document lies, with a checksum of its ids."""
-    return pack(pieces(docs, tokenizer_file("word_bpe_49k.json"), with_ids=False)).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    """The token ids of every piece of every document, and where in which sequence they lie."""
+    return pack(pieces(docs, tokenizer_file("word_bpe_49k.json"))).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "input_ids", "sequence_id", "offset")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The packing of the documents table."""
-    return pack_documents(table(spark, folder, "documents"))
+    """The packing of the documents table, with checksums in place of the ids."""
+    return pack_documents(table(spark, folder, "documents")).drop("input_ids")

@@ -1,6 +1,9 @@
 """Each stage of the corpus pipeline, on made-up documents."""
 
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from rivulet.llm.common import tokenizer_file
 
 
 def test_stages_keep_the_columns_and_take_effect(spark, data_root):
@@ -15,4 +18,8 @@ def test_stages_keep_the_columns_and_take_effect(spark, data_root):
         assert docs.columns == columns, name
     left = {r["doc_id"] - 10 ** 9: r["text"] for r in docs.collect()}
     assert left == {0: clean, 2: "plain text with [SECRET]\" inside", 3: "", 4: None}
-    assert corpus_pipeline.STAGES[-1][1](spark, docs, folder).count() == 4
+    packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
+    assert len(packed) == 4
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    for row in packed:
+        assert row["input_ids"] == [*tokenizer.encode(left[row["doc_id"] - 10 ** 9] or "", add_special_tokens=False).ids, 0]
