@@ -269,9 +269,18 @@ def near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text", si
 
 
 def without_near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
-    """Keep one document of each class, the one with the smallest id; null ids stay."""
-    surplus = near_duplicates(docs, doc, text).where("doc_id <> class_id").select(F.col("doc_id").alias("_surplus")).distinct()
-    return docs.join(surplus, column(doc) == F.col("_surplus"), "left_anti")
+    """Keep one row of each class, the one with the smallest id; null ids come last.
+
+    Rows are told apart by a key of their own, since ids may be null, repeated or used for
+    different texts. The keyed rows are checkpointed, so that a row keeps its key.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    row = "_row_key"
+    keyed = docs.withColumn(row, F.monotonically_increasing_id()).checkpoint()
+    order = F.struct(column(doc).isNull().alias("unnamed"), column(doc).alias("doc"), F.col(row).alias("row"))
+    found = near_duplicates(keyed.select(order.alias("doc_id"), column(text).alias("text")))
+    surplus = found.where("doc_id.row <> class_id.row").select(F.col("doc_id.row").alias(row))
+    return keyed.join(surplus, row, "left_anti").select(*map(column, docs.columns))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

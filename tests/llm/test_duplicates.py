@@ -44,6 +44,15 @@ def test_join_equals_all_pairs(spark, monkeypatch):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted({*classes})
 
 
+def test_one_row_of_each_class_stays_whatever_the_ids(spark):
+    first, second, third = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")
+    rows = [(1, first), (1, first), (None, first), (2, second), (3, second + " more"), (3, third),
+            (None, third + " more"), (None, "alone"), (None, None), (None, None)]
+    kept = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [
+        (1, first), (2, second), (3, third), (None, "alone"), (None, None), (None, None)]))
+
+
 def test_bands_reach_the_recall():
     for similarity in (0.5, 0.8, 0.95):
         bands, rows = near_duplicates.choose_bands(similarity, 0.999)
