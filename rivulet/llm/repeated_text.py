@@ -11,6 +11,9 @@ stand for a fifth of ``length`` bytes.
 If a hash has too many segments for one shard, its shards' transforms are merged by refining their
 interleave, a symbol per round, so that suffixes are never sorted again. Rounds also tell where
 common prefixes end; intervals that are still together after ``length`` bytes are repeats.
+A passage with many different surroundings has many different segments at its edges. Where those
+of one hash are too many for a task, they are cut again by the hashes of longer grams, at last of
+whole strings, until each group fits. Equal strings agree on all of these hashes and still meet.
 
 Null and empty texts, and those shorter than ``length``, keep all bytes. Repeated rows repeat each
 other's text and lose it. Extra columns pass through; an empty table gives an empty table.
@@ -38,6 +41,10 @@ SYMBOLS = 5
 # Longest stretch of a text that is hashed at once, and bytes of segments in one shard.
 STRETCH = 1 << 20
 SHARD_BYTES = 1 << 16
+# Bytes of different segments of one hash that a task compares at once.
+GROUP_BYTES = 4 << 20
+# The encoding in which each byte is a character.
+BYTES = "iso-8859-1"
 # Up to this many removed spans are sent to every task; more are joined by a shuffle.
 BROADCAST_SPANS = 500_000
 
@@ -68,13 +75,13 @@ def rolling(data: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mixed((sums[size:] - sums[:-size]) * down[:len(data) - size + 1]), sums
 
 
-def segments(data: bytes, length: int = LENGTH) -> np.ndarray:
+def segments(data: bytes, length: int = LENGTH, gram: int = GRAM) -> np.ndarray:
     """Columns (first start, number of starts, smallest hash, digest, repeats itself?) of one text."""
     made = [np.zeros((5, 0), np.int64)]
-    window = length - GRAM + 1
+    window = length - gram + 1
     for first in range(0, len(data) - length + 1, STRETCH - length + 1):
         part = np.frombuffer(data, np.uint8, min(STRETCH, len(data) - first), first)
-        hashes, sums = rolling(part, GRAM)
+        hashes, sums = rolling(part, gram)
         # Hash in the high bits, place in the low ones: of equal hashes the first is smallest.
         placed = (hashes & ~np.uint64(STRETCH - 1)) | np.arange(len(hashes), dtype=np.uint64)
         filled = np.full(-(-len(placed) // window) * window, 2 ** 64 - 1, np.uint64)
@@ -229,28 +236,46 @@ def judge_segments(found: DataFrame, length: int) -> DataFrame:
 
 def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_key`` and merged ``spans`` of the texts (doc_key, text) that hold repeated strings."""
+    return spans_of(texts.withColumn("copies", F.lit(1).cast("long")), length, GRAM, "utf-8")
+
+
+def spans_of(texts: DataFrame, length: int, gram: int, encoding: str) -> DataFrame:
+    """The same for texts that stand for ``copies`` each, cut by the hashes of ``gram`` bytes."""
     fields = [T.StructField(c, T.LongType()) for c in ("start", "starts", "key", "digest", "periodic")]
 
     def cut(values: list[str]) -> list[pa.Array]:
-        found = [segments(v.encode(), length) for v in values]
+        found = [segments(v.encode(encoding), length, gram) for v in values]
         flat = np.concatenate(found, axis=1) if found else np.zeros((5, 0), np.int64)
         made = pa.StructArray.from_arrays([pa.array(c) for c in flat], names=[f.name for f in fields])
         return [lists(made, [f.shape[1] for f in found])]
 
     places = (map_texts(texts, "text", [T.StructField("segments", T.ArrayType(T.StructType(fields)))], cut)
-              .select("doc_key", F.inline("segments")))
-    keys = (places.groupBy("key").agg(F.count("*").alias("n"), (F.min("digest") != F.max("digest")).alias("several"),
+              .select("doc_key", "copies", F.inline("segments")))
+    keys = (places.groupBy("key").agg(F.sum("copies").alias("n"), (F.min("digest") != F.max("digest")).alias("several"),
                                       F.max("periodic").alias("self"))
             .where("n > 1 OR self = 1").select("key", (F.col("several") | (F.col("self") == 1)).alias("compare")))
     shared = places.drop("periodic").join(keys, "key").checkpoint()
 
     different = (shared.where("compare").groupBy("key", "digest")
-                 .agg(F.count("*").alias("copies"), F.min(F.struct("doc_key", "start", "starts")).alias("at")))
+                 .agg(F.sum("copies").alias("copies"), F.min(F.struct("doc_key", "start", "starts")).alias("at")))
     wanted = different.groupBy("at.doc_key").agg(F.collect_list(F.struct(
         "key", "digest", "copies", F.col("at.start").alias("start"), (F.col("at.starts") + length - 1).alias("size"))).alias("wanted"))
-    data = (texts.join(wanted, "doc_key").select(F.col("text").cast("binary").alias("data"), F.explode("wanted").alias("w"))
+    whole_text = F.encode("text", BYTES) if encoding == BYTES else F.col("text").cast("binary")
+    data = (texts.join(wanted, "doc_key").select(whole_text.alias("data"), F.explode("wanted").alias("w"))
             .select("w.key", "w.digest", "w.copies", F.substring("data", F.col("w.start").cast("int") + 1, F.col("w.size").cast("int")).alias("data")))
-    judged = judge_segments(data, length).where(F.size("spans") > 0)
+    crowded = (different.groupBy("key").agg(F.sum(F.col("at.starts") + length - 1).alias("size"))
+               .where(F.col("size") > GROUP_BYTES).select("key").checkpoint())
+    if gram == length or crowded.isEmpty():
+        judged = judge_segments(data, length)
+    else:
+        data = data.withColumn("doc_key", F.xxhash64("key", "digest")).checkpoint()
+        again = data.join(F.broadcast(crowded), "key", "left_semi")
+        # One character per byte, since segments may begin or end inside a character.
+        found = spans_of(again.select("doc_key", F.decode("data", BYTES).alias("text"), "copies"), length,
+                         length - GRAM if gram < length - GRAM else length, BYTES)
+        judged = (judge_segments(data.join(F.broadcast(crowded), "key", "left_anti"), length)
+                  .union(again.select("doc_key", "key", "digest").join(found, "doc_key").select("key", "digest", "spans")))
+    judged = judged.where(F.size("spans") > 0)
 
     whole = shared.where("NOT compare").select("doc_key", "start", (F.col("start") + F.col("starts") + length - 1).alias("end"))
     parts = (shared.where("compare").join(judged, ["key", "digest"])

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rivulet.llm import near_duplicates, repeated_text
 from rivulet.operators.components import components
@@ -97,3 +98,26 @@ def test_repeated_text_is_removed_to_the_byte(spark):
         assert bytes(row["kept"]) == bytes(b for i, b in enumerate(text) if i not in gone)
         assert sum(s["end"] - s["start"] for s in row["removed"] or ()) == len(gone) and row["spans"] == "x"
     assert repeated_text.without_repeats(docs.limit(0)).count() == near_duplicates.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_passage_with_many_surroundings_is_compared_in_bounded_groups(spark, monkeypatch):
+    draw = random.Random(5)
+    word = lambda size: "".join(draw.choices("abcdeé ", k=size))
+    passage = word(300)
+    texts = [word(150) + passage + word(150) for _ in range(60)] + ["é" * 300, word(500)]
+    most, judge = [], repeated_text.judge_segments
+
+    def watched(found, length):
+        sizes = found.groupBy("key").agg(F.sum(F.length("data")).alias("size"), F.count("*").alias("n"))
+        most.append(sizes.where("n > 1").agg(F.max("size")).first()[0] or 0)
+        return judge(found, length)
+
+    monkeypatch.setattr(repeated_text, "GROUP_BYTES", 2000)
+    monkeypatch.setattr(repeated_text, "judge_segments", watched)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = repeated_text.without_repeats(docs).orderBy("doc_id").collect()
+    data = [t.encode() for t in texts]
+    for row, text, starts in zip(found, data, repeated_starts(data, 200), strict=True):
+        gone = {i for s in starts for i in range(s, s + 200)}
+        assert bytes(row["kept"]) == bytes(b for i, b in enumerate(text) if i not in gone)
+    assert len(most) > 1 and max(most) <= 2000
