@@ -37,6 +37,8 @@ MOST_HASHES = 128
 
 # Members of a group that one task compares at once.
 SKETCH_BLOCK, SET_BLOCK = 1000, 500
+# Shingles in a block of sets, and how many are counted at a time.
+BLOCK_SHINGLES, RANGE_SHINGLES = 4_000_000, 2_000_000
 # Up to this many rows of ids are sent to every task; more are joined by a shuffle.
 BROADCAST_ROWS = 500_000
 
@@ -91,15 +93,16 @@ def signature(hashes: np.ndarray, count: int) -> np.ndarray:
 
 
 def with_signatures(docs: DataFrame, bands: int, rows: int) -> DataFrame:
-    """Add ``set_key``, equal for equal sets, the ``bands`` and the ``sketch``, a byte per hash."""
+    """Add ``set_key``, equal for equal sets, its ``size``, the ``bands`` and the ``sketch``, a byte per hash."""
     fields = [T.StructField("set_key", T.BinaryType()), T.StructField("bands", T.ArrayType(T.LongType())),
-              T.StructField("sketch", T.BinaryType())]
+              T.StructField("sketch", T.BinaryType()), T.StructField("size", T.LongType())]
 
     def run(texts: list[str]) -> list[pa.Array]:
-        keys, found, sketches = [], [], []
+        keys, found, sketches, sizes = [], [], [], []
         weights = permutations(rows + 1)
         for value in texts:
             hashes = shingles(value)
+            sizes.append(len(hashes))
             if not len(hashes):
                 keys.append(None), found.append(None), sketches.append(None)
                 continue
@@ -109,23 +112,23 @@ def with_signatures(docs: DataFrame, bands: int, rows: int) -> DataFrame:
             keys.append(xxhash.xxh3_128_digest(hashes.tobytes()))
             found.append(mixed.view(np.int64))
             sketches.append((least >> np.uint64(16)).astype(np.uint8).tobytes())
-        return [pa.array(keys, pa.binary()), pa.array(found, pa.list_(pa.int64())), pa.array(sketches, pa.binary())]
+        return [pa.array(keys, pa.binary()), pa.array(found, pa.list_(pa.int64())), pa.array(sketches, pa.binary()),
+                pa.array(sizes, pa.int64())]
 
     return map_texts(docs, "text", fields, run)
 
 
-def in_blocks(members: DataFrame, group: str, size: int) -> DataFrame:
-    """Cut groups of ``n`` members into blocks and give each pair of blocks a ``meeting`` of its own.
+def in_blocks(members: DataFrame, group: str) -> DataFrame:
+    """Cut groups into as many ``blocks`` as they name and give each pair of blocks a ``meeting`` of its own.
 
     ``side`` tells the two blocks of a meeting apart; a block also meets itself.
     """
-    blocks = F.ceil(F.col("n") / size).cast("int")
-    own = F.pmod(F.xxhash64("id"), F.col("_blocks")).cast("int")
-    return (members.withColumn("_blocks", blocks).withColumn("_own", own)
-            .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    return (members.withColumn("_own", own)
+            .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1)))
             .withColumn("meeting", F.xxhash64(group, F.least("_own", "_other"), F.greatest("_own", "_other")))
             .withColumn("side", (F.col("_own") > F.col("_other")).cast("int") - (F.col("_own") < F.col("_other")).cast("int"))
-            .drop("_blocks", "_own", "_other"))
+            .drop("blocks", "_own", "_other"))
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -178,10 +181,9 @@ def may_belong_together(members: DataFrame, least_equal: float) -> DataFrame:
             .mapInArrow(run, "a long, b long"))
 
 
-def compare_sets(sets: list[np.ndarray], side: np.ndarray, similarity: float) -> np.ndarray:
-    """Which of the sets are similar: all pairs of one block, or those across two."""
-    sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
+def in_common(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of the sets share."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     _, shingle, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = often[shingle] > 1
     owner, shingle = owner[shared], np.unique(shingle[shared], return_inverse=True)[1]
@@ -193,6 +195,22 @@ def compare_sets(sets: list[np.ndarray], side: np.ndarray, similarity: float) ->
         present = np.zeros((len(sets), 4096), np.float32)
         present[owner[part], shingle[part] - start] = 1
         common += present @ present.T
+    return common
+
+
+def compare_sets(sets: list[np.ndarray], side: np.ndarray, similarity: float,
+                 range_shingles: int = RANGE_SHINGLES) -> np.ndarray:
+    """Which of the sets are similar: all pairs of one block, or those across two.
+
+    Common shingles are counted one range of hashes after the other, which bounds the memory.
+    """
+    sizes = np.array([len(s) for s in sets])
+    ranges = 1 + int(sizes.sum()) // range_shingles
+    bounds = np.array([i * 2 ** 64 // ranges for i in range(ranges)], np.uint64)
+    cuts = [np.append(np.searchsorted(s, bounds), len(s)) for s in sets]
+    common = np.zeros((len(sets), len(sets)), np.float64)
+    for k in range(ranges):
+        common += in_common([s[c[k]:c[k + 1]] for s, c in zip(sets, cuts)])
     similar = common >= similarity * (sizes[:, None] + sizes - common) - 1e-9
     np.fill_diagonal(similar, False)
     return similar & ((side[:, None] != side) | (side[:, None] == 0))
@@ -232,18 +250,21 @@ def near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text", si
               .withColumn("id", F.monotonically_increasing_id()).checkpoint())
     classes = (signed.where("set_key IS NOT NULL").groupBy("set_key")
                .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.min("doc_id").alias("least_doc")))
-    distinct = classes.join(signed.select("id", "doc_id", "bands", "sketch"), "id").checkpoint()
+    distinct = classes.join(signed.select("id", "doc_id", "bands", "sketch", "size"), "id").checkpoint()
 
     banded = distinct.select("id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    meeting = in_blocks(banded.join(shared, "band"), "band", SKETCH_BLOCK).join(distinct.select("id", "sketch"), "id")
+    shared = (banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+              .select("band", F.ceil(F.col("n") / SKETCH_BLOCK).alias("blocks")))
+    meeting = in_blocks(banded.join(shared, "band"), "band").join(distinct.select("id", "sketch"), "id")
     # Sketches may err by four standard deviations; equal bytes by chance only make them agree more.
     slack = 4 * math.sqrt(similarity * (1 - similarity) / (bands * rows))
     groups = components(may_belong_together(meeting, similarity - slack)).checkpoint()
 
-    sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
-    wanted = (groups.join(sizes, "component").withColumnRenamed("node", "id")
-              .join(distinct.select("id", "doc_id", "set_key", "copies"), "id").checkpoint())
+    members = groups.withColumnRenamed("node", "id").join(
+        distinct.select("id", "doc_id", "set_key", "copies", "size"), "id")
+    blocks = members.groupBy("component").agg(F.greatest(
+        F.ceil(F.count("*") / SET_BLOCK), F.ceil(F.sum("size") / BLOCK_SHINGLES)).alias("blocks"))
+    wanted = members.drop("size").join(blocks, "component").checkpoint()
     few = wanted.count() <= BROADCAST_ROWS
     # Texts are read again for these documents only; the set itself confirms which row it is.
     chosen = docs.withColumnRenamed("doc_id", "_doc").join(
@@ -255,7 +276,7 @@ def near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text", si
 
     sets = (map_texts(chosen, "text", [T.StructField("shingles", T.BinaryType()), T.StructField("_key", T.BinaryType())], run)
             .where("_key = set_key").drop("text", "_key", "set_key").dropDuplicates(["id"]))
-    found = links(in_blocks(sets, "component", SET_BLOCK), similarity).checkpoint()
+    found = links(in_blocks(sets, "component"), similarity).checkpoint()
 
     joined = components(found.select("a", "b")).withColumnRenamed("node", "id")
     counted = found.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))

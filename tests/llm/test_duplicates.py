@@ -54,6 +54,30 @@ def test_one_row_of_each_class_stays_whatever_the_ids(spark):
         (1, first), (2, second), (3, third), (None, "alone"), (None, None), (None, None)]))
 
 
+def test_long_sets_meet_in_bounded_blocks(spark, monkeypatch):
+    base = [f"w{i}" for i in range(400)]
+    texts = [" ".join([*base[:40 * i], f"z{i}", *base[40 * i:]]) for i in range(10)]
+    most, link = [], near_duplicates.links
+
+    def watched(members, similarity):
+        most.append(members.groupBy("meeting").agg(F.sum(F.length("shingles")).alias("n")).agg(F.max("n")).first()[0] // 8)
+        return link(members, similarity)
+
+    monkeypatch.setattr(near_duplicates, "links", watched)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 500)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates.near_duplicates(docs).collect()
+    assert {(r["class_id"], r["n_links"]) for r in found} == {(0, 9)}
+    assert most[0] < sum(len(near_duplicates.shingles(t)) for t in texts)
+
+
+def test_sets_are_compared_range_by_range():
+    sets = [near_duplicates.shingles(t) for t in variants(2) if t and t.strip()]
+    side = np.zeros(len(sets), int)
+    whole = near_duplicates.compare_sets(sets, side, 0.8)
+    assert whole.any() and (near_duplicates.compare_sets(sets, side, 0.8, 50) == whole).all()
+
+
 def test_bands_reach_the_recall():
     for similarity in (0.5, 0.8, 0.95):
         bands, rows = near_duplicates.choose_bands(similarity, 0.999)
