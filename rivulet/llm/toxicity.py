@@ -2,7 +2,8 @@
 
 The lexicon holds words and stems that mark toxic documents among the labelled ones. It is a
 trie, and intersecting it with a Levenshtein automaton gives one automaton that accepts a term
-with up to one error, if the term is long enough to bear it. Each hit is scored by the words
+with up to one error, if the term is long enough to bear it. Digits and signs within a word may
+stand for letters: those that look alike, or a single one for any letter. Each hit is scored by the words
 around it: other hits and direct address speak for abuse, quotation marks and words of reporting
 for quotation. A logistic regression turns the sums of a text into a score from 0 to 1.
 
@@ -26,6 +27,12 @@ from rivulet.llm.language import fold
 from rivulet.session import ensure_checkpoint_dir
 
 WORDS = re.compile(r"[^\W\d_]+")
+# Letters that digits and signs look like; a star stands for any letter.
+LOOKS = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
+         "@": "a", "$": "s", "€": "e", "!": "il", "|": "il", "+": "t"}
+# Words with digits or signs inside, or a look-alike in front.
+SPELLED = re.compile(r"(?<![^\W_])(?:[0-9@$€!|+][^\W\d_]+|[^\W\d_]+[0-9@$€!|+*#%&_]+[^\W\d_]+)"
+                     r"(?:[0-9@$€!|+*#%&_]+[^\W\d_]+)*")
 QUOTES = re.compile("[\"“”„«»]")
 
 # Words of direct address and of reporting, in English, German, French and Spanish.
@@ -110,7 +117,7 @@ class Lexicon:
             if errors < self.bears[node]:
                 items.add((node, errors + 1))
             for c, n in self.next[node].items():
-                if c == letter:
+                if c == letter or letter == "*" or c in LOOKS.get(letter, ""):
                     items.add((n, errors))
                 elif errors < self.bears[n]:
                     items.add((n, errors + 1))
@@ -120,7 +127,7 @@ class Lexicon:
         """Errors in the word as the closest term, or -1 if it is none."""
         state = self.first
         for letter in word:
-            letter = letter if letter in self.letters else ""
+            letter = letter if letter in self.letters or letter in LOOKS or letter == "*" else ""
             moves = self.moves[state]
             if letter not in moves:
                 moves[letter] = self.step(state, letter)
@@ -129,13 +136,27 @@ class Lexicon:
                 return -1
         return self.accepts[state]
 
+    def spelled(self, word: str) -> bool:
+        """Whether a word is a term once its digits and signs are read as letters."""
+        signs = [i for i, c in enumerate(word) if not c.isalpha()]
+        if 2 * len(signs) > len(word):
+            return False
+        if len(signs) == 1 and signs[0]:
+            word = word[:signs[0]] + "*" + word[signs[0] + 1:]
+        return self.errors(word) >= 0
+
 
 def features(text: str, lexicon: Lexicon, known: dict[str, int]) -> list[float]:
     """Exact hits, misspelled hits, abusive context, quoted share and density, for one text."""
-    words = WORDS.findall(text.lower())
+    lower = text.lower()
+    words = WORDS.findall(lower)
     for word in set(words).difference(known):
         known[word] = lexicon.errors(word)
     hits = [i for i, w in enumerate(words) if known[w] >= 0]
+    spelled = [m.start() for m in SPELLED.finditer(lower)
+               if all(known[w] < 0 for w in WORDS.findall(m[0])) and lexicon.spelled(m[0])]
+    if spelled:  # each counts at the first of its parts
+        hits = sorted([*hits, *np.searchsorted([m.start() for m in WORDS.finditer(lower)], spelled).tolist()])
     if not hits:
         return [0.0] * FEATURES
     starts = [m.start() for m in WORDS.finditer(text)]

@@ -48,6 +48,15 @@ def test_quotation_counts_less_than_abuse():
     assert abuse[2] > 0 and quote[2] == 0 and quote[3] == 1
 
 
+def test_digits_and_signs_may_stand_for_letters():
+    lexicon = toxicity.Lexicon(["moron", "rotten"])
+    for text in ("m0ron", "you m*ron, you", "m0r0n!", "mo7on", "r0tt3n", "rott#n"):
+        assert toxicity.features(text, lexicon, {})[1] > 0, text
+    assert toxicity.features("**moron**", lexicon, {})[0] > 0
+    for text in ("oron", "m0 ron", "moon", "moro!", "a*b*c", "m123n", "file_name mp3s 50km"):
+        assert not any(toxicity.features(text, lexicon, {})), text
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     found = toxicity.document_toxicity(spark, f"{data_root}/sf0.1").where("held_out")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
