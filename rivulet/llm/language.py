@@ -27,7 +27,6 @@ from rivulet.llm.common import column, map_texts, read_bytes, table, tokenizer_f
 
 WORDS = re.compile(r"[^\W\d_]{1,48}")
 START = "▁"  # begins a word in the vocabulary
-LONGEST_PIECE = 9
 
 # The model is fitted on about this many documents of each language at most.
 DOCUMENTS_PER_LANGUAGE = 3000
@@ -50,6 +49,7 @@ class Model:
     def __init__(self, languages: list[str], counts: dict[str, np.ndarray]) -> None:
         """``counts``: for each piece, how often each language has it."""
         self.languages = languages
+        self.longest = max(map(len, counts))
         ids = {}
         for piece in counts:
             code = None
@@ -76,7 +76,7 @@ class Model:
         lengths = lengths[order]
         codes = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
         piece, code = [], None
-        for k in range(1, LONGEST_PIECE + 1):
+        for k in range(1, self.longest + 1):
             code = hashes(codes, k, code)
             at = np.minimum(np.searchsorted(self.keys, code), len(self.keys) - 1)
             piece.append(np.where(self.keys[at] == code, at, -1 if k == 1 else -2))
@@ -84,7 +84,7 @@ class Model:
         total[0] = 1
         for end in range(1, lengths[0] + 1):
             active = int(np.searchsorted(-lengths, -end, side="right"))
-            for k in range(1, min(end, LONGEST_PIECE) + 1):
+            for k in range(1, min(end, self.longest) + 1):
                 found = piece[k - 1][starts[:active] + end - k]
                 known = np.flatnonzero(found > -2)
                 total[end, known] += total[end - k, known] * self.probability[found[known]]
@@ -151,8 +151,7 @@ def learn(docs: DataFrame, vocabulary_path: str, language: str = "lang", text: s
     languages = sorted(sizes)
     counts: dict[str, np.ndarray] = {}
     for r in counted:
-        if len(r["piece"]) <= LONGEST_PIECE:
-            counts.setdefault(r["piece"], np.zeros(len(languages)))[languages.index(r["lang"])] = r["n"]
+        counts.setdefault(r["piece"], np.zeros(len(languages)))[languages.index(r["lang"])] = r["n"]
     return Model(languages, counts or {START: np.zeros(len(languages))})
 
 

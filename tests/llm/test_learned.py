@@ -86,6 +86,11 @@ def test_forward_sums_all_segmentations():
     assert model.predict(["", "123 !", "ab", "a" * 100_000])[0] == ["und", "und", "x", "x"]
 
 
+def test_long_pieces_count():
+    model = language.Model(["x", "y"], {"▁": np.array([9.0, 9.0]), "▁responsibility": np.array([0.0, 5.0])})
+    assert model.predict(["responsibility"])[0] == ["y"]
+
+
 def test_top_k_equals_brute_force(spark):
     draw = np.random.default_rng(1)
     vectors = [(int(i), [float(x) for x in draw.normal(size=6) * draw.choice([0.1, 1, 3])], None) for i in range(400)]
