@@ -279,7 +279,7 @@ def running(df: DataFrame, keys: Sequence[str | Column], order: str, aggs: Seque
     if clash:
         raise ValueError(f"output columns already exist: {sorted(clash)}")
     columns = df.columns
-    df, keys = _with_keys(df, keys)
+    df, keys = with_keys(df, keys)
 
     if cut is None:
         cut = block_cut(order, bounds if bounds is not None else df, rows_per_block)
@@ -320,7 +320,7 @@ def running(df: DataFrame, keys: Sequence[str | Column], order: str, aggs: Seque
     return joined.select(*columns, *merged)
 
 
-def _with_keys(df: DataFrame, keys: Sequence[str | Column]) -> tuple[DataFrame, list[str]]:
+def with_keys(df: DataFrame, keys: Sequence[str | Column]) -> tuple[DataFrame, list[str]]:
     """``df`` with every computed key as a column, and the names of all keys."""
     names = [k if isinstance(k, str) else f"__key{i}" for i, k in enumerate(keys)]
     computed = {n: k for n, k in zip(names, keys) if not isinstance(k, str)}
@@ -409,7 +409,7 @@ def running_merge(df: DataFrame, keys: Sequence[str | Column], order: str, name:
     last result of each block is merged along the key's blocks and joined back.
     """
     columns = df.columns
-    df, keys = _with_keys(df, keys)
+    df, keys = with_keys(df, keys)
     df = df.withColumn(name, state)
     cut = block_cut(order, df, rows_per_block)
     if cut is None or cut.blocks == 1:

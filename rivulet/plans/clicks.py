@@ -12,6 +12,8 @@ hot site (or, for the leader, the whole feed) is spread over many tasks.
 
 from __future__ import annotations
 
+from typing import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -183,20 +185,21 @@ def linked_users(hits: DataFrame) -> DataFrame:
 # --- running logs --------------------------------------------------------------
 
 def site_running_counts(hits: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-                        name: str = "clicks") -> DataFrame:
+                        name: str = "clicks", run: Callable[..., DataFrame] = running) -> DataFrame:
     """``(hit_id, site, <name>)``: clicks of the hit's site so far, one row per hit.
 
     Two copies of one hit get successive counts n and n+1.
     """
-    return running(hits.select("hit_id", "site"), ["site"], "hit_id",
-                   [running_count(name)], rows_per_block=rows_per_block)
+    return run(hits.select("hit_id", "site"), ["site"], "hit_id",
+               [running_count(name)], rows_per_block=rows_per_block)
 
 
 def pair_running_counts(hits: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-                        cut: BlockCut | None = None) -> DataFrame:
+                        cut: BlockCut | None = None,
+                        run: Callable[..., DataFrame] = running) -> DataFrame:
     """``(hit_id, site, user_id, clicks)``: clicks of the hit's (site, user) pair so far."""
-    return running(hits.select("hit_id", "site", "user_id"), ["site", "user_id"], "hit_id",
-                   [running_count("clicks")], rows_per_block=rows_per_block, cut=cut)
+    return run(hits.select("hit_id", "site", "user_id"), ["site", "user_id"], "hit_id",
+               [running_count("clicks")], rows_per_block=rows_per_block, cut=cut)
 
 
 def daily_running_counts(hits: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:

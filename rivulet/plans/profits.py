@@ -12,6 +12,8 @@ lines is still spread over many tasks.
 
 from __future__ import annotations
 
+from typing import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,32 +39,35 @@ def _sales(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- running forms -------------------------------------------------------------
 
-def running_mean_profit(tx: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+def running_mean_profit(tx: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                        run: Callable[..., DataFrame] = running) -> DataFrame:
     """``(seq, month, avg_profit)``: the month's mean profit after every line."""
-    r = running(tx.select("seq", "month", "profit"), ["month"], "seq",
+    r = run(tx.select("seq", "month", "profit"), ["month"], "seq",
                 [running_sum("psum", F.col("profit").cast("long")), running_count("lines")],
                 rows_per_block=rows_per_block)
     return r.select("seq", "month",
                     (F.col("psum").cast("double") / F.col("lines")).alias("avg_profit"))
 
 
-def running_totals(tx: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+def running_totals(tx: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                   run: Callable[..., DataFrame] = running) -> DataFrame:
     """Running profit sum and line count per month, with the month's first line's fields.
 
     The fields other than profit and count stay those of the month's first
     line, which is how a keyed reduce that folds new lines into its
     accumulator behaves (profits 12 then 10 give (12, 1) then (22, 2)).
     """
-    r = running(tx.select("seq", "month", *PAYLOAD, "profit"), ["month"], "seq",
-                [running_first_row("first", "seq", PAYLOAD),
-                 running_sum("profit_sum", F.col("profit").cast("long")),
-                 running_count("lines")],
-                rows_per_block=rows_per_block)
+    r = run(tx.select("seq", "month", *PAYLOAD, "profit"), ["month"], "seq",
+            [running_first_row("first", "seq", PAYLOAD),
+             running_sum("profit_sum", F.col("profit").cast("long")),
+             running_count("lines")],
+            rows_per_block=rows_per_block)
     return r.select("seq", "month", F.col("first.category").alias("category"),
                     F.col("first.product").alias("product"), "profit_sum", "lines")
 
 
-def _extremes(tx: DataFrame, which: set[str], rows_per_block: int) -> DataFrame:
+def _extremes(tx: DataFrame, which: set[str], rows_per_block: int,
+              run: Callable[..., DataFrame] = running) -> DataFrame:
     aggs = []
     if which & {"min", "max"}:
         aggs.append(running_first_row("first", "seq", PAYLOAD))
@@ -74,8 +79,8 @@ def _extremes(tx: DataFrame, which: set[str], rows_per_block: int) -> DataFrame:
         aggs.append(running_min_row("lo_row", "profit", "seq", PAYLOAD))
     if "max_by" in which:
         aggs.append(running_max_row("hi_row", "profit", "seq", PAYLOAD))
-    return running(tx.select("seq", "month", *PAYLOAD, "profit"), ["month"], "seq", aggs,
-                   rows_per_block=rows_per_block)
+    return run(tx.select("seq", "month", *PAYLOAD, "profit"), ["month"], "seq", aggs,
+               rows_per_block=rows_per_block)
 
 
 def _shape(r: DataFrame, kind: str) -> list:
@@ -106,10 +111,11 @@ def running_extreme(tx: DataFrame, kind: str,
                     profit.alias("profit"))
 
 
-def running_extremes(tx: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+def running_extremes(tx: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                     run: Callable[..., DataFrame] = running) -> DataFrame:
     """All four extreme logs from one running pass, tagged by ``output``."""
     kinds = list(EXTREME_KINDS)
-    r = _extremes(tx, set(kinds), rows_per_block)
+    r = _extremes(tx, set(kinds), rows_per_block, run)
     logs = []
     for kind in kinds:
         cat, prod, profit = _shape(r, kind)
@@ -167,7 +173,8 @@ def rejected_sales(lines: DataFrame) -> DataFrame:
             .where("NOT valid").select("line_no", "value"))
 
 
-def category_drawdown(tx: DataFrame, rows_per_block: int = MERGE_ROWS_PER_BLOCK) -> DataFrame:
+def category_drawdown(tx: DataFrame, rows_per_block: int = MERGE_ROWS_PER_BLOCK,
+                      run: Callable[..., DataFrame] = running_merge) -> DataFrame:
     """``(seq, category, balance, peak, drawdown)``: how far a category ever fell from a high.
 
     A category's balance starts at 0 and adds up its profits.  A stretch of
@@ -187,12 +194,40 @@ def category_drawdown(tx: DataFrame, rows_per_block: int = MERGE_ROWS_PER_BLOCK)
                        F.least(a["low"], low), F.greatest(a["fall"], b["fall"], a["peak"] - low))
 
     sale = stretch(profit, F.greatest(profit, zero), F.least(profit, zero), F.greatest(-profit, zero))
-    r = running_merge(tx.select("seq", "category", "profit"), ["category"], "seq", "so_far", sale, merge,
-                      rows_per_block)
+    r = run(tx.select("seq", "category", "profit"), ["category"], "seq", "so_far", sale, merge,
+            rows_per_block)
     return r.select("seq", "category", F.col("so_far.total").alias("balance"),
                     F.col("so_far.peak").alias("peak"), F.col("so_far.fall").alias("drawdown"))
 
 
+# A category's profits are judged once it has this many earlier lines.
+LEAST_HISTORY = 30
+UNUSUAL_DEVIATIONS = 3
+
+
+def unusual_profits(sales: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                    run: Callable[..., DataFrame] = running) -> DataFrame:
+    """``(line_no, category, profit, earlier, mean, deviation)`` of sales far from the category's past.
+
+    A profit is unusual when it lies more than three standard deviations from the mean of the
+    category's earlier lines. Sums and squares are exact; beyond about 10^9 lines of a category their
+    products no longer fit, and the deviation comes from rounded ones.
+    """
+    profit = F.col("profit").cast("decimal(38,0)")
+    r = run(sales.select("line_no", "category", "profit"), ["category"], "line_no",
+            [running_count("earlier"), running_sum("total", profit),
+             running_sum("squares", (F.col("profit").cast("decimal(10,0)") * F.col("profit")).cast("decimal(38,0)"))],
+            frame="before", rows_per_block=rows_per_block)
+    n, total, squares = F.col("earlier").cast("decimal(20,0)"), F.col("total"), F.col("squares")
+    exact = F.try_subtract(F.try_multiply(n, squares), F.try_multiply(total, total)).cast("double")
+    rounded = n.cast("double") * squares.cast("double") - F.pow(total.cast("double"), F.lit(2))
+    mean = total.cast("double") / F.col("earlier")
+    deviation = F.sqrt(F.greatest(F.coalesce(exact, rounded), F.lit(0.0))) / F.col("earlier")
+    return (r.where(F.col("earlier") >= LEAST_HISTORY)
+            .select("line_no", "category", "profit", "earlier", mean.alias("mean"), deviation.alias("deviation"))
+            .where(F.abs(F.col("profit") - F.col("mean")) > UNUSUAL_DEVIATIONS * F.col("deviation")))
+
+
 def daily_trend(tx: DataFrame) -> DataFrame:
     """``(date, lines, total, week_total)``: profit per day and over the seven days up to it.
 

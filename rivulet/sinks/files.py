@@ -47,6 +47,12 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = DEFA
     w.save(path)
 
 
+def print_rows(df: DataFrame) -> None:
+    """Print every row as ``(a,b,c)``, one partition in the driver's memory at a time."""
+    for row in df.select(tuple_text(*df.columns).alias("line")).toLocalIterator():
+        print(row["line"])
+
+
 def fan_out(shared: DataFrame, writes: Mapping[str, callable],
             level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> None:
     """Run several writes that read one shared input, computing the input once.

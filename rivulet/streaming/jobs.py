@@ -45,6 +45,17 @@ def text_stream(spark: SparkSession, folder: str,
     return r.option("lineSep", "\n").text(folder)
 
 
+def text_feed(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Text files appearing in ``folder``, with what it takes to number their lines.
+
+    Lines follow each other by the time their file was written, then by its path;
+    :meth:`rivulet.streaming.LiveBatch.numbered` gives them their numbers.
+    """
+    return text_stream(spark, folder, max_files_per_trigger).select(
+        "value", F.col("_metadata.file_modification_time").alias("written"),
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+
+
 def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Lines from a TCP text feed.
 
