@@ -96,7 +96,9 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--files-per-batch", type=int, default=1,
                    help="new files taken by each micro-batch, in order of arrival")
     s.add_argument("--text", action="store_true",
-                   help="the feed holds raw text lines (name-counts, tick-windows)")
+                   help="the feed holds raw text lines of names, sales, clicks, numbers or ticks")
+    s.add_argument("--hot-keys", action="store_true",
+                   help="spread the rows of one month or site over many tasks")
     return p
 
 
@@ -126,7 +128,7 @@ def main(argv: list[str] | None = None) -> int:
         query = jobs.start_stream(spark, a.name, a.feed, a.output, a.checkpoint,
                                   trigger=a.trigger, console=a.console,
                                   output_format=a.output_format, size_ms=a.size_ms,
-                                  text=a.text, files_per_batch=a.files_per_batch)
+                                  text=a.text, files_per_batch=a.files_per_batch, hot_keys=a.hot_keys)
         query.awaitTermination()
     return 0
 

@@ -173,7 +173,10 @@ def run_tick_window_sums(spark: SparkSession, input_path: str, output_path: str,
 
 # --- streaming runners -------------------------------------------------------------
 
-STREAM_JOBS = ("name-counts", "monthly-mean", "monthly-totals", "monthly-extremes",
+# Jobs that :mod:`rivulet.streaming.logs` alone has.
+LOG_JOBS = ("category-drawdown", "sale-alerts", "clickstream")
+
+STREAM_JOBS = LOG_JOBS + ("name-counts", "monthly-mean", "monthly-totals", "monthly-extremes",
                "site-counts", "pair-counts", "site-updates", "leader", "trailer",
                "first-visits", "distinct-users-from-visits", "even-odd",
                "tick-windows")
@@ -210,8 +213,6 @@ def stream_updates(spark: SparkSession, job: str, feed: str, text: bool = False,
 
     if text and job == "name-counts":
         return st.text_name_counts_stream(st.text_stream(spark, feed, files_per_batch))
-    if text:
-        raise ValueError("raw text feeds are read by name-counts and tick-windows")
     if job == "name-counts":
         return st.name_counts_stream(feed_of("name_lines"))
     if job == "monthly-mean":
@@ -238,7 +239,7 @@ def stream_updates(spark: SparkSession, job: str, feed: str, text: bool = False,
 def start_stream(spark: SparkSession, job: str, feed: str, output: str | None, checkpoint: str,
                  trigger: str = "available_now", console: bool = False,
                  output_format: str = "text", size_ms: int = ticks.FIVE_SECONDS_MS,
-                 text: bool = False, files_per_batch: int = 1):
+                 text: bool = False, files_per_batch: int = 1, hot_keys: bool = False):
     """Start one streaming job over the Parquet files arriving in ``feed``.
 
     ``output_format="text"`` writes each update as tuple text (``(name,count)``,
@@ -250,13 +251,22 @@ def start_stream(spark: SparkSession, job: str, feed: str, output: str | None, c
     :func:`rivulet.streaming.start_leader_batches`), reading the Parquet output
     of site-counts.  ``files_per_batch`` is how many new files a micro-batch
     takes: raise it for feeds of many small files.  Returns the running query.
+
+    Text feeds of sales, clicks and numbers, and with ``hot_keys`` their tables too, go through
+    :func:`rivulet.streaming.start_log`: it numbers lines across files and spreads the rows of one
+    month or site over many tasks. It writes a folder per micro-batch.
     """
     from rivulet import streaming as st
 
     if console:
         output = None
+    if job in LOG_JOBS or (job in st.LOGS and (text or hot_keys)):
+        return st.start_log(spark, job, feed, output, checkpoint, text, files_per_batch, trigger,
+                            as_text=output_format == "text")
+    if text and job not in ("name-counts", "tick-windows"):
+        raise ValueError(f"{job} reads no raw text")
     if job == "tick-windows":
-        feed_rows = (st.text_ticks(st.text_stream(spark, feed, files_per_batch)) if text
+        feed_rows = (st.text_feed(spark, feed, files_per_batch) if text
                      else st.table_stream(spark, feed, "ticks", files_per_batch))
         return st.start_window_batches(feed_rows, output, checkpoint, size_ms, trigger=trigger,
                                        as_text=output_format == "text")

@@ -40,6 +40,16 @@ def _guarded_step(acc: Column, names: list[str], step: Callable[[Columns], Colum
                     (is_done | F.coalesce(done(nxt), F.lit(False))).alias(_DONE))
 
 
+def stepped(df: DataFrame, step: Callable[[Columns], Columns], done: Callable[[Columns], Column],
+            steps: int, mark: str = _DONE) -> DataFrame:
+    """Every row after up to ``steps`` steps, folded into one expression; ``mark`` tells whether it is finished."""
+    names = list(df.columns)
+    start = F.struct(*[F.col(n).alias(n) for n in names], F.lit(False).alias(_DONE))
+    folded = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start,
+                         lambda acc, _i: _guarded_step(acc, names, step, done))
+    return df.select(folded.alias("__s")).select(*(F.col("__s")[n].alias(n) for n in names), F.col("__s")[_DONE].alias(mark))
+
+
 def iterate_until(df: DataFrame, step: Callable[[Columns], Columns],
                   done: Callable[[Columns], Column], max_steps: int = 10_000,
                   steps_per_round: int = 16, growth: int = 4,
@@ -60,7 +70,6 @@ def iterate_until(df: DataFrame, step: Callable[[Columns], Columns],
     if steps_per_round < 1 or max_steps < 1 or growth < 1:
         raise ValueError("max_steps, steps_per_round and growth must be positive")
     ensure_checkpoint_dir(df.sparkSession)
-    names = list(df.columns)
     finished: list[DataFrame] = []
     current = df
     taken = 0
@@ -68,11 +77,7 @@ def iterate_until(df: DataFrame, step: Callable[[Columns], Columns],
     while True:
         k = min(round_steps, max_steps - taken)
         round_steps = min(round_steps * growth, max(max_steps_per_round, steps_per_round))
-        start = F.struct(*[F.col(n).alias(n) for n in names], F.lit(False).alias(_DONE))
-        folded = F.aggregate(F.sequence(F.lit(1), F.lit(k)), start,
-                             lambda acc, _i: _guarded_step(acc, names, step, done))
-        x = current.select(folded.alias("__s")).select("__s.*")
-        x = x.checkpoint(eager=True)
+        x = stepped(current, step, done, k).checkpoint(eager=True)
         taken += k
         finished.append(x.filter(F.col(_DONE)).drop(_DONE))
         current = x.filter(~F.col(_DONE)).drop(_DONE)

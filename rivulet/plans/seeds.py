@@ -19,7 +19,7 @@ TARGET = 10
 DEFAULT_STEPS_PER_ROUND = 16
 
 
-def _step(c):
+def step(c):
     at_target = c["value"] == F.lit(TARGET)
     return {
         "value": F.when(at_target, c["value"]).otherwise(c["value"] + F.lit(1)),
@@ -27,10 +27,15 @@ def _step(c):
     }
 
 
-def _done(c):
+def done(c):
     return c["value"] == F.lit(TARGET)
 
 
+def start_values(seeds: DataFrame) -> DataFrame:
+    """``(seed_id, value, steps)`` before the first step."""
+    return seeds.select("seed_id", F.col("value").cast("long").alias("value"), F.lit(0).cast("int").alias("steps"))
+
+
 def count_to_ten(seeds: DataFrame, max_steps: int | None = None,
                  steps_per_round: int = DEFAULT_STEPS_PER_ROUND, growth: int = 4) -> DataFrame:
     """``(seed_id, value, steps)``: every seed stepped until its value is 10.
@@ -42,9 +47,7 @@ def count_to_ten(seeds: DataFrame, max_steps: int | None = None,
     if max_steps is None:
         least = seeds.agg(F.min("value")).first()[0]
         max_steps = max(1, TARGET - least) if least is not None else 1
-    start = seeds.select("seed_id", F.col("value").cast("long").alias("value"),
-                         F.lit(0).cast("int").alias("steps"))
-    return iterate_until(start, _step, _done, max_steps=max_steps,
+    return iterate_until(start_values(seeds), step, done, max_steps=max_steps,
                          steps_per_round=steps_per_round, growth=growth)
 
 

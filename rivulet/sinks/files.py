@@ -48,9 +48,10 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = DEFA
 
 
 def print_rows(df: DataFrame) -> None:
-    """Print every row as ``(a,b,c)``, one partition in the driver's memory at a time."""
-    for row in df.select(tuple_text(*df.columns).alias("line")).toLocalIterator():
-        print(row["line"])
+    """Print every row, one partition in the driver's memory at a time: text as it is, others as ``(a,b,c)``."""
+    line = df.columns[0] if df.dtypes[0][1] == "string" and len(df.columns) == 1 else tuple_text(*df.columns)
+    for row in df.select(line).toLocalIterator():
+        print(row[0])
 
 
 def fan_out(shared: DataFrame, writes: Mapping[str, callable],

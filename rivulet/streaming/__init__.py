@@ -2,6 +2,7 @@
 
 from rivulet.streaming.audience import (leading_site, start_site_audience, start_site_totals,
                                         start_site_users)
+from rivulet.streaming.iteration import finish_rows, start_iteration
 from rivulet.streaming.jobs import (as_tuples, distinct_users_from_visits_stream,
                                     even_odd_stream, first_visits_stream,
                                     monthly_extremes_stream, monthly_mean_stream,
@@ -17,7 +18,7 @@ from rivulet.streaming.versions import Versions, current
 from rivulet.streaming.windows import open_windows, start_window_batches
 
 __all__ = [
-    "Fold", "LOGS", "LiveBatch", "Versions", "current", "leading_site", "start_site_audience",
+    "Fold", "LOGS", "LiveBatch", "Versions", "current", "finish_rows", "start_iteration", "leading_site", "start_site_audience",
     "start_site_totals", "start_site_users", "running_stream", "start_live", "start_log", "text_feed", "as_tuples", "distinct_users_from_visits_stream",
     "even_odd_stream", "first_visits_stream", "monthly_extremes_stream",
     "monthly_mean_stream", "monthly_totals_stream", "name_counts_stream", "open_windows",

@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rivulet.functions.parse import parse_fields
 from rivulet.functions.text import (is_strict_int32, strict_int32, strip_one_trailing_cr,
                                     tuple_text)
 from rivulet.plans.numbers import parity
+from rivulet.sinks.files import print_rows
 from rivulet.sources.tables import SCHEMAS
 from rivulet.streaming.running import Fold, running_stream
 
@@ -79,8 +81,8 @@ def start(df: DataFrame, path: str | None, checkpoint: str, fmt: str = "parquet"
     w = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if query_name:
         w = w.queryName(query_name)
-    if fmt == "console":
-        w = w.format("console").option("truncate", "false")
+    if fmt == "console":  # Spark's own console sink prints only the first rows of a micro-batch
+        w = w.foreachBatch(lambda batch, _: print_rows(batch))
     else:
         w = w.format(fmt).option("path", path)
         if partition_by:
@@ -162,10 +164,9 @@ def text_name_counts_stream(lines: DataFrame, prefix: str = "N") -> DataFrame:
 
 
 def text_ticks(lines: DataFrame, sep: str = ",") -> DataFrame:
-    """``(ms, value)`` from raw ``ms,value`` lines; a malformed line fails the query."""
-    from rivulet.functions.parse import parse_fields
-
-    return parse_fields(lines, [("ms", 0, "bigint"), ("value", 1, "bigint")], sep=sep)
+    """``(seq, ms, value)`` from numbered ``ms,value`` lines; a malformed line fails the query."""
+    ticks = parse_fields(lines, [("ms", 0, "bigint"), ("value", 1, "bigint")], keep=["line_no"], sep=sep)
+    return ticks.withColumnRenamed("line_no", "seq")
 
 
 def site_counts_stream(hits: DataFrame, name: str = "clicks") -> DataFrame:

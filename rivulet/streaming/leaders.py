@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rivulet.operators.running import (DEFAULT_ROWS_PER_BLOCK, running, running_max, running_min)
 from rivulet.plans.clicks import MOST_CLICKED_SITE_RUNNING_SQL, site_running_counts
 from rivulet.session import scratch_path
+from rivulet.sinks.files import print_rows
 from rivulet.sources.tables import read_table
 from rivulet.streaming.batches import start_batches
 
@@ -56,7 +57,7 @@ def start_leader_batches(site_log: DataFrame, output: str | None, checkpoint: st
         out = led.select("hit_id", F.col("best.site").alias("site"),
                          F.col("best.clicks").alias("clicks"))
         if output is None:
-            out.show(truncate=False)
+            print_rows(out)
         else:
             out.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
         best = led.select("best")

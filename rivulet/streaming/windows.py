@@ -20,16 +20,16 @@ from rivulet.functions.text import tuple_text
 from rivulet.operators.running import DEFAULT_ROWS_PER_BLOCK
 from rivulet.operators.windows import mark_late, window_bounds
 from rivulet.session import scratch_path
+from rivulet.sinks.files import print_rows
 from rivulet.sources.tables import stream_table
 from rivulet.streaming.batches import start_batches
+from rivulet.streaming.jobs import text_ticks
+from rivulet.streaming.live import LiveBatch
+from rivulet.streaming.versions import Versions, current
 
 FIVE_SECONDS_MS = 5_000
 
 
-def _sums_folder(checkpoint: str, batch_id: int) -> str:
-    return f"{checkpoint.rstrip('/')}/sums/batch_id={batch_id}"
-
-
 def _last_seen(sums: DataFrame) -> int | None:
     return sums.agg(F.max("last_ms")).first()[0]
 
@@ -43,16 +43,18 @@ def start_window_batches(ticks: DataFrame, output: str | None, checkpoint: str,
     A window closes once a time at or beyond its end was seen, under any key;
     rows of closed windows are late and dropped.  Closed windows go to
     ``output/batch_id=<n>``, as text ``(first_ms,total)`` with ``as_text``, or
-    are printed when ``output`` is ``None``.  The sums of every micro-batch go to ``<checkpoint>/sums``: its open windows are
+    are printed when ``output`` is ``None``.  The sums of a micro-batch go to ``<checkpoint>/sums``: its open windows are
     the state, one per key at most, because no time lies beyond the largest one
-    seen.  Both are overwritten when a micro-batch is run again after a failure.
-    Micro-batches must arrive in ``seq`` order.  Rows without ``seq``, such as
-    lines of text, are taken as they stand in their file: read one file per
-    micro-batch then.
+    seen, and only the last two micro-batches' sums are kept.
+    Micro-batches must arrive in ``seq`` order.  A :func:`rivulet.streaming.text_feed` of
+    ``ms,value`` lines is numbered in that order first.
     """
     keys = list(keys)
     spark = ticks.sparkSession
     group = ["window_start_ms", *keys]
+    sums_of = Versions(spark, f"{checkpoint.rstrip('/')}/sums", keep=2)
+    kept_lines = Versions(spark, f"{checkpoint.rstrip('/')}/lines", keep=2)
+    closed_windows = Versions(spark, output, fmt="text" if as_text else "parquet") if output else None
     schema = T.StructType([T.StructField("window_start_ms", T.LongType()),
                            *[ticks.schema[k] for k in keys],
                            *[T.StructField(n, T.LongType()) for n in ("first_ms", "total", "last_ms")]])
@@ -60,12 +62,12 @@ def start_window_batches(ticks: DataFrame, output: str | None, checkpoint: str,
     def process(batch: DataFrame, batch_id: int) -> None:
         carried = seen = None
         if batch_id > 0:
-            before = spark.read.schema(schema).parquet(_sums_folder(checkpoint, batch_id - 1))
+            before = sums_of.read(batch_id - 1, schema)
             seen = _last_seen(before)
             if seen is not None:
                 carried = before.where(F.col("window_start_ms") + size_ms > seen)
         if "seq" not in batch.columns:
-            batch = batch.withColumn("seq", F.monotonically_increasing_id())
+            batch = text_ticks(LiveBatch(batch, batch_id, lambda _: kept_lines).numbered().rows)
         marked = mark_late(batch, "seq", "ms", size_ms, rows_per_block=rows_per_block, seen_before=seen)
         sums = (marked.where("NOT late").groupBy(*group)
                 .agg(F.min_by("ms", "seq").alias("first_ms"),
@@ -77,19 +79,15 @@ def start_window_batches(ticks: DataFrame, output: str | None, checkpoint: str,
             sums = both.groupBy(*group).agg(
                 F.coalesce(F.max("old_first"), F.max("first_ms")).alias("first_ms"),
                 F.sum("total").alias("total"), F.max("last_ms").alias("last_ms"))
-        folder = _sums_folder(checkpoint, batch_id)
-        sums.select(schema.fieldNames()).write.mode("overwrite").parquet(folder)
-        written = spark.read.schema(schema).parquet(folder)
+        written = sums_of.save(sums.select(schema.fieldNames()), batch_id)
         closed = window_bounds(written.where(F.col("window_start_ms") + size_ms <= F.lit(_last_seen(written))),
                                size_ms, keys)
-        if output is None:
-            closed.show(truncate=False)
+        if as_text or not output:
+            closed = closed.select(tuple_text("first_ms", "total").alias("value"))
+        if closed_windows:
+            closed_windows.save(closed, batch_id)
         else:
-            target = f"{output.rstrip('/')}/batch_id={batch_id}"
-            if as_text:
-                closed.select(tuple_text("first_ms", "total")).write.mode("overwrite").text(target)
-            else:
-                closed.write.mode("overwrite").parquet(target)
+            print_rows(closed)
 
     return start_batches(ticks, process, checkpoint, trigger)
 
@@ -100,8 +98,7 @@ def open_windows(spark: SparkSession, checkpoint: str, size_ms: int = FIVE_SECON
 
     Only reads the state of a stopped query, so the feed may still go on later.
     """
-    sums = spark.read.parquet(f"{checkpoint.rstrip('/')}/sums")
-    newest = sums.where(F.col("batch_id") == F.lit(sums.agg(F.max("batch_id")).first()[0]))
+    newest = current(spark, f"{checkpoint.rstrip('/')}/sums")
     return window_bounds(newest.where(F.col("window_start_ms") + size_ms > F.lit(_last_seen(newest))),
                          size_ms, keys)
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rivulet import streaming as st
+from rivulet.__main__ import main as cli_main
 from rivulet.functions.text import delimited_text
 from rivulet.plans import clicks, numbers, profits
 from rivulet.sources import read_numbered_lines, read_table
@@ -120,3 +121,17 @@ def test_every_update_is_printed(spark, tmp_path, capfd):
                                "CAST(id AS INT) AS profit").coalesce(1).write.parquet(str(tmp_path / "feed"))
     st.start_log(spark, "monthly-mean", str(tmp_path / "feed"), None, str(tmp_path / "state")).awaitTermination()
     assert capfd.readouterr().out.count("June,") == 60
+
+
+def test_stream_command_reads_sale_lines(tmp_path):
+    feed = tmp_path / "feed"
+    os.makedirs(feed)
+    # Made-up sales; the second file's lines go on from the first one's.
+    for i, text in enumerate(["1,June,c,p,12\n", "2,June,c,p,10\r\n3,July,c,p,7\n"]):
+        (feed / f"{i}.txt").write_text(text, newline="")
+        os.utime(feed / f"{i}.txt", (1_700_000_000 + i, 1_700_000_000 + i))
+    assert cli_main(["stream", "monthly-mean", "--text", "--feed", str(feed), "--output", str(tmp_path / "out"),
+                     "--checkpoint", str(tmp_path / "state")]) == 0
+    found = [sorted(p.read_text() for p in (tmp_path / "out" / f"batch_id={i}").glob("part-*")) for i in range(2)]
+    assert "".join(found[0]) == "(June,12.0)\n"
+    assert sorted("".join(found[1]).split()) == ["(July,7.0)", "(June,11.0)"]

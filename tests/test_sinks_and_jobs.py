@@ -186,15 +186,23 @@ def test_stream_command_reads_raw_text(spark, tmp_path):
     assert cli_main(["stream", "tick-windows", "--text", "--feed", str(ticks_feed), "--output",
                      both, "--checkpoint", str(tmp_path / "c3"), "--files-per-batch", "2"]) == 0
     assert _lines(os.path.join(both, "batch_id=0")) == ["(0,100)", "(5000,100)"]
+    # A larger file, which Spark reads first, may hold the later lines.
+    _write(ticks_feed / "c.txt", "".join(f"{12_500 + 5 * i},1\n" for i in range(3000)))
+    os.utime(ticks_feed / "c.txt", (1_900_000_000, 1_900_000_000))
+    every = str(tmp_path / "every")
+    assert cli_main(["stream", "tick-windows", "--text", "--feed", str(ticks_feed), "--output",
+                     every, "--checkpoint", str(tmp_path / "c4"), "--files-per-batch", "3"]) == 0
+    assert _lines(os.path.join(every, "batch_id=0")) == ["(0,100)", "(10000,550)", "(15000,1000)", "(20000,1000)", "(5000,100)"]
 
 
 def test_stream_command_prints_closed_windows(spark, tmp_path, capfd):
     feed = str(tmp_path / "feed")
-    spark.createDataFrame([(1, 100, 7), (2, 5000, 1)], "seq long, ms long, value long") \
+    spark.createDataFrame([(i, 5000 * i + 100, i) for i in range(60)], "seq long, ms long, value long") \
         .coalesce(1).write.parquet(feed)
     assert cli_main(["stream", "tick-windows", "--feed", feed, "--console",
                      "--checkpoint", str(tmp_path / "c")]) == 0
-    assert "|100     |7    |" in capfd.readouterr().out
+    printed = capfd.readouterr().out.split("\n")[:-1]
+    assert sorted(printed) == sorted(f"({5000 * i + 100},{i})" for i in range(59))  # the last is still open
 
 
 def test_monthly_mean_and_clickstream_outputs(spark, tmp_path):
