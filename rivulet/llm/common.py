@@ -30,6 +30,14 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def drawn(key: Column, share: Column) -> Column:
+    """Whether a row belongs to a sample of this share, by the whole 64-bit hash of its key.
+
+    Shares may be as small as 10 ** -15, so a sample of some thousand rows can be drawn from any table.
+    """
+    return (F.xxhash64(key).cast("double") + 2.0 ** 63) / 2.0 ** 64 < share
+
+
 def read_bytes(path: str) -> bytes:
     """A small local file, read on the driver to be sent to the tasks with their code."""
     with open(path, "rb") as file:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rivulet.llm.common import column, map_texts, read_bytes, table, tokenizer_file
+from rivulet.llm.common import column, drawn, map_texts, read_bytes, table, tokenizer_file
 
 WORDS = re.compile(r"[^\W\d_]{1,48}")
 START = "▁"  # begins a word in the vocabulary
@@ -34,6 +34,16 @@ SMOOTHING = 0.1
 # Words whose probabilities a Python worker remembers.
 REMEMBERED_WORDS = 400_000
 
+def letter_runs(text: str) -> list[str]:
+    """The words of a text: runs of letters, in lower case."""
+    text = text.lower()
+    words = WORDS.findall(text)
+    if all(map(str.isalpha, words)):
+        return words
+    # The pattern takes number signs such as ½ for letters.
+    return WORDS.findall("".join(c if c.isalpha() else " " for c in text))
+
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -94,7 +104,7 @@ class Model:
 
     def predict(self, texts: list[str]) -> tuple[list[str], list[float]]:
         """The likeliest language of each text and its share of the probability."""
-        words = [WORDS.findall(t.lower()) for t in texts]
+        words = [letter_runs(t) for t in texts]
         distinct = set(chain.from_iterable(words))
         if len(self.rows) > REMEMBERED_WORDS:
             self.forget()
@@ -127,12 +137,12 @@ def learn(docs: DataFrame, vocabulary_path: str, language: str = "lang", text: s
           documents_per_language: int = DOCUMENTS_PER_LANGUAGE) -> Model:
     """Fit piece probabilities on a bounded, hash-chosen sample of each language's documents."""
     docs = docs.select(column(language).alias("lang"), column(text).alias("text"),
-                       F.pmod(F.xxhash64(column(doc)), F.lit(1_000_000)).alias("_draw")).where("lang IS NOT NULL")
+                       column(doc).alias("doc")).where("lang IS NOT NULL")
     sizes = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
     if not sizes:
         return Model([], {START: np.zeros(0)})
     shares = F.create_map(*chain.from_iterable(
-        (F.lit(k), F.lit(int(1_000_000 * min(1, documents_per_language / n)))) for k, n in sizes.items()))
+        (F.lit(k), F.lit(documents_per_language / n if n > documents_per_language else 2.0)) for k, n in sizes.items()))
     proto = docs.sparkSession.sparkContext.broadcast(read_bytes(vocabulary_path))
     kind = T.StructType([T.StructField("piece", T.StringType()), T.StructField("n", T.LongType())])
 
@@ -140,12 +150,12 @@ def learn(docs: DataFrame, vocabulary_path: str, language: str = "lang", text: s
         processor = vocabulary(proto.value)
         rows = []
         for value in texts:
-            ids = processor.encode(" ".join(WORDS.findall(value.lower())))
+            ids = processor.encode(" ".join(letter_runs(value)))
             found, often = np.unique(np.array(ids, np.int64), return_counts=True)
             rows.append([{"piece": processor.id_to_piece(int(i)), "n": int(n)} for i, n in zip(found, often)])
         return [pa.array(rows, pa.list_(pa.struct([("piece", pa.string()), ("n", pa.int64())])))]
 
-    sample = docs.where(F.col("_draw") < shares[F.col("lang")])
+    sample = docs.where(drawn(F.col("doc"), shares[F.col("lang")])).drop("doc")
     counted = (map_texts(sample, "text", [T.StructField("pieces", T.ArrayType(kind))], count)
                .select("lang", F.inline("pieces")).groupBy("lang", "piece").agg(F.sum("n").alias("n")).collect())
     languages = sorted(sizes)

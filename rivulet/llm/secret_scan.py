@@ -5,10 +5,11 @@ long run of encoded characters is put through a battery of tests. Their null hyp
 ordinary language, so a small p-value speaks for a random string:
 
 * chi-squared: characters spread evenly over the alphabet of the encoding, not as in language;
-* runs: digits, lower and upper case change more often than in words and numbers;
+* runs: digits, lower and upper case change more often than in words, names like ``getUserName`` and numbers;
 * serial correlation: vowels and consonants don't alternate.
 
-Fisher's method combines them. Within a text, a Benjamini-Hochberg procedure whose weights grow
+Fisher's method combines them. Paths, links, identifiers and UUIDs are words or numbers joined by
+signs, so only strings with a long enough part between signs are tested, by that part. Within a text, a Benjamini-Hochberg procedure whose weights grow
 with length bounds the share of false finds.
 
 Null and empty texts have no spans. Rows are independent: repeated rows and extra columns pass
@@ -36,6 +37,11 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
 
+# Parts of a string between signs, and capitals that begin a word.
+PART = re.compile(r"[A-Za-z0-9+]+")
+LEAST_PART = 16
+CAPITAL = re.compile(r"[A-Z](?=[a-z]{2})|(?<=[a-z])[A-Z](?=[a-z])")
+
 # Encodings from the narrowest alphabet to the widest, with the number of characters in each.
 # Decimal numbers are no secrets, however random.
 ENCODINGS = ((re.compile(r"[0-9_/+-]+"), 0), (re.compile(r"[0-9a-f]+|[0-9A-F]+"), 16),
@@ -70,6 +76,7 @@ def uniformity(token: str, alphabet: int) -> float:
 
 def class_changes(token: str) -> float:
     """Chance that language changes between digits and cases as often as the token does."""
+    token = CAPITAL.sub(lambda m: m[0].lower(), token)
     classes = [0 if c.isdigit() else 1 if c.islower() else 2 if c.isupper() else 3 for c in token]
     n, seen = len(token) - 1, sum(a != b for a, b in zip(classes, classes[1:]))
     return min(1.0, sum(math.comb(n, k) * LANGUAGE_CHANGES ** k * (1 - LANGUAGE_CHANGES) ** (n - k)
@@ -89,6 +96,9 @@ def serial_correlation(token: str) -> float:
 
 def randomness(token: str) -> float:
     """Combined p-value of the battery: small for random strings, large for language."""
+    token = max(PART.findall(token), key=len, default="")
+    if len(token) < LEAST_PART:
+        return 1.0
     alphabet = next(size for shape, size in ENCODINGS if shape.fullmatch(token))
     if not alphabet:
         return 1.0

@@ -8,9 +8,9 @@ else by length; products are computed for what is left. First thresholds come fr
 vectors. Pruning is safe, so the results are exact.
 
 Vectors that are null or hold null, NaN or infinite components take no part. Shorter vectors count
-as filled up with zeros. Ties in score go to the smaller id. A query has no match with its own id;
-repeated rows match as often as they occur. Queries without candidates, as in an empty table,
-give no rows.
+as filled up with zeros. Ties in score go to the smaller id. A query matches every row but its own;
+repeated rows match as often as they occur, those with the query's id too. Rows with a null id are left
+out. Queries without candidates, as in an empty table, give no rows.
 """
 
 from __future__ import annotations
@@ -58,7 +58,7 @@ def matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
 
 
 class Search:
-    """The best matches so far of a block of queries."""
+    """The best matches so far of a block of queries, each query's own row among them."""
 
     def __init__(self, ids: np.ndarray, queries: np.ndarray, k: int) -> None:
         self.ids, self.k = ids, k
@@ -73,11 +73,11 @@ class Search:
         """Search candidates, bucket by bucket from the longest on."""
         lengths = np.linalg.norm(vectors.astype(float), axis=1)
         order = np.lexsort([ids, -lengths])
-        # Of equal vectors, a query can need the k smallest ids and one more, its own.
+        # Of equal vectors, a query can need those with the k smallest ids.
         _, same = np.unique(vectors[order], axis=0, return_inverse=True)
         grouped = np.argsort(same.ravel(), kind="stable")
         first = np.searchsorted(same.ravel()[grouped], same.ravel()[grouped])
-        order = order[np.sort(grouped[np.arange(len(grouped)) - first <= self.k])]
+        order = order[np.sort(grouped[np.arange(len(grouped)) - first < self.k])]
         for start in range(0, len(order), BUCKET):
             part = order[start:start + BUCKET]
             self.bucket(ids[part], vectors[part], lengths[part])
@@ -103,7 +103,10 @@ class Search:
         left, right = self.queries[queries], vectors.T
         large = float(np.abs(left).max(initial=0)) * float(np.abs(right).max(initial=0)) * left.shape[1]
         scores = left.astype(float) @ right.astype(float) if large < 2 ** 53 else left @ right
-        q, c = np.nonzero((scores >= self.least[queries][:, None]) & (ids != self.ids[queries][:, None]))
+        least = self.least[queries]
+        if len(ids) > self.k:
+            least = np.maximum(least, np.partition(scores, -self.k, axis=1)[:, -self.k])
+        q, c = np.nonzero(scores >= least[:, None])
         return np.array([queries[q], scores[q, c].astype(np.int64), ids[c]])
 
     def keep(self, found: list[np.ndarray]) -> None:
@@ -130,7 +133,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, query_block: int
     blocks = 1 + queries.count() // query_block
     longest = (vectors.orderBy(F.desc(F.aggregate("vector", F.lit(0.0), lambda s, v: s + v * v.cast("double"))), "vec_id")
                .limit(LONGEST_VECTORS).toArrow().combine_chunks())
-    schema = "query_id long, number int, vec_id long, score long"
+    schema = "query_id long, number int, vec_id long, score long, own boolean"
     best = spark.createDataFrame([], schema)
     for block in range(blocks):
         asked = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow().combine_chunks()
@@ -139,26 +142,32 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, query_block: int
         column_of = lambda t, name: t.column(name).combine_chunks()
         rows = column_of(asked, "vector")
         width = max(1, int(rows.value_lengths().to_numpy().max()))
-        search = Search(column_of(asked, "vec_id").to_numpy(), matrix(rows, width), k)
+        search = Search(column_of(asked, "vec_id").to_numpy(), matrix(rows, width), k + 1)
         search.add(column_of(longest, "vec_id").to_numpy(), matrix(column_of(longest, "vector"), width))
         search.found = search.found[:, :0]  # the tasks will meet these vectors again
         sent = spark.sparkContext.broadcast(search)
 
         def run(batches: Iterator[pa.RecordBatch], sent=sent, width=width) -> Iterator[pa.RecordBatch]:
-            own = Search(sent.value.ids, sent.value.queries, k)
+            own = Search(sent.value.ids, sent.value.queries, k + 1)
             own.least = sent.value.least.copy()
             for batch in batches:
                 if batch.num_rows:
                     own.add(batch.column("vec_id").to_numpy(), matrix(batch.column("vector"), width))
             q, score, ids = own.found
+            itself = (own.queries ** 2).sum(1)
             yield pa.RecordBatch.from_arrays([pa.array(own.ids[q]), pa.array(q.astype(np.int32)), pa.array(ids),
-                                              pa.array(score)], names=["query_id", "number", "vec_id", "score"])
+                                              pa.array(score), pa.array((ids == own.ids[q]) & (score == itself[q]))],
+                                             names=["query_id", "number", "vec_id", "score", "own"])
 
         found = vectors.mapInArrow(run, schema)
         best = best.union(found.checkpoint() if blocks > 1 else found)
-    order = Window.partitionBy("query_id", "number").orderBy(F.desc("score"), "vec_id")
-    return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    query = Window.partitionBy("query_id", "number")
+    # Of the best k + 1, the query's own row goes, or one that gives the same match.
+    ranked = (best.withColumn("rank", F.row_number().over(query.orderBy(F.desc("score"), "vec_id")))
+              .where(F.col("rank") <= k + 1).withColumn("itself", F.min(F.when(F.col("own"), F.col("rank"))).over(query)))
+    after = F.coalesce(F.col("rank") > F.col("itself"), F.lit(False)).cast("int")
+    return (ranked.where("itself IS NULL OR rank <> itself").withColumn("rank", F.col("rank") - after)
+            .where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
 
 
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:

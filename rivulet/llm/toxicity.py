@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rivulet.llm.common import column, map_texts, table
+from rivulet.llm.common import column, drawn, map_texts, table
 from rivulet.llm.language import fold
 from rivulet.session import ensure_checkpoint_dir
 
@@ -33,7 +33,8 @@ LOOKS = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t",
 # Words with digits or signs inside, or a look-alike in front.
 SPELLED = re.compile(r"(?<![^\W_])(?:[0-9@$€!|+][^\W\d_]+|[^\W\d_]+[0-9@$€!|+*#%&_]+[^\W\d_]+)"
                      r"(?:[0-9@$€!|+*#%&_]+[^\W\d_]+)*")
-QUOTES = re.compile("[\"“”„«»]")
+# Quotations: from a mark that doesn't follow a letter or digit to the next one in the same line.
+QUOTATIONS = re.compile("(?<!\\w)[\"“„«»][^\"“”„«»\\n]{1,300}[\"“”«»]")
 
 # Words of direct address and of reporting, in English, German, French and Spanish.
 ADDRESS = {"you", "your", "du", "dich", "dein", "ihr", "tu", "toi", "ton", "vous", "tú", "ti", "usted"}
@@ -160,7 +161,7 @@ def features(text: str, lexicon: Lexicon, known: dict[str, int]) -> list[float]:
     if not hits:
         return [0.0] * FEATURES
     starts = [m.start() for m in WORDS.finditer(text)]
-    marks = [m.start() for m in QUOTES.finditer(text)]
+    marks = [edge for m in QUOTATIONS.finditer(text) for edge in m.span()]
     places, quoted, abuse = np.array(hits), 0, 0.0
     inside = np.searchsorted(marks, [starts[min(i, len(starts) - 1)] for i in hits]) % 2
     near = np.searchsorted(places, places + CONTEXT_WORDS, "right") - np.searchsorted(places, places - CONTEXT_WORDS) - 1
@@ -227,11 +228,11 @@ def score(docs: DataFrame, labels: DataFrame, doc: str = "doc_id", text: str = "
     ensure_checkpoint_dir(docs.sparkSession)
     labels = labels.select(column(doc).alias("doc_id"), column(label).cast("int").alias("toxic")).where("toxic IN (0, 1)").distinct()
     sizes = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
-    share = lambda toxic: F.lit(int(1e6 * min(1, documents_per_label / sizes.get(toxic, 1))))
-    drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-                         < F.when(F.col("toxic") == 1, share(1)).otherwise(share(0)))
+    # A share above 1 takes every row.
+    share = lambda toxic: F.lit(documents_per_label / sizes.get(toxic, 1) if sizes.get(toxic, 1) > documents_per_label else 2.0)
+    chosen = labels.where(drawn(F.col("doc_id"), F.when(F.col("toxic") == 1, share(1)).otherwise(share(0))))
     sample = (docs.select(column(doc).alias("doc_id"), column(text).alias("text")).where("text IS NOT NULL")
-              .join(F.broadcast(drawn), "doc_id").dropDuplicates(["text"]).checkpoint())
+              .join(F.broadcast(chosen), "doc_id").dropDuplicates(["text"]).checkpoint())
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return docs.withColumn(out, F.lit(0.0))

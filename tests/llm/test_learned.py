@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rivulet.llm import language, quality, topk, toxicity
+from rivulet.llm.common import drawn
 
 
 def test_measures_of_a_text():
@@ -107,3 +108,38 @@ def test_top_k_equals_brute_force(spark):
         expected |= {(int(ids[q]), k, int(ids[c]), int(scores[c])) for k, c in enumerate(best, 1)}
     assert {tuple(r) for r in found} == expected and len(found) == len(expected)
     assert topk.top_k(whole.limit(0), whole.limit(0)).count() == 0
+
+
+def test_top_k_with_repeated_ids(spark):
+    draw = np.random.default_rng(2)
+    grid = draw.integers(-3, 4, (120, 3))
+    ids = draw.integers(0, 30, 120)
+    ids[:6], grid[:6] = 20, grid[0]  # six equal rows, each a query and a candidate of the others
+    rows = spark.createDataFrame([(int(i), v) for i, v in zip(ids, grid.tolist())], "vec_id long, vector array<long>")
+    found = topk.top_k(rows, rows.where("vec_id % 20 = 0"), k=4).collect()
+    expected = []
+    for q in np.flatnonzero(ids % 20 == 0):
+        scores = grid @ grid[q]
+        best = [c for c in np.lexsort([ids, -scores]) if c != q][:4]
+        expected += [(int(ids[q]), k, int(ids[c]), int(scores[c])) for k, c in enumerate(best, 1)]
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
+def test_samples_of_very_large_tables_are_not_empty(spark):
+    share = 10_000 / 10 ** 11  # of a table with 10 ** 11 documents
+    rows = spark.range(60_000_000)
+    assert 0 < rows.where(drawn(F.col("id"), F.lit(share))).count() < 30
+    assert rows.limit(1000).where(drawn(F.col("id"), F.lit(2.0))).count() == 1000
+
+
+def test_a_single_quotation_mark_quotes_nothing():
+    lexicon = toxicity.Lexicon(["rotten"])
+    assert toxicity.features('a 5" pipe. you rotten rotten thing', lexicon, {})[2] > 0
+    assert toxicity.features('a "pipe\nyou rotten rotten thing"', lexicon, {})[2] > 0
+    assert toxicity.features("elle a lu « rotten », «rotten» et „rotten“", lexicon, {})[2:4] == [0, 1]
+
+
+def test_number_signs_are_no_letters():
+    model = language.Model(["x"], {"▁a": np.ones(1), "b": np.ones(1)})
+    assert model.predict(["½ ² Ⅷ ①", "", "a½b"])[0] == ["und", "und", "x"]
+    assert language.letter_runs("A½b ②c") == ["a", "b", "c"]
