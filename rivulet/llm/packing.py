@@ -98,12 +98,13 @@ def word_ids(definition: bytes) -> WordIds:
 
 
 def pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, end_id: int = 0,
-           doc: str = "doc_id", text: str = "text") -> DataFrame:
-    """Token pieces of every document: doc_id, piece, start, length, ids_crc32 and input_ids."""
+           doc: str = "doc_id", text: str = "text", with_ids: bool = True) -> DataFrame:
+    """Token pieces of every document: doc_id, piece, start, length, ids_crc32 and, if asked for, input_ids."""
     definition = docs.sparkSession.sparkContext.broadcast(read_bytes(tokenizer_path))
     end = np.array([end_id], "<u4").tobytes()
     kinds = [T.StructField(c, T.LongType()) for c in ("start", "length", "ids_crc32")]
-    kinds.append(T.StructField("input_ids", T.ArrayType(T.IntegerType())))
+    if with_ids:
+        kinds.append(T.StructField("input_ids", T.ArrayType(T.IntegerType())))
 
     def run(texts: list[str]) -> list[pa.Array]:
         counts, starts, lengths, sums, ids = [], [], [], [], []
@@ -116,9 +117,11 @@ def pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS
                 part = tokens[c:c + 4 * capacity]
                 lengths.append(len(part) // 4)
                 sums.append(zlib.crc32(part))
-            ids.append(tokens)
+            if with_ids:
+                ids.append(tokens)
         made = [pa.array(x, pa.int64()) for x in (starts, lengths, sums)]
-        made.append(lists(pa.array(np.frombuffer(b"".join(ids), "<u4").astype(np.int32)), lengths))
+        if with_ids:
+            made.append(lists(pa.array(np.frombuffer(b"".join(ids), "<u4").astype(np.int32)), lengths))
         return [lists(pa.StructArray.from_arrays(made, names=[k.name for k in kinds]), counts)]
 
     found = map_texts(docs.select(column(doc).alias("doc_id"), column(text).alias("text")), "text",
@@ -196,4 +199,4 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The packing of the documents table, with checksums in place of the ids."""
-    return pack_documents(table(spark, folder, "documents")).drop("input_ids")
+    return pack(pieces(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), with_ids=False))
