@@ -65,7 +65,8 @@ def assign(parts: np.ndarray, to_pivots: np.ndarray, codebooks: np.ndarray,
     for p in range(between.shape[1]):
         np.maximum(bounds, np.abs(to_pivots[:, :, p, None] - between[None, :, p]), out=bounds)
     # Slightly smaller, as roots are rounded; whole squares below are exact.
-    bounds = (bounds * np.float32(1 - 1e-5) - np.float32(1e-5) * (1 + to_pivots.max(-1, initial=0)[:, :, None])).reshape(n * positions, -1)
+    slack = np.float32(1e-5) * (1 + to_pivots.max(-1, initial=0)[:, :, None])
+    bounds = (bounds * np.float32(1 - 1e-5) - slack).reshape(n * positions, -1)
     flat = parts.reshape(-1, width)
     position = np.tile(np.arange(positions), n)
     best = np.full(len(flat), np.iinfo(np.int64).max)
