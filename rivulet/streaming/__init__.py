@@ -18,10 +18,12 @@ from rivulet.streaming.versions import Versions, current
 from rivulet.streaming.windows import open_windows, start_window_batches
 
 __all__ = [
-    "Fold", "LOGS", "LiveBatch", "Versions", "current", "finish_rows", "start_iteration", "leading_site", "start_site_audience",
-    "start_site_totals", "start_site_users", "running_stream", "start_live", "start_log", "text_feed", "as_tuples", "distinct_users_from_visits_stream",
-    "even_odd_stream", "first_visits_stream", "monthly_extremes_stream",
-    "monthly_mean_stream", "monthly_totals_stream", "name_counts_stream", "open_windows",
-    "pair_counts_stream", "site_counts_stream", "socket_stream", "start", "start_leader_batches",
-    "start_window_batches", "table_stream", "text_name_counts_stream", "text_stream", "text_ticks",
+    "as_tuples", "current", "distinct_users_from_visits_stream", "even_odd_stream",
+    "finish_rows", "first_visits_stream", "Fold", "leading_site", "LiveBatch", "LOGS",
+    "monthly_extremes_stream", "monthly_mean_stream", "monthly_totals_stream",
+    "name_counts_stream", "open_windows", "pair_counts_stream", "running_stream",
+    "site_counts_stream", "socket_stream", "start", "start_iteration", "start_leader_batches",
+    "start_live", "start_log", "start_site_audience", "start_site_totals", "start_site_users",
+    "start_window_batches", "table_stream", "text_feed", "text_name_counts_stream",
+    "text_stream", "text_ticks", "Versions",
 ]

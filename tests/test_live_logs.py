@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rivulet import streaming as st
 from rivulet.__main__ import main as cli_main
 from rivulet.functions.text import delimited_text
-from rivulet.plans import clicks, numbers, profits
+from rivulet.plans import clicks, profits
 from rivulet.sources import read_numbered_lines, read_table
 from rivulet.streaming import live
 
