@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.operators.joins import join_spread
 from rivulet.session import ensure_checkpoint_dir
 
 
@@ -13,8 +14,8 @@ def components(edges: DataFrame) -> DataFrame:
 
     Alternates large-star and small-star steps (Kiveris et al., Connected Components in MapReduce
     and Beyond, 2014): every node points its neighbours to the smallest one, until each component
-    is a star. A step is a grouped minimum and a join, so a node with very many neighbours is
-    never held in one place. Edges of a node to itself keep the node; no edges give no rows.
+    is a star. A step is a grouped minimum and a join that spreads the neighbours of large nodes
+    over tasks, so they are never held in one place. Edges of a node to itself keep the node; no edges give no rows.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     alone = edges.where("a = b").select("a", "b")
@@ -26,11 +27,11 @@ def components(edges: DataFrame) -> DataFrame:
             break
         state = now
         both = current.union(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        large = (both.join(smallest, "a").where("b > a")
+        smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"), F.count("*").alias("n"))
+        large = (join_spread(both, smallest, "a", "n", 2 * now[0]).where("b > a")
                  .select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
-        smallest = large.groupBy("a").agg(F.min("b").alias("least"))
-        pointed = large.join(smallest, "a")
+        smallest = large.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("n"))
+        pointed = join_spread(large, smallest, "a", "n", 2 * now[0])
         current = (pointed.where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
                    .union(smallest.select("a", F.col("least").alias("b"))).distinct().checkpoint())
     stars = current.union(current.select("b", "b")).union(alone)

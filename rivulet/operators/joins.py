@@ -21,6 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Keys of a spread join that may be sent to every task, and the parts their rows are cut into.
+MOST_HOT_KEYS = 10_000
+HOT_PARTS = 4096
+
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -70,3 +74,21 @@ def inner_join(left: DataFrame, right: DataFrame, on: Sequence[str],
     elif strategy != "auto":
         raise ValueError(f"unknown join strategy {strategy!r}")
     return left.join(right, on=list(on), how="inner")
+
+
+def join_spread(rows: DataFrame, per_key: DataFrame, on: str, count: str, total: int) -> DataFrame:
+    """Inner join of many rows per key to one row per key, with the rows of hot keys in many tasks.
+
+    ``per_key`` holds each key at most once, with the number of its rows in ``count``; ``total`` is
+    at least the sum of these numbers.  Keys with more than a 10,000th of it are hot.  There can't
+    be more than 10,000 of them, so they are sent to every task; all others meet by a shuffle, in
+    which the rows of hot keys are dealt evenly.  Null keys match nothing.
+    """
+    others = [c for c in per_key.columns if c != on]
+    is_hot = F.col(count) * MOST_HOT_KEYS > total
+    hot = per_key.where(is_hot).select(on, F.struct(*others).alias("__hot"))
+    cold = per_key.where(~is_hot).select(on, F.lit(0).cast("long").alias("__part"), F.struct(*others).alias("__cold"))
+    dealt = F.when(F.col("__hot").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(*rows.columns), F.lit(HOT_PARTS)) + 1)
+    return (rows.where(F.col(on).isNotNull()).join(F.broadcast(hot), on, "left").withColumn("__part", dealt.cast("long"))
+            .join(cold, [on, "__part"], "left").withColumn("__found", F.coalesce("__hot", "__cold"))
+            .where("__found IS NOT NULL").select(*rows.columns, "__found.*"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.parse import parse_fields
 from rivulet.operators.aggregates import count_by, top_one
 from rivulet.operators.components import components
+from rivulet.operators.joins import join_spread
 from rivulet.operators.running import (DEFAULT_ROWS_PER_BLOCK, BlockCut, block_cut,
                                        running, running_count, running_max, running_min,
                                        running_sum, spare_small_keys, with_block)
@@ -170,11 +171,11 @@ def linked_users(hits: DataFrame) -> DataFrame:
 
     ``group_id`` is the group's smallest user.  Every address links its users to
     the smallest one among them, so an address with very many users gives one
-    link per user, not one per pair.
+    link per user, not one per pair; its users are spread over tasks.
     """
     pairs = hits.select("user_id", "ip").distinct()
-    smallest = pairs.where("ip IS NOT NULL").groupBy("ip").agg(F.min("user_id").alias("b"))
-    links = pairs.join(smallest, "ip").select(F.col("user_id").alias("a"), "b")
+    smallest = pairs.where("ip IS NOT NULL").groupBy("ip").agg(F.min("user_id").alias("b"), F.count("*").alias("n"))
+    links = join_spread(pairs, smallest, "ip", "n", hits.count()).select(F.col("user_id").alias("a"), "b")
     alone = pairs.select(F.col("user_id").alias("a"), F.col("user_id").alias("b"))
     groups = components(links.union(alone).distinct())
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("users"))

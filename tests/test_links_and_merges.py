@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from rivulet.operators import running, running_count, running_merge
+from rivulet.operators import components, join_spread, running, running_count, running_merge
 from rivulet.plans.clicks import linked_users, sessions
 from rivulet.plans.profits import category_drawdown
 
@@ -71,3 +71,21 @@ def test_linked_users(spark):
     assert rows(linked_users(df)) == sorted(
         [(f"u{i:03}", "u000", 60) for i in range(60)]
         + [("x", "x", 1), ("y", "y", 1), ("z", "z", 1), ("Zed", "Zed", 2), ("zoe", "Zed", 2)])
+
+
+def test_spread_join_of_hot_keys(spark):
+    # One key holds a third of the rows, others are rare, null or on one side only.
+    data = [("hot" if i % 3 == 0 else None if i % 50 == 1 else f"k{i // 2}", i) for i in range(60_000)]
+    df = spark.createDataFrame(data, "k string, i long")
+    per_key = df.groupBy("k").agg(F.count("*").alias("n"), F.max("i").alias("most")).where("k IS NULL OR k <> 'k7'")
+    got = join_spread(df, per_key, "k", "n", len(data))
+    assert got.columns == ["k", "i", "n", "most"]
+    plain = df.join(per_key, "k")
+    assert got.exceptAll(plain).isEmpty() and got.count() == plain.count()
+
+
+def test_components_of_a_large_star_and_a_chain(spark):
+    star = [(10_000, i) for i in range(10_001, 40_000)]
+    chain = [(i, i + 1) for i in range(200)]
+    found = dict(rows(components(spark.createDataFrame(star + chain + [(7_000, 7_000)], "a long, b long"))))
+    assert found == {**{i: 10_000 for i in range(10_000, 40_000)}, **{i: 0 for i in range(201)}, 7_000: 7_000}
