@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from rivulet.llm.common import column, map_texts, table
 from rivulet.operators.components import components
+from rivulet.operators.joins import join_spread
 from rivulet.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
@@ -245,30 +246,32 @@ def near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text", si
     """
     ensure_checkpoint_dir(docs.sparkSession)
     bands, rows = choose_bands(similarity, recall)
-    docs = docs.select(column(doc).alias("doc_id"), column(text).alias("text"))
+    docs = docs.select(column(doc).alias("doc_id"), column(text).alias("text"), F.xxhash64(column(text)).alias("text_key"))
     signed = (with_signatures(docs, bands, rows).drop("text")
               .withColumn("id", F.monotonically_increasing_id()).checkpoint())
     classes = (signed.where("set_key IS NOT NULL").groupBy("set_key")
                .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.min("doc_id").alias("least_doc")))
-    distinct = classes.join(signed.select("id", "doc_id", "bands", "sketch", "size"), "id").checkpoint()
+    distinct = classes.join(signed.select("id", "doc_id", "text_key", "bands", "sketch", "size"), "id").checkpoint()
 
     banded = distinct.select("id", F.explode("bands").alias("band"))
     shared = (banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-              .select("band", F.ceil(F.col("n") / SKETCH_BLOCK).alias("blocks")))
-    meeting = in_blocks(banded.join(shared, "band"), "band").join(distinct.select("id", "sketch"), "id")
+              .select("band", "n", F.ceil(F.col("n") / SKETCH_BLOCK).alias("blocks")).checkpoint())
+    members = join_spread(banded, shared, "band", "n", shared.agg(F.sum("n")).first()[0] or 0).drop("n")
+    meeting = in_blocks(members, "band").join(distinct.select("id", "sketch"), "id")
     # Sketches may err by four standard deviations; equal bytes by chance only make them agree more.
     slack = 4 * math.sqrt(similarity * (1 - similarity) / (bands * rows))
     groups = components(may_belong_together(meeting, similarity - slack)).checkpoint()
 
     members = groups.withColumnRenamed("node", "id").join(
-        distinct.select("id", "doc_id", "set_key", "copies", "size"), "id")
+        distinct.select("id", "doc_id", "text_key", "set_key", "copies", "size"), "id")
     blocks = members.groupBy("component").agg(F.greatest(
         F.ceil(F.count("*") / SET_BLOCK), F.ceil(F.sum("size") / BLOCK_SHINGLES)).alias("blocks"))
     wanted = members.drop("size").join(blocks, "component").checkpoint()
     few = wanted.count() <= BROADCAST_ROWS
-    # Texts are read again for these documents only; the set itself confirms which row it is.
-    chosen = docs.withColumnRenamed("doc_id", "_doc").join(
-        F.broadcast(wanted) if few else wanted, F.col("_doc").eqNullSafe(F.col("doc_id"))).drop("_doc")
+    # Texts are read again for these documents only. Ids may be null or repeated, so the text itself
+    # tells which row it is, and the set confirms it.
+    chosen = docs.select(F.col("doc_id").alias("_doc"), "text", "text_key").join(
+        F.broadcast(wanted) if few else wanted, "text_key").where(F.col("_doc").eqNullSafe(F.col("doc_id"))).drop("_doc")
 
     def run(texts: list[str]) -> list[pa.Array]:
         made = [shingles(t).tobytes() for t in texts]

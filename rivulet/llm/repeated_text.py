@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 
 from rivulet.llm.common import column, lists, map_texts, slices, table
 from rivulet.llm.near_duplicates import whole_groups
+from rivulet.operators.joins import join_spread
 from rivulet.session import ensure_checkpoint_dir
 
 LENGTH = 200
@@ -91,7 +92,7 @@ def segments(data: bytes, length: int = LENGTH, gram: int = GRAM) -> np.ndarray:
         behind = np.minimum.accumulate(filled[:, ::-1], 1)[:, ::-1].ravel()
         starts = len(part) - length + 1
         least = np.minimum(behind[:starts], ahead[window - 1:window - 1 + starts])
-        key = least & ~np.uint64(STRETCH - 1)
+        key = hashes[least & np.uint64(STRETCH - 1)]
         cut = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
         if (np.diff(cut, append=starts) > window).any():  # periodic text
             cut = np.concatenate([np.arange(a, b, window) for a, b in zip(cut, np.append(cut[1:], starts))])
@@ -231,7 +232,9 @@ def judge_segments(found: DataFrame, length: int) -> DataFrame:
                  pa.array([[{"start": a, "end": b} for a, b in s] for s in spans], _ARROW_SPANS)], names=["key", "digest", "spans"])
 
     schema = T.StructType([T.StructField("key", T.LongType()), T.StructField("digest", T.LongType()), T.StructField("spans", SPANS)])
-    return found.select("key", "digest", "copies", "data").repartition("key").sortWithinPartitions("key").mapInArrow(run, schema)
+    # Repeated rows each bring their copy of a segment; one of them is enough.
+    once = found.repartition("key").groupBy("key", "digest").agg(F.first("copies").alias("copies"), F.first("data").alias("data"))
+    return once.sortWithinPartitions("key").mapInArrow(run, schema)
 
 
 def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -253,8 +256,8 @@ def spans_of(texts: DataFrame, length: int, gram: int, encoding: str) -> DataFra
               .select("doc_key", "copies", F.inline("segments")))
     keys = (places.groupBy("key").agg(F.sum("copies").alias("n"), (F.min("digest") != F.max("digest")).alias("several"),
                                       F.max("periodic").alias("self"))
-            .where("n > 1 OR self = 1").select("key", (F.col("several") | (F.col("self") == 1)).alias("compare")))
-    shared = places.drop("periodic").join(keys, "key").checkpoint()
+            .where("n > 1 OR self = 1").select("key", "n", (F.col("several") | (F.col("self") == 1)).alias("compare")).checkpoint())
+    shared = join_spread(places.drop("periodic"), keys, "key", "n", keys.agg(F.sum("n")).first()[0] or 0).drop("n").checkpoint()
 
     different = (shared.where("compare").groupBy("key", "digest")
                  .agg(F.sum("copies").alias("copies"), F.min(F.struct("doc_key", "start", "starts")).alias("at")))
@@ -269,7 +272,7 @@ def spans_of(texts: DataFrame, length: int, gram: int, encoding: str) -> DataFra
         judged = judge_segments(data, length)
     else:
         data = data.withColumn("doc_key", F.xxhash64("key", "digest")).checkpoint()
-        again = data.join(F.broadcast(crowded), "key", "left_semi")
+        again = data.join(F.broadcast(crowded), "key", "left_semi").dropDuplicates(["doc_key"])
         # One character per byte, since segments may begin or end inside a character.
         found = spans_of(again.select("doc_key", F.decode("data", BYTES).alias("text"), "copies"), length,
                          length - GRAM if gram < length - GRAM else length, BYTES)

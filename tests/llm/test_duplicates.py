@@ -145,3 +145,36 @@ def test_passage_with_many_surroundings_is_compared_in_bounded_groups(spark, mon
         gone = {i for s in starts for i in range(s, s + 200)}
         assert bytes(row["kept"]) == bytes(b for i, b in enumerate(text) if i not in gone)
     assert len(most) > 1 and max(most) <= 2000
+
+
+def test_repeated_rows_are_fetched_and_compared_once(spark, monkeypatch):
+    draw = random.Random(8)
+    word = lambda size: "".join(draw.choices("abcde ", k=size))
+    passage = word(300)
+    texts = [(0, word(150) + passage + word(150))] * 100 + [(1, word(90) + passage + word(90)), (2, word(500))]
+    judged, judge = [], repeated_text.judge_segments
+
+    def watched(found, length):
+        judged.append(judge(found, length).checkpoint())
+        return judged[-1]
+
+    monkeypatch.setattr(repeated_text, "judge_segments", watched)
+    found = repeated_text.without_repeats(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    left = {r["doc_id"]: len(r["kept"]) for r in found}
+    assert len(found) == len(texts) and left[0] == 0 and left[1] <= 180 and left[2] == 500
+    assert all(j.count() == j.select("key", "digest").distinct().count() for j in judged)
+
+
+def test_near_copies_without_ids_are_read_once_each(spark, monkeypatch):
+    base = [f"w{i}" for i in range(200)]
+    texts = [(None, " ".join([*base[:i], f"z{i}", *base[i:]])) for i in range(0, 200, 5)]
+    read, mapped = [], near_duplicates.map_texts
+
+    def watched(df, *rest):
+        read.append(df.count())
+        return mapped(df, *rest)
+
+    monkeypatch.setattr(near_duplicates, "map_texts", watched)
+    found = near_duplicates.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert [r["n_links"] for r in found] == [len(texts) - 1] * len(texts)
+    assert read == [len(texts)] * 2
