@@ -87,7 +87,8 @@ def join_spread(rows: DataFrame, per_key: DataFrame, on: str, count: str, total:
     others = [c for c in per_key.columns if c != on]
     is_hot = F.col(count) * MOST_HOT_KEYS > total
     hot = per_key.where(is_hot).select(on, F.struct(*others).alias("__hot"))
-    cold = per_key.where(~is_hot).select(on, F.lit(0).cast("long").alias("__part"), F.struct(*others).alias("__cold"))
+    # Part 0 of a cold key, as an expression: the optimizer would drop a constant from the join's keys.
+    cold = per_key.where(~is_hot).select(on, is_hot.cast("long").alias("__part"), F.struct(*others).alias("__cold"))
     dealt = F.when(F.col("__hot").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(*rows.columns), F.lit(HOT_PARTS)) + 1)
     return (rows.where(F.col(on).isNotNull()).join(F.broadcast(hot), on, "left").withColumn("__part", dealt.cast("long"))
             .join(cold, [on, "__part"], "left").withColumn("__found", F.coalesce("__hot", "__cold"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,6 +83,13 @@ def test_spread_join_of_hot_keys(spark):
     assert got.columns == ["k", "i", "n", "most"]
     plain = df.join(per_key, "k")
     assert got.exceptAll(plain).isEmpty() and got.count() == plain.count()
+    # Without a broadcast of the rare keys, the part takes part in the shuffle.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = join_spread(df, per_key, "k", "n", len(data))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert re.search(r"hashpartitioning\(k#\d+, __part#\d+", plan)
 
 
 def test_components_of_a_large_star_and_a_chain(spark):
