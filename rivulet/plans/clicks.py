@@ -166,6 +166,24 @@ def sessions(hits: DataFrame, gap_minutes: int = 30, rows_per_block: int = DEFAU
                     F.col("first.site").alias("entry_site"), F.col("last.site").alias("exit_site")))
 
 
+def retention(hits: DataFrame) -> DataFrame:
+    """``(cohort, days_after, users, active, share)``: who comes back after the day they were first seen.
+
+    ``users`` were first seen on the day ``cohort``; ``active`` of them clicked
+    ``days_after`` days later.  Days without any of them have no row, and hits
+    without ``seen_at`` are left out.  Hits shrink to one row per user and day
+    before a window sees them, so a crawler has as many rows as there are days.
+    """
+    days = hits.where("seen_at IS NOT NULL").select("user_id", F.to_date("seen_at").alias("day")).distinct()
+    cohort = F.min("day").over(Window.partitionBy("user_id"))
+    active = (days.withColumn("cohort", cohort).groupBy("cohort", F.date_diff("day", "cohort").alias("days_after"))
+              .agg(F.count(F.lit(1)).alias("active")))
+    # All users of a cohort are active on its first day.
+    users = F.max(F.when(F.col("days_after") == 0, F.col("active"))).over(Window.partitionBy("cohort"))
+    return (active.withColumn("users", users)
+            .select("cohort", "days_after", "users", "active", (F.col("active") / F.col("users")).alias("share")))
+
+
 def linked_users(hits: DataFrame) -> DataFrame:
     """``(user_id, group_id, users)``: users linked by shared addresses, through any chain of links.
 
@@ -422,6 +440,10 @@ def site_distinct_users(spark: SparkSession, base_dir: str) -> DataFrame:
     return distinct_users(_hits(spark, base_dir))
 
 
+def user_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return retention(_hits(spark, base_dir))
+
+
 def site_distinct_users_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return distinct_users_estimate(_hits(spark, base_dir))
 
@@ -636,3 +658,11 @@ SELECT user_id, min(seen_at) AS session_start, max(seen_at) AS session_end, coun
        last(site ORDER BY seen_at, hit_id) AS exit_site
 FROM numbered GROUP BY user_id, visit
 """
+
+USER_RETENTION_SQL = """
+WITH days AS (SELECT DISTINCT user_id, CAST(seen_at AS DATE) AS day FROM site_hits WHERE seen_at IS NOT NULL),
+firsts AS (SELECT user_id, min(day) AS cohort FROM days GROUP BY user_id),
+sizes AS (SELECT cohort, count(*) AS users FROM firsts GROUP BY cohort)
+SELECT cohort, CAST(day - cohort AS INTEGER) AS days_after, users, count(*) AS active, count(*) / users AS share
+FROM days JOIN firsts USING (user_id) JOIN sizes USING (cohort) GROUP BY cohort, day, users
+"""

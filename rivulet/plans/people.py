@@ -45,6 +45,28 @@ def count_by_state(people: DataFrame, locations: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("people"))
 
 
+def directory(people: DataFrame, locations: DataFrame) -> DataFrame:
+    """``(person_id, names, states, joined_rows)``: all that is on record under each id of either table.
+
+    The distinct names and states are sorted and leave out nulls.  ``joined_rows``
+    is what the inner join gives for the id: 0 if a table lacks it, and more than
+    one if rows repeat.  Both tables are reduced to one row per id before they meet.
+    """
+    def recorded(rows: DataFrame, value: str, name: str, count: str) -> DataFrame:
+        return rows.groupBy("person_id").agg(F.array_sort(F.collect_set(value)).alias(name),
+                                             F.count(F.lit(1)).alias(count))
+
+    none = F.array().cast("array<string>")
+    both = recorded(people, "name", "names", "np").join(
+        recorded(locations, "state", "states", "nl"), "person_id", "full")
+    return both.select("person_id", F.coalesce("names", none).alias("names"), F.coalesce("states", none).alias("states"),
+                       F.coalesce(F.col("np") * F.col("nl"), F.lit(0)).alias("joined_rows"))
+
+
+def people_directory(spark: SparkSession, base_dir: str) -> DataFrame:
+    return directory(read_table(spark, base_dir, "people"), read_table(spark, base_dir, "locations"))
+
+
 def people_with_location(spark: SparkSession, base_dir: str) -> DataFrame:
     return with_location(read_table(spark, base_dir, "people"),
                          read_table(spark, base_dir, "locations"))
@@ -68,3 +90,12 @@ SELECT l.state, CAST(count(*) AS BIGINT) AS pairs,
 FROM people p JOIN locations l ON p.person_id = l.person_id
 GROUP BY l.state
 """
+
+PEOPLE_DIRECTORY_SQL = """
+WITH p AS (SELECT person_id, count(*) AS n, list_sort(list(DISTINCT name) FILTER (name IS NOT NULL)) AS names
+           FROM people GROUP BY person_id),
+l AS (SELECT person_id, count(*) AS n, list_sort(list(DISTINCT state) FILTER (state IS NOT NULL)) AS states
+      FROM locations GROUP BY person_id)
+SELECT person_id, coalesce(names, []) AS names, coalesce(states, []) AS states, coalesce(p.n * l.n, 0) AS joined_rows
+FROM p FULL JOIN l USING (person_id)
+"""

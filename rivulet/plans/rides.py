@@ -14,16 +14,18 @@ from __future__ import annotations
 
 from typing import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import field, fields, is_strict_int32, strict_int32
 from rivulet.operators.aggregates import mean_by, top_one
+from rivulet.operators.running import DEFAULT_ROWS_PER_BLOCK, running, running_max
 from rivulet.sources.tables import read_table
 
 NULL_MARKER = ",'null'"
 MIN_FIELDS = 8
 # Field positions in a ride line.
+PICKUP_TIME_FIELD = 2
 DRIVER_FIELD = 3
 PICKUP_FIELD = 5
 DESTINATION_FIELD = 6
@@ -31,6 +33,8 @@ PASSENGERS_FIELD = 7
 FARE_FIELD = 4
 
 AMOUNT_PATTERN = r"^[+-]?[0-9]{1,9}(\.[0-9]{1,2})?\z"
+# Years start at 0001, and 24:00:00 is no time of day.
+TIME_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T(?!24)[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 REPORT_DIMENSIONS = {"pickup": PICKUP_FIELD, "driver": DRIVER_FIELD}
 
 
@@ -100,6 +104,34 @@ def mean_passengers_by_field(lines: DataFrame, field_index: int = DESTINATION_FI
     return mean_passengers(good, name)
 
 
+def empty_runs(lines: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """``(from_zone, to_zone, runs, drivers)``: moves without a passenger from a drop-off to the next pickup.
+
+    A driver's rides are taken in order of pickup time, then line text; identical
+    lines are one ride.  Needs the pickup time, not the passengers, so a line is
+    left out here if it is short or its time is not a real one.  The ride before
+    the first of a second comes from a running maximum, so a driver with very
+    many rides is spread over tasks.
+    """
+    p, time = F.col("parts"), field(F.col("parts"), PICKUP_TIME_FIELD)
+    rides = (lines.where(~F.col("value").contains(NULL_MARKER)).select("value").distinct()
+             .withColumn("parts", fields("value"))
+             .where((F.size(p) >= MIN_FIELDS) & time.rlike(TIME_PATTERN) & time.try_cast("timestamp_ntz").isNotNull())
+             .select("value", F.translate(time, "-T:", "").cast("long").alias("at"), field(p, DRIVER_FIELD).alias("driver"),
+                     field(p, PICKUP_FIELD).alias("pickup"), field(p, DESTINATION_FIELD).alias("destination")))
+    earlier = running(rides, ["driver"], "at", [running_max("earlier", F.struct("at", "value", "destination"))],
+                      frame="before", rows_per_block=rows_per_block)
+    same_second = F.lag("destination").over(Window.partitionBy("driver", "at").orderBy("value"))
+    moves = earlier.withColumn("from_zone", F.coalesce(same_second, F.col("earlier.destination")))
+    per_driver = (moves.where("from_zone <> pickup").groupBy("from_zone", F.col("pickup").alias("to_zone"), "driver")
+                  .agg(F.count(F.lit(1)).alias("n")))
+    return per_driver.groupBy("from_zone", "to_zone").agg(F.sum("n").alias("runs"), F.count(F.lit(1)).alias("drivers"))
+
+
+def empty_cab_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return empty_runs(read_table(spark, base_dir, "ride_lines"))
+
+
 def measure_report(lines: DataFrame, measure_field: int = FARE_FIELD,
                    dimensions: Mapping[str, int] = REPORT_DIMENSIONS) -> DataFrame:
     """``(dimension, name, rides, total, mean)`` of a money field, per value of each dimension.
@@ -321,3 +353,15 @@ SELECT dimension, name, count(*) AS rides, CAST(sum(fare) AS DECIMAL(20,2)) AS t
        CAST(sum(fare) AS DOUBLE) / count(*) AS mean_fare
 FROM named GROUP BY dimension, name
 """
+
+EMPTY_CAB_RUNS_SQL = """
+WITH lines AS (
+  SELECT DISTINCT value, string_split(value, ',') AS f FROM ride_lines WHERE NOT contains(value, ',''null''')),
+rides AS (
+  SELECT value, f[4] AS driver, f[6] AS pickup, f[7] AS destination, f[3] AS picked_up FROM lines
+  WHERE len(f) >= 8 AND regexp_full_match(f[3], '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
+    AND f[3] >= '0001' AND try_strptime(f[3], '%Y-%m-%dT%H:%M:%S') IS NOT NULL),
+moves AS (SELECT driver, pickup, lag(destination) OVER (PARTITION BY driver ORDER BY picked_up, value) AS dropped FROM rides)
+SELECT dropped AS from_zone, pickup AS to_zone, count(*) AS runs, count(DISTINCT driver) AS drivers
+FROM moves WHERE dropped <> pickup GROUP BY dropped, pickup
+"""

@@ -56,6 +56,8 @@ def normalise(df: pd.DataFrame) -> pd.DataFrame:
     """Sort rows by every column so that results compare as multisets."""
     df = df.copy()
     for c in df.columns:
+        if df[c].map(lambda v: hasattr(v, "__len__") and not isinstance(v, (str, bytes))).any():
+            df[c] = df[c].map(tuple)  # lists neither sort nor compare as cells
         if pd.api.types.infer_dtype(df[c], skipna=True) == "date":  # Spark's dates; DuckDB's are timestamps
             df[c] = pd.to_datetime(df[c]).astype("datetime64[us]")
         if pd.api.types.infer_dtype(df[c], skipna=True) == "decimal":

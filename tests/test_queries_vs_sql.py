@@ -11,12 +11,12 @@ import os
 
 import pytest
 
-from rivulet.plans import clicks, names, numbers, people, profits, rides, seeds, ticks
+from rivulet.plans import clicks, names, numbers, people, profits, rides, seeds, senders, ticks
 from rivulet.streaming import audience, leaders, windows
 
 from conftest import assert_same_rows, duck
 
-MODULES = [clicks, names, numbers, people, profits, rides, seeds, ticks, windows, leaders, audience]
+MODULES = [clicks, names, numbers, people, profits, rides, seeds, senders, ticks, windows, leaders, audience]
 
 
 def _jobs():
