@@ -14,14 +14,14 @@ from rivulet.streaming.versions import current
 
 
 def _audience(batch: LiveBatch) -> dict[str, DataFrame]:
-    clicks = batch.rows.withColumn("day", F.to_date("seen_at"))
+    clicks = batch.write("clicks", batch.rows.withColumn("day", F.to_date("seen_at")))
     seen = batch.add_up("visits", ["site", "user_id", "day"],
                         clicks.groupBy("site", "user_id", "day").agg(F.count(F.lit(1)).alias("clicks")), {"clicks": F.sum})
     # A late click may move a user's first day, so it is found anew among all their days.
     first = F.min("day").over(Window.partitionBy("site", "user_id"))
     figures = seen.withColumn("new", F.when(F.col("day") == first, 1)).groupBy("site", "day").agg(
         F.sum("clicks").alias("clicks"), F.count(F.lit(1)).alias("users"), F.count("new").alias("new_users"))
-    return {"clicks": clicks, "audience": figures}
+    return {"audience": figures}
 
 
 def start_site_audience(hits: DataFrame, output: str, checkpoint: str, trigger: str = "available_now") -> StreamingQuery:

@@ -37,8 +37,9 @@ def _same_keys(left: Sequence[str], right: Sequence[str]) -> Column:
 class LiveBatch:
     """One micro-batch: its ``rows``, and what earlier ones have left under a name."""
 
-    def __init__(self, rows: DataFrame, batch_id: int, tables: Callable[[str], Versions]) -> None:
-        self.rows, self.batch_id, self._tables = rows, batch_id, tables
+    def __init__(self, rows: DataFrame, batch_id: int, tables: Callable[[str], Versions],
+                 outputs: Callable[[str], Versions] | None = None) -> None:
+        self.rows, self.batch_id, self._tables, self._outputs = rows, batch_id, tables, outputs
 
     def left_before(self, name: str, like: DataFrame) -> DataFrame | None:
         """The table that the micro-batch before this one kept, or ``None`` in the first one."""
@@ -48,6 +49,14 @@ class LiveBatch:
         """Leave a table to the next micro-batch, in place of the one before; returns it as written."""
         return self._tables(name).save(table, self.batch_id)
 
+    def write(self, name: str, table: DataFrame) -> DataFrame:
+        """Write an output table at once and return it as written, so that later tables needn't compute it again."""
+        output = self._outputs(name)
+        if output.complete(self.batch_id):
+            # It was written before a stop. Spark still has to read all rows, or it doesn't save its own state.
+            self.rows.write.format("noop").mode("overwrite").save()
+        return output.save(table, self.batch_id)
+
     def add_up(self, name: str, keys: Sequence[str], totals: DataFrame,
                kinds: Mapping[str, Callable[[str], Column]]) -> DataFrame:
         """Merge this micro-batch's ``totals`` per key into the kept ones, each column by its aggregate."""
@@ -109,7 +118,7 @@ class LiveBatch:
         splits = count_splits(lines, order, numbered)
         if before is not None:
             splits = splits.unionByName(before.orderBy(F.desc("last_no")).limit(1).withColumn("task", F.lit(-1)))
-        return LiveBatch(number_lines(lines, self.keep("lines", splits)), self.batch_id, self._tables)
+        return LiveBatch(number_lines(lines, self.keep("lines", splits)), self.batch_id, self._tables, self._outputs)
 
 
 def start_live(stream: DataFrame, job: Callable[[LiveBatch], Mapping[str, DataFrame]], output: str | None,
@@ -130,14 +139,15 @@ def start_live(stream: DataFrame, job: Callable[[LiveBatch], Mapping[str, DataFr
     def table(path: str, **options) -> Versions:
         return made.setdefault(path, Versions(spark, path, **options))
 
+    def output_table(name: str) -> Versions:
+        return table(f"{output}/{name}", **({"keep": READABLE} if name in replaced else {"fmt": fmt}))
+
     def process(rows: DataFrame, batch_id: int) -> None:
-        batch = LiveBatch(rows, batch_id, lambda name: table(f"{checkpoint.rstrip('/')}/kept/{name}", keep=2))
+        batch = LiveBatch(rows, batch_id, lambda name: table(f"{checkpoint.rstrip('/')}/kept/{name}", keep=2), output_table)
         for name, df in job(batch).items():
             if output is None:
                 print_rows(df)
-            elif name in replaced:
-                table(f"{output}/{name}", keep=READABLE).save(df, batch_id)
             else:
-                table(f"{output}/{name}", fmt=fmt).save(df, batch_id)
+                output_table(name).save(df, batch_id)
 
     return start_batches(stream, process, checkpoint, trigger)

@@ -13,7 +13,7 @@ from rivulet.plans import clicks
 from rivulet.sources import read_table
 from rivulet.streaming import audience
 
-from conftest import assert_same_rows, duck
+from conftest import assert_same_rows, duck, rows
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +51,42 @@ def test_audience_is_put_right_by_later_clicks(spark, sf, tmp_path, feed):
     assert before < written.count() == written.select("hit_id").distinct().count()
 
 
+def test_audience_goes_on_after_stops_between_its_writes(spark, sf, tmp_path, feed, monkeypatch):
+    out, state, save = str(tmp_path / "out"), str(tmp_path / "state"), st.Versions.save
+    for parts, unwritten in ([3, 1], "kept/visits"), ([2, 4, 4], "out/audience"):
+        def stopping(self, df, batch_id):
+            if self.root.endswith(unwritten):
+                raise RuntimeError("stopped between two writes")
+            return save(self, df, batch_id)
+
+        stream = feed(*parts)
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped between"):
+            patch.setattr(st.Versions, "save", stopping)
+            audience.start_site_audience(stream, out, state).awaitTermination()
+        _finish(audience.start_site_audience(stream, out, state))
+    found = st.current(spark, f"{out}/audience")
+    assert_same_rows(found.toPandas(), duck(sf).execute(audience.SITE_DAILY_AUDIENCE_SQL).df())
+    written = spark.read.parquet(f"{out}/clicks")
+    assert written.count() == written.select("hit_id").distinct().count() == found.agg(F.sum("clicks")).first()[0]
+
+
+def test_audience_deduplicates_each_click_once(spark, tmp_path):
+    # Made-up clicks: a copy, missing and empty texts, a missing id and a missing time.
+    hits = [(1, "u", "a", 1), (1, "u", "a", 1), (2, "u", "a", 2), (3, None, "a", 2), (4, None, None, 2), (5, "", "", 2),
+            (None, "v", "a", 1), (None, "v", "a", 1), (6, "w", "a", None)]
+    (spark.createDataFrame(hits, "hit_id long, user_id string, site string, day int")
+     .selectExpr("hit_id", "user_id", "'ip' AS ip", "timestamp_seconds(day * 86400) AS seen_at", "'agent' AS agent", "site",
+                 "'/' AS path")
+     .coalesce(2).write.parquet(str(tmp_path / "feed")))
+    query = audience.start_site_audience(st.table_stream(spark, str(tmp_path / "feed"), "site_hits"),
+                                         str(tmp_path / "out"), str(tmp_path / "state"))
+    _finish(query)
+    found = st.current(spark, str(tmp_path / "out" / "audience")).withColumn("day", F.dayofmonth("day"))
+    assert rows(found) == [(None, 3, 1, 1, 1), ("", 3, 1, 1, 1), ("a", 2, 2, 2, 2), ("a", 3, 2, 2, 1)]
+    # Both tables come from one pass over the stream's rows.
+    assert sum(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress) == 6
+
+
 def test_users_and_leader_equal_the_batch_jobs(spark, sf, tmp_path, feed):
     hits = read_table(spark, sf, "site_hits")
     users, totals = str(tmp_path / "users"), str(tmp_path / "totals")
