@@ -47,6 +47,7 @@ def number_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
     """``(line_no, value)`` for :func:`placed_lines`, given their :func:`count_splits`."""
     shifts = splits.select(*_SPLIT, (F.col("last_no") - F.col("lines") + 1 - F.col("first_id")).alias("shift"))
     number = F.when(F.col("shift").isNull(), F.raise_error(F.lit("the text files changed while they were read")))
-    return (lines.join(shifts, _SPLIT, "left")
+    # One short row per split, all of which Spark's driver lists anyway; so the lines needn't be shuffled.
+    return (lines.join(F.broadcast(shifts), _SPLIT, "left")
             .select(number.otherwise(F.col("id") + F.col("shift")).cast("long").alias("line_no"),
                     F.regexp_replace("value", r"\r\z", "").alias("value")))

@@ -37,6 +37,20 @@ def test_numbers_follow_lines_over_files_and_splits(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_lines_are_numbered_where_they_are_read(spark, tmp_path):
+    # Spark takes the few splits for a large table when the files are large.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = read_numbered_lines(spark, _files(tmp_path / "in", "a\n\nb\n", "", "c\n"))
+        assert rows(df) == [(1, "a"), (2, ""), (3, "b"), (4, "c")]
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert rows(read_numbered_lines(spark, _files(tmp_path / "none", ""))) == []
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_only_line_feeds_end_a_line(spark, tmp_path):
     folder = _files(tmp_path / "in", "a\rb\r\n\nlast")
     assert rows(read_numbered_lines(spark, folder)) == [(1, "a\rb"), (2, ""), (3, "last")]
