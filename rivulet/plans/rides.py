empty_cab_runs: shuffle each ride line without its zones, and not at all to size blocks

Symptom: Lines were shuffled to remove repeats once more for every look at how many rides there are, and then went to their drivers with both zones copied out beside the text, twice for the destination.
Evidence: For 0.02 GB of ride lines 152 MB were shuffled: 31 MB to remove repeats for a mere count, 31 MB to remove them for the result, 87 MB to bring rides together by driver.
Fix: Blocks are sized from the lines as they are read, as repeats can only make blocks smaller. Zones are read from the lines after the shuffle by driver.
Effect: at 1 GB of input CPU 617 -> 514 s, shuffle 2.31 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 571 -> 671 MB; at 6 GB of input CPU 2408 -> 1636 s, shuffle 13.85 -> 6.26 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 4.08 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 571 -> 738 MB; with hot keys, at 1 GB of input CPU 571 -> 468 s, shuffle 2.31 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 571 -> 671 MB.

@@ -14,12 +14,12 @@ from __future__ import annotations
 
 from typing import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import field, fields, is_strict_int32, strict_int32
 from rivulet.operators.aggregates import mean_by, top_one
-from rivulet.operators.running import DEFAULT_ROWS_PER_BLOCK, running, running_max
+from rivulet.operators.running import DEFAULT_ROWS_PER_BLOCK, block_cut, running, running_max, spare_small_keys
 from rivulet.sources.tables import read_table
 
 NULL_MARKER = ",'null'"
@@ -113,21 +113,35 @@ def empty_runs(lines: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -
     the first of a second comes from a running maximum, so a driver with very
     many rides is spread over tasks.
     """
-    p, time = F.col("parts"), field(F.col("parts"), PICKUP_TIME_FIELD)
-    rides = (lines.where(~F.col("value").contains(NULL_MARKER)).select("value").distinct()
-             .withColumn("parts", fields("value"))
-             .where((F.size(p) >= MIN_FIELDS) & time.rlike(TIME_PATTERN) & time.try_cast("timestamp_ntz").isNotNull())
-             .select("value", F.translate(time, "-T:", "").cast("long").alias("at"), field(p, DRIVER_FIELD).alias("driver"),
-                     field(p, PICKUP_FIELD).alias("pickup"), field(p, DESTINATION_FIELD).alias("destination")))
-    earlier = running(rides, ["driver"], "at", [running_max("earlier", F.struct("at", "value", "destination"))],
-                      frame="before", rows_per_block=rows_per_block)
+    lines = lines.where(~F.col("value").contains(NULL_MARKER)).select("value")
+    # Repeated and malformed lines can only make blocks smaller, so blocks are cut before these are taken out.
+    cut = block_cut("at", lines.select(_as_number(field(fields("value"), PICKUP_TIME_FIELD)).alias("at")), rows_per_block)
+    cut = spare_small_keys(cut, _timed_rides(lines), ["driver"])
+    earlier = running(_timed_rides(lines.distinct()), ["driver"], "at", [running_max("earlier", F.struct("at", "value"))],
+                      frame="before", cut=cut)
+    # Zones are taken from the lines only now: the shuffle by driver needs the whole lines, but not the zones beside them.
+    zones = earlier.select("driver", "at", "value", field(fields("value"), PICKUP_FIELD).alias("pickup"),
+                           field(fields("value"), DESTINATION_FIELD).alias("destination"),
+                           field(fields("earlier.value"), DESTINATION_FIELD).alias("earlier"))
     same_second = F.lag("destination").over(Window.partitionBy("driver", "at").orderBy("value"))
-    moves = earlier.withColumn("from_zone", F.coalesce(same_second, F.col("earlier.destination")))
+    moves = zones.withColumn("from_zone", F.coalesce(same_second, "earlier"))
     per_driver = (moves.where("from_zone <> pickup").groupBy("from_zone", F.col("pickup").alias("to_zone"), "driver")
                   .agg(F.count(F.lit(1)).alias("n")))
     return per_driver.groupBy("from_zone", "to_zone").agg(F.sum("n").alias("runs"), F.count(F.lit(1)).alias("drivers"))
 
 
+def _as_number(time: Column) -> Column:
+    return F.translate(time, "-T:", "").try_cast("long")
+
+
+def _timed_rides(lines: DataFrame) -> DataFrame:
+    """``(value, at, driver)`` of the lines that are long enough and have a real pickup time."""
+    p, time = F.col("parts"), field(F.col("parts"), PICKUP_TIME_FIELD)
+    return (lines.withColumn("parts", fields("value"))
+            .where((F.size(p) >= MIN_FIELDS) & time.rlike(TIME_PATTERN) & time.try_cast("timestamp_ntz").isNotNull())
+            .select("value", _as_number(time).alias("at"), field(p, DRIVER_FIELD).alias("driver")))
+
+
 def empty_cab_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     return empty_runs(read_table(spark, base_dir, "ride_lines"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
@@ -52,3 +53,28 @@ def test_empty_runs(spark, block):
              ride("2T08:00:00", "bob", "A", "C"), ride("2T09:00:00", "bob", "A", "C")]
     df = spark.createDataFrame(list(enumerate(lines)), "line_id long, value string")
     assert rows(empty_runs(df, block)) == [("C", "A", 2, 2), ("D", "E", 1, 1)]
+
+
+def test_empty_runs_among_repeated_and_malformed_lines(spark):
+    # Made-up rides; many lines come again and again or have no real time, which must not disturb how blocks are cut.
+    rng = random.Random(8)
+    rides = [f"{i},x,2024-01-01T08:00:{rng.randrange(40):02},{rng.choice(['ann', 'ann', 'bob', ''])},1,{a},{b},1"
+             for i, (a, b) in enumerate(rng.choices([("A", "B"), ("B", "A"), ("C", ""), ("", "C")], k=200))]
+    odd = ["", None, "a,b,7,ann,1,A,B,1", "a,b,99999999999999999999,ann,1,A,B,1", "a,b,2024-02-30T08:00:00,ann,1,A,B,1"]
+    lines = rides + 50 * rides[:3] + 40 * odd
+    expected, last = {}, {}
+    for time, line, driver, pickup, destination in sorted((r.split(",")[2], r, *(r.split(",")[i] for i in (3, 5, 6))) for r in rides):
+        if last.get(driver, pickup) != pickup:
+            expected.setdefault((last[driver], pickup), []).append(driver)
+        last[driver] = destination
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id long, value string")
+    for block in (7, 60, 10_000):
+        assert rows(empty_runs(df, block)) == sorted((*k, len(v), len(set(v))) for k, v in expected.items())
+    assert rows(empty_runs(df.where("value = ''"))) == []
+
+
+def test_zones_are_not_shuffled_beside_the_lines(spark):
+    df = spark.createDataFrame([(1, "id,x,2024-01-01T08:00:00,ann,1,A,B,1")], "line_id long, value string")
+    plan = empty_runs(df)._jdf.queryExecution().executedPlan().toString()
+    sent = re.search(r"Exchange hashpartitioning\(driver#\d+, \d+\).*\n.*Project \[(.*)\]", plan)[1]
+    assert "value#" in sent and "pickup#" not in sent and "destination#" not in sent
